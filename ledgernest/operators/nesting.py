@@ -56,21 +56,28 @@ def enrich_relations(relations: DataFrame, addresses: DataFrame, keys: tuple[str
     return left_join_skipping_null_keys(relations, addresses, keys)
 
 
-def nest_relations(enriched: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
+def nest_relations(
+    enriched: DataFrame,
+    keys: tuple[str, ...] = ("account_id",),
+    party_order: str | None = None,
+) -> DataFrame:
     """One row per non-null account key with its ``partyRelations`` array.
 
     Elements are sorted by their own fields, which orders them by party id,
     relation type, start, then the address fields, nulls and a missing address
-    first; the order is therefore repeatable, whatever the input order.  The
-    sort runs per group on the executors.
+    first; the order is therefore repeatable, whatever the input order.  When
+    ids travel as text, ``party_order`` names a numeric party id column that
+    leads the sort so that ids still sort as numbers.  The sort runs per group
+    on the executors.
     """
     element = F.struct(*RELATION_FIELDS, "partyAddress")
     condition = _all_present(tuple(keys))
-    return (
-        enriched.where(condition)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(element)).alias("partyRelations"))
-    )
+    if party_order is None:
+        nested = F.sort_array(F.collect_list(element))
+    else:
+        ordered = F.sort_array(F.collect_list(F.struct(F.col(party_order).alias("o"), element.alias("e"))))
+        nested = F.transform(ordered, lambda item: item["e"])
+    return enriched.where(condition).groupBy(*keys).agg(nested.alias("partyRelations"))
 
 
 def attach_relations(contracts: DataFrame, nested: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:

@@ -30,10 +30,18 @@ def nested_relations(
     """Per account (and load date, when asked): its sorted ``partyRelations``."""
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
     extra = ("load_date",) if by_load_date else ()
-    relations = project_relations(conform_feed(parties, "parties", profile.feed_profile), keep=extra)
+    order = None
+    if profile.ids_as_text:
+        order = "party_order"
+        parties = parties.withColumn(order, F.col("party_id").cast("bigint"))
+    relations = project_relations(
+        conform_feed(parties, "parties", profile.feed_profile, keep=(order,) if order else ()),
+        keep=extra + ((order,) if order else ()),
+    )
     address_changes = project_addresses(conform_feed(addresses, "party_address", profile.feed_profile), keep=extra)
-    enriched = enrich_relations(relations, address_changes, ("load_date", "party_id") if by_load_date else ("party_id",))
-    return nest_relations(enriched, keys)
+    join_keys = ("load_date", "party_id") if by_load_date else ("party_id",)
+    enriched = enrich_relations(relations, address_changes, join_keys)
+    return nest_relations(enriched, keys, party_order=order)
 
 
 def build_events(
@@ -119,3 +127,163 @@ def key_value_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_messages(spark: SparkSession, tables_dir: str, topic: str = "contract-events") -> DataFrame:
     """Account events as topic records with a text key, ready for a topic sink."""
     return topic_records(build_messages(*read_feeds(spark, tables_dir)), topic)
+
+
+# Settings the scheduled job applies per environment when it starts its own
+# session; the environment selects settings only, never data.
+ENVIRONMENT_SETTINGS = {
+    "local": {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "true"},
+    "qa": {"spark.sql.shuffle.partitions": "1000", "spark.sql.adaptive.enabled": "true"},
+    "prod": {"spark.sql.shuffle.partitions": "1000", "spark.sql.adaptive.enabled": "true"},
+}
+
+DAILY_SCHEMA = "key bigint, value string, load_date date"
+
+
+def _dates_column(dates) -> Column:
+    return F.col("load_date").isin([F.lit(d).cast("date") for d in dates])
+
+
+def daily_messages(
+    accounts: DataFrame,
+    parties: DataFrame,
+    addresses: DataFrame,
+    dates,
+    profile: Profile = TYPED,
+) -> DataFrame:
+    """Messages of the active account rows of the given load dates.
+
+    Every input is filtered to those dates at its scan, before any join, and an
+    account row only meets relations and addresses of its own load date.
+    Columns: load_date, key, value.
+    """
+    selected = accounts.where(_dates_column(dates) & (F.col("active_ind") == 1))
+    active = Profile(**{**profile.__dict__, "active_only": False})
+    return build_messages(
+        selected,
+        parties.where(_dates_column(dates)),
+        addresses.where(_dates_column(dates)),
+        active,
+        by_load_date=True,
+        keep=("load_date",),
+    )
+
+
+def daily_account_events(
+    spark: SparkSession,
+    tables_dir: str,
+    load_date: str = "2024-01-15",
+    environment: str = "local",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The scheduled daily job for one load date, writing that date's folder only.
+
+    Output is written as JSON Lines under ``load_date=<D>`` with dynamic
+    partition overwrite, so rerunning a date replaces exactly that date.
+    """
+    if environment.lower() not in ENVIRONMENT_SETTINGS:
+        raise ValueError(f"unknown environment {environment!r}; use local, qa or prod")
+    accounts, parties, addresses = read_feeds(spark, tables_dir)
+    messages = daily_messages(accounts, parties, addresses, [load_date])
+    target = output_dir or fresh_dir(spark, "daily_account_events")
+    write_json_lines(messages, target, partition_by=("load_date",), replace="partitions")
+    day = F.lit(load_date).cast("date")
+    written = read_json_lines(spark, target, DAILY_SCHEMA).where(F.col("load_date") == day)
+    return written.select("load_date", "key", "value")
+
+
+def _completed_dates(spark: SparkSession, state_dir: str) -> set:
+    try:
+        done = spark.read.schema("load_date date").json(f"{state_dir}/completed")
+    except Exception as error:  # a first run has no state folder yet
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return set()
+        raise
+    return {row.load_date for row in done.distinct().collect()}
+
+
+def incremental_account_events(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    dates_per_run: int = 8,
+    max_runs: int | None = None,
+) -> DataFrame:
+    """Run the daily job for every load date not done yet, oldest first.
+
+    Each run handles up to ``dates_per_run`` pending dates in one Spark job and
+    writes each date to its own ``load_date=<D>`` folder with dynamic partition
+    overwrite, which replaces any partial output a stopped run left behind.
+    Only after the write commits are the dates appended to the completion log
+    in ``state_dir``; a restart skips logged dates and redoes the rest.  The
+    list of dates pulled to the driver is one row per calendar day.
+    ``max_runs`` stops early (to resume later).  Returns all written messages.
+    """
+    accounts, parties, addresses = read_feeds(spark, tables_dir)
+    target = output_dir or fresh_dir(spark, "incremental_account_events")
+    state = state_dir or f"{target}/_state"
+    done = _completed_dates(spark, state)
+    present = sorted(r.load_date for r in accounts.select("load_date").distinct().collect())
+    pending = [d for d in present if d not in done]
+    runs = 0
+    for start in range(0, len(pending), max(1, dates_per_run)):
+        if max_runs is not None and runs >= max_runs:
+            break
+        batch = pending[start:start + dates_per_run]
+        messages = daily_messages(accounts, parties, addresses, batch)
+        write_json_lines(messages, target, partition_by=("load_date",), replace="partitions")
+        log = spark.createDataFrame([(d,) for d in batch], "load_date date")
+        log.coalesce(1).write.mode("append").json(f"{state}/completed")
+        runs += 1
+    try:
+        written = read_json_lines(spark, target, DAILY_SCHEMA)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return spark.createDataFrame([], "load_date date, key bigint, value string")
+        raise
+    return written.select("load_date", "key", "value")
+
+
+def catalog_account_events(
+    spark: SparkSession,
+    tables_dir: str,
+    database: str = "ledgernest_feeds",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The account event job reading its inputs as tables of a catalog database.
+
+    The feed tables are registered in ``database`` first (as external tables
+    over the given files), then read back by name.
+    """
+    from ledgernest.sources.catalog import read_catalog_feeds, register_feeds
+
+    register_feeds(spark, tables_dir, database)
+    messages = build_messages(*read_catalog_feeds(spark, database))
+    target = output_dir or fresh_dir(spark, "catalog_account_events")
+    return emit_messages(spark, messages, target, "key bigint, value string")
+
+
+def topic_records_job(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str = "contract-events",
+    bootstrap_servers: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Account events as records of topic ``topic``, published when a broker is given.
+
+    The records are materialized first, so a retried publish sends the very
+    same records (event ids included) and the idempotent producer drops
+    repeats.
+    """
+    from ledgernest.sinks.messages import publish_to_topic
+
+    messages = build_messages(*read_feeds(spark, tables_dir))
+    target = output_dir or fresh_dir(spark, "topic_records")
+    records = emit_messages(
+        spark, topic_records(messages, topic), target, "topic string, key string, value string"
+    )
+    if bootstrap_servers:
+        publish_to_topic(records, bootstrap_servers)
+    return records
