@@ -287,3 +287,10 @@ def topic_records_job(
     if bootstrap_servers:
         publish_to_topic(records, bootstrap_servers)
     return records
+
+
+def event_message_decode(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish account events as JSON Lines, then decode them into flat relation rows."""
+    from ledgernest.operators.decode import decode_relations
+
+    return decode_relations(account_events(spark, tables_dir, output_dir))
