@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import json
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ IST = dt.timezone(dt.timedelta(hours=5, minutes=30))
 
 
 @pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
+def tables(spark):
     root = spark.conf.get("spark.checkpoint.dir")
-    return write_tables(spark, f"{root}/tests/tables-{tmp_path_factory.mktemp('t').name}")
+    return write_tables(spark, f"{root}/tests/tables-{uuid.uuid4().hex}")
 
 
 def test_typed_events_match_plain_python(spark, tables, scratch):
