@@ -12,16 +12,22 @@
 
 from __future__ import annotations
 
+import sys
 import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgernest.storage import checkpoint_root
 
+# The MinHash UDF runs on Python workers; ship this module's code by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A broadcast side is used only when its row count is at most this.
 BROADCAST_ROWS = 1_000_000
 
@@ -125,35 +131,47 @@ def trigrams(text: F.Column) -> F.Column:
 # MinHash uses universal hashing h(x) = (a * x + b) mod p over 31-bit gram
 # hashes; with p the Mersenne prime 2**31 - 1 every product fits in int64.
 _MERSENNE_31 = (1 << 31) - 1
+# Odd multiplier folding a band's MinHash values into one 64-bit band hash.
+_BAND_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _band_hasher(bands: int, rows: int, seed: int = 20240131):
+def _signature_bands(bands: int, rows: int, seed: int = 20240131, chunk: int = 2048):
     rng = np.random.default_rng(seed)
     a = rng.integers(1, _MERSENNE_31, size=(bands * rows, 1), dtype=np.int64)
     b = rng.integers(0, _MERSENNE_31, size=(bands * rows, 1), dtype=np.int64)
 
-    def band_hashes(text: str) -> list[int]:
-        grams = {text[i:i + 3] for i in range(len(text) - 2)}
-        x = np.fromiter((zlib.crc32(g.encode("utf-8")) % _MERSENNE_31 for g in grams), dtype=np.int64, count=len(grams))
-        signature = ((a * x + b) % _MERSENNE_31).min(axis=1).reshape(bands, rows)
-        return [zlib.crc32(row.tobytes()) for row in signature]
+    def band_hashes(gram_hashes: pd.Series) -> pd.Series:
+        out = []
+        for start in range(0, len(gram_hashes), chunk):
+            part = gram_hashes.iloc[start:start + chunk]
+            lengths = np.fromiter((len(g) for g in part), dtype=np.int64, count=len(part))
+            flat = np.concatenate(part.to_numpy()).astype(np.int64) % _MERSENNE_31
+            starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+            signature = np.minimum.reduceat((a * flat + b) % _MERSENNE_31, starts, axis=1)
+            grouped = signature.reshape(bands, rows, -1).astype(np.uint64)
+            folded = np.zeros(grouped[:, 0, :].shape, dtype=np.uint64)
+            with np.errstate(over="ignore"):
+                for k in range(rows):
+                    folded = folded * _BAND_MULTIPLIER + grouped[:, k, :]
+            out.extend(folded.T.view(np.int64).tolist())
+        return pd.Series(out, index=gram_hashes.index)
 
     return band_hashes
 
 
-def minhash_bands(text: F.Column, bands: int, rows: int) -> F.Column:
-    """``bands`` band hashes of a text's 3-gram set, each over ``rows`` MinHash values.
+def minhash_bands(grams: F.Column, bands: int, rows: int) -> F.Column:
+    """``bands`` band hashes of a non-empty gram set, each folding ``rows`` MinHash values.
 
-    A vectorized pandas UDF: each Arrow batch of texts is hashed with numpy,
-    one matrix operation per text.
+    Grams are hashed on the JVM; a vectorized pandas UDF then computes the
+    signatures of a whole Arrow batch with a few numpy operations.
     """
-    band_hashes = _band_hasher(bands, rows)
+    band_hashes = _signature_bands(bands, rows)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
-    def hashed(texts: pd.Series) -> pd.Series:
-        return texts.map(band_hashes)
+    def hashed(gram_hashes: pd.Series) -> pd.Series:
+        return band_hashes(gram_hashes)
 
-    return hashed(text)
+    return hashed(F.transform(grams, lambda g: F.xxhash64(g)))
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
@@ -178,6 +196,7 @@ def near_duplicate_pairs(
     (their index is 1).  Forms shorter than three characters have no 3-grams
     and pair with nothing.
     """
+    spark = keyed_forms.sparkSession
     keyed = _checkpointed(keyed_forms.where(F.col(form).isNotNull()).select(key, form))
     forms = _checkpointed(
         keyed.select(form).distinct()
@@ -185,7 +204,13 @@ def near_duplicate_pairs(
         .where(F.size("grams") > 0)
         .withColumn("form_id", F.xxhash64(form))
     )
-    buckets = forms.select("form_id", F.posexplode(minhash_bands(F.col(form), bands, rows)).alias("band", "bucket"))
+    # Signatures are CPU work: spread the forms over all cores before hashing,
+    # and keep the band table so the self-join below does not hash twice.
+    spread = max(spark.sparkContext.defaultParallelism, forms.rdd.getNumPartitions())
+    buckets = _checkpointed(
+        forms.repartition(spread)
+        .select("form_id", F.posexplode(minhash_bands(F.col("grams"), bands, rows)).alias("band", "bucket"))
+    )
     candidates = (
         buckets.alias("x").join(buckets.alias("y"), ["band", "bucket"])
         .where(F.col("x.form_id") < F.col("y.form_id"))
