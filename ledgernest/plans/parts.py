@@ -179,3 +179,36 @@ def json_sink_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str |
     target = output_dir or fresh_dir(spark, "json_sink")
     write_json_lines(messages, target)
     return read_json_lines(spark, target)
+
+
+# DuckDB statements of the relational building blocks, over views named after the tables.
+HEADER_ATTACH_SQL = """
+SELECT account_id, load_date, 'Contract' AS eventType, CAST(1 AS BIGINT) AS majorSchemaVersion,
+       CAST(0 AS BIGINT) AS minorSchemaVersion
+FROM accounts
+"""
+
+ACTIVE_ACCOUNTS_SQL = "SELECT * FROM accounts WHERE active_ind = 1"
+
+LOAD_DATE_SNAPSHOT_SQL = """
+SELECT 'accounts' AS feed, account_id, CAST(NULL AS BIGINT) AS party_id, ingested_at FROM accounts WHERE load_date = DATE '2024-01-15'
+UNION ALL
+SELECT 'parties', account_id, party_id, ingested_at FROM parties WHERE load_date = DATE '2024-01-15'
+UNION ALL
+SELECT 'party_address', CAST(NULL AS BIGINT), party_id, ingested_at FROM party_address WHERE load_date = DATE '2024-01-15'
+"""
+
+PARTY_ADDRESS_JOIN_SQL = """
+SELECT p.account_id, p.party_id, p.relation_type, p.relation_start_date, d.address_line_1, d.address_line_2,
+       d.city, d.postal_code, d.country_of_address, d.address_start_date
+FROM parties p LEFT JOIN party_address d ON p.party_id = d.party_id
+"""
+
+CONTRACT_PARTY_JOIN_SQL = """
+WITH n AS (
+  SELECT p.account_id, CAST(count(*) AS INTEGER) AS relation_elements
+  FROM parties p LEFT JOIN party_address d ON p.party_id = d.party_id
+  WHERE p.account_id IS NOT NULL GROUP BY p.account_id
+)
+SELECT a.account_id, a.load_date, n.relation_elements FROM accounts a LEFT JOIN n ON a.account_id = n.account_id
+"""

@@ -49,3 +49,10 @@ def catalog_source(spark: SparkSession, tables_dir: str, database: str = "ledger
         for feed, df in zip(FEEDS, read_catalog_feeds(spark, database))
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+CATALOG_SOURCE_SQL = """
+SELECT 'accounts' AS table_name, count(*) AS row_count FROM accounts
+UNION ALL SELECT 'parties', count(*) FROM parties
+UNION ALL SELECT 'party_address', count(*) FROM party_address
+"""

@@ -6,6 +6,7 @@ rules of the format, row by row, with no Spark involved.
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import json
 import re
@@ -13,6 +14,10 @@ import re
 UTC = dt.timezone.utc
 
 
+def drop_nulls(value):
+    return _drop_nulls(value)
+
+
 def _drop_nulls(value):
     if isinstance(value, dict):
         return {k: _drop_nulls(v) for k, v in value.items() if v is not None}
@@ -40,6 +45,10 @@ def _postal(text: str | None) -> int | None:
     return None
 
 
+def change(value):
+    return _change(value)
+
+
 def _change(value):
     return {"operation": "INSERT", "newValue": value}
 
@@ -78,11 +87,22 @@ def element(relation, address, text: bool, zone) -> tuple[tuple, dict]:
 
 
 def relations_of(account_id, parties, addresses, text=False, zone=UTC):
-    pairs = []
+    by_account = collections.defaultdict(list)
     for rel in parties:
-        if rel[1] is None or rel[1] != account_id:
-            continue
-        matches = [a for a in addresses if rel[2] is not None and a[1] == rel[2]]
+        by_account[rel[1]].append(rel)
+    by_party = collections.defaultdict(list)
+    for address in addresses:
+        by_party[address[1]].append(address)
+    return nested(account_id, by_account, by_party, text, zone)
+
+
+def nested(account_id, by_account, by_party, text=False, zone=UTC):
+    """Sorted relation elements of one account from relations indexed by account and addresses by party."""
+    if account_id is None:
+        return None
+    pairs = []
+    for rel in by_account.get(account_id, ()):
+        matches = by_party.get(rel[2], ()) if rel[2] is not None else ()
         for address in matches or [None]:
             pairs.append(element(rel, address, text, zone))
     if not pairs:
@@ -90,7 +110,8 @@ def relations_of(account_id, parties, addresses, text=False, zone=UTC):
     return [body for _, body in sorted(pairs, key=lambda p: p[0])]
 
 
-def event(account, parties, addresses, text=False, zone=UTC) -> dict:
+def contract(account, text=False, zone=UTC) -> dict:
+    """The contract fields of one account row, in payload order."""
     (_, _, account_id, source, start, t1, t2, tax_type, tax_id, branch, country, _) = account
     titles = []
     if t1 is not None:
@@ -98,24 +119,44 @@ def event(account, parties, addresses, text=False, zone=UTC) -> dict:
     if t2 is not None:
         titles.append({"contractTitleLineType": "lgl_ttl_ln_2", "contractTitleLine": t2})
     ident = str(account_id) if (text and account_id is not None) else account_id
-    relations = relations_of(account_id, parties, addresses, text, zone) if account_id is not None else None
+    return {
+        "contractIdentifier": _change(ident),
+        "sourceSystemIdentifier": _change(source),
+        "contactStartDateTime": _change(_ts(start, zone)),
+        "taxIdentifier": _change({"taxIdType": tax_type, "taxId": tax_id}),
+        "contractTitle": _change(titles),
+        "contractBranchCode": _change(branch),
+        "contractCountry": _change(country),
+    }
+
+
+def indexed_event(account, by_account, by_party, text=False, zone=UTC) -> dict:
+    ident = str(account[2]) if (text and account[2] is not None) else account[2]
+    payload = contract(account, text, zone)
+    payload["partyRelations"] = nested(account[2], by_account, by_party, text, zone)
     return _drop_nulls({
         "eventHeader": {"eventIdentifier": "ID", "eventType": "Contract", "majorSchemaVersion": 1,
                         "minorSchemaVersion": 0, "eventDateTime": "TIME"},
         "keys": [{"keyField": "contractIdentifier", "keyValue": ident}],
-        "payload": {
-            "contractIdentifier": _change(ident),
-            "sourceSystemIdentifier": _change(source),
-            "contactStartDateTime": _change(_ts(start, zone)),
-            "taxIdentifier": _change({"taxIdType": tax_type, "taxId": tax_id}),
-            "contractTitle": _change(titles),
-            "contractBranchCode": _change(branch),
-            "contractCountry": _change(country),
-            "partyRelations": relations,
-        },
+        "payload": payload,
     })
 
 
+def index(parties, addresses):
+    by_account = collections.defaultdict(list)
+    for rel in parties:
+        by_account[rel[1]].append(rel)
+    by_party = collections.defaultdict(list)
+    for address in addresses:
+        by_party[address[1]].append(address)
+    return by_account, by_party
+
+
+def event(account, parties, addresses, text=False, zone=UTC) -> dict:
+    by_account, by_party = index(parties, addresses)
+    return indexed_event(account, by_account, by_party, text, zone)
+
+
 def dumps(value) -> str:
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
