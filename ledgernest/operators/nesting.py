@@ -8,9 +8,10 @@ Plan shape, with no broadcast: relations and addresses are shuffled on
 Rows with a null join key can never match, yet a hash shuffle would send all
 of them to one task.  They therefore bypass the join through a union instead
 of entering the shuffle.  A hot non-null key (a custodian party named by a
-tenth of all relations) is split by adaptive execution's skew-join handling,
-which divides the large left-side partition of a left outer join into several
-tasks that each read the matching address rows.
+large share of all relations) is found by a pre-aggregated count and joined
+apart: its rows are spread over salt values and meet a copy of their few
+right-side rows per salt, so no task receives the whole key.  Keys just below
+the threshold are left to adaptive execution's skew-join splitting.
 """
 
 from __future__ import annotations
@@ -47,13 +48,59 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: str |
     return matched.unionByName(unmatched)
 
 
-def enrich_relations(relations: DataFrame, addresses: DataFrame, keys: tuple[str, ...] = ("party_id",)) -> DataFrame:
+def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
+    """Up to ``max_keys`` non-null values of ``key`` held by at least ``min_rows`` rows, heaviest first.
+
+    The count is combined map-side, and only a bounded list reaches the driver.
+    """
+    counted = (
+        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_rows)
+        .orderBy(F.col("_n").desc()).limit(max_keys)
+    )
+    return [row[0] for row in counted.select(key).collect()]
+
+
+def left_join_splitting_hot_keys(
+    left: DataFrame,
+    right: DataFrame,
+    keys: str | tuple[str, ...],
+    hot_column: str,
+    hot: list,
+    salts: int = 64,
+) -> DataFrame:
+    """Left outer join on ``keys`` where rows whose ``hot_column`` is in ``hot`` are joined apart, salted.
+
+    Hot left rows get a salt in ``[0, salts)`` from their position; hot right
+    rows are copied once per salt.  Each hot key is then spread over ``salts``
+    tasks, while all other rows take :func:`left_join_skipping_null_keys`.
+    """
+    keys = (keys,) if isinstance(keys, str) else tuple(keys)
+    if not hot:
+        return left_join_skipping_null_keys(left, right, keys)
+    is_hot = F.col(hot_column).isin(hot)
+    cold = left_join_skipping_null_keys(
+        left.where(F.col(hot_column).isNull() | ~is_hot), right.where(~is_hot), keys
+    )
+    hot_left = left.where(is_hot).withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    hot_right = right.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hot_rows = hot_left.join(hot_right, [*keys, "_salt"], "left").drop("_salt")
+    return cold.unionByName(hot_rows)
+
+
+def enrich_relations(
+    relations: DataFrame,
+    addresses: DataFrame,
+    keys: tuple[str, ...] = ("party_id",),
+    hot_parties: list | None = None,
+) -> DataFrame:
     """Pair every relation with each address of its party (left outer on party_id).
 
     A relation whose party has no address, or has a null party_id, is kept once
-    with a null ``partyAddress``.  Repeats multiply.
+    with a null ``partyAddress``.  Repeats multiply.  ``hot_parties`` names
+    party ids whose relations are joined apart with salting.
     """
-    return left_join_skipping_null_keys(relations, addresses, keys)
+    return left_join_splitting_hot_keys(relations, addresses, keys, "party_id", hot_parties or [])
 
 
 def nest_relations(

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.operators.envelope import DEFAULT_EVENT_TYPE, assemble_events, encode_messages
-from ledgernest.operators.nesting import attach_metadata, attach_relations, enrich_relations, nest_relations
+from ledgernest.operators.nesting import (
+    attach_metadata,
+    attach_relations,
+    enrich_relations,
+    heavy_keys,
+    nest_relations,
+)
 from ledgernest.operators.projections import project_addresses, project_contracts, project_relations
 from ledgernest.profiles import TYPED, Profile, text_profile
 from ledgernest.sinks.messages import read_json_lines, topic_records, write_json_lines
@@ -21,13 +27,25 @@ from ledgernest.sources.feeds import conform_feed, read_feeds
 from ledgernest.storage import fresh_dir
 
 
+# A party is joined apart, salted, once it holds this many relation rows; at
+# most this many such parties are handled that way (the heaviest first).
+HOT_PARTY_ROWS = 1_000_000
+MAX_HOT_PARTIES = 1000
+
+
 def nested_relations(
     parties: DataFrame,
     addresses: DataFrame,
     profile: Profile = TYPED,
     by_load_date: bool = False,
+    hot_party_rows: int | None = HOT_PARTY_ROWS,
 ) -> DataFrame:
-    """Per account (and load date, when asked): its sorted ``partyRelations``."""
+    """Per account (and load date, when asked): its sorted ``partyRelations``.
+
+    Parties with at least ``hot_party_rows`` relation rows (custodians) are
+    found first with one aggregated count and joined to their addresses with
+    salting; ``None`` turns that off.
+    """
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
     extra = ("load_date",) if by_load_date else ()
     order = None
@@ -40,7 +58,10 @@ def nested_relations(
     )
     address_changes = project_addresses(conform_feed(addresses, "party_address", profile.feed_profile), keep=extra)
     join_keys = ("load_date", "party_id") if by_load_date else ("party_id",)
-    enriched = enrich_relations(relations, address_changes, join_keys)
+    hot = None
+    if hot_party_rows is not None:
+        hot = heavy_keys(parties, "party_id", hot_party_rows, MAX_HOT_PARTIES)
+    enriched = enrich_relations(relations, address_changes, join_keys, hot)
     return nest_relations(enriched, keys, party_order=order)
 
 
@@ -54,6 +75,7 @@ def build_events(
     event_time: Column | None = None,
     by_load_date: bool = False,
     keep: tuple[str, ...] = (),
+    hot_party_rows: int | None = HOT_PARTY_ROWS,
 ) -> DataFrame:
     """One event row (eventHeader, keys, payload) per selected account row.
 
@@ -64,7 +86,7 @@ def build_events(
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
     carried = tuple(dict.fromkeys(("load_date",) + tuple(keep)))
     contracts = project_contracts(conform_feed(selected, "accounts", profile.feed_profile), keep=carried)
-    nested = nested_relations(parties, addresses, profile, by_load_date)
+    nested = nested_relations(parties, addresses, profile, by_load_date, hot_party_rows)
     joined = attach_relations(contracts, nested, keys)
     with_meta = attach_metadata(joined, event_type)
     return assemble_events(with_meta, profile, event_id, event_time, keep=carried)
@@ -80,10 +102,12 @@ def build_messages(
     event_time: Column | None = None,
     by_load_date: bool = False,
     keep: tuple[str, ...] = (),
+    hot_party_rows: int | None = HOT_PARTY_ROWS,
 ) -> DataFrame:
     """(key, value) messages, one per selected account row (``keep`` columns first)."""
     events = build_events(
-        accounts, parties, addresses, profile, event_type, event_id, event_time, by_load_date, keep
+        accounts, parties, addresses, profile, event_type, event_id, event_time, by_load_date, keep,
+        hot_party_rows,
     )
     return encode_messages(events, profile, keep=keep)
 

@@ -154,3 +154,19 @@ def test_text_profile_keeps_postal_code_text(spark, tables):
     values = " ".join(r.value for r in messages.collect())
     assert '"addressPostalCode":"00123"' in values and '"addressPostalCode":"A1B 2C3"' in values
     assert '"addressStartDate":"2019-01-15"' in values
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_salted_hot_parties_give_same_messages(spark, data_root, by_date):
+    import os
+
+    tables = os.path.join(data_root, "odd")
+    accounts, parties, addresses = read_feeds(spark, tables)
+    fixed = dict(event_id=F.lit("ID"), event_time=F.lit(None).cast("timestamp"), by_load_date=by_date)
+    if by_date:
+        fixed["keep"] = ("load_date",)
+    plain = build_messages(accounts, parties, addresses, hot_party_rows=None, **fixed)
+    salted = build_messages(accounts, parties, addresses, hot_party_rows=50, **fixed)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, salted.collect()))
