@@ -318,3 +318,29 @@ def event_message_decode(spark: SparkSession, tables_dir: str, output_dir: str |
     from ledgernest.operators.decode import decode_relations
 
     return decode_relations(account_events(spark, tables_dir, output_dir))
+
+
+def account_events_from_csv(
+    spark: SparkSession,
+    accounts_path: str,
+    parties_path: str,
+    addresses_path: str,
+    output_dir: str,
+    load_date: str | None = None,
+    active_only: bool = False,
+) -> DataFrame:
+    """The event job over landed CSV folders, as a feed team runs it on raw files.
+
+    With ``load_date`` only that load is selected in all three feeds (and only
+    its active accounts when ``active_only``); messages are written as JSON
+    Lines into ``output_dir``, replacing it.
+    """
+    from ledgernest.sources.feeds import read_csv_feeds
+
+    accounts, parties, addresses = read_csv_feeds(spark, accounts_path, parties_path, addresses_path)
+    if load_date is not None:
+        day = F.lit(load_date).cast("date")
+        accounts, parties, addresses = (df.where(F.col("load_date") == day) for df in (accounts, parties, addresses))
+    if active_only:
+        accounts = accounts.where(F.col("active_ind") == 1)
+    return emit_messages(spark, build_messages(accounts, parties, addresses), output_dir, "key bigint, value string")

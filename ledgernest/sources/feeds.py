@@ -70,3 +70,24 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     else:
         reader = reader.option("inferSchema", True)
     return reader.load(path)
+
+
+def read_csv_feeds(
+    spark: SparkSession,
+    accounts_path: str,
+    parties_path: str,
+    addresses_path: str,
+    profile: str = "typed",
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three feeds from headered CSV folders or globs, with their declared schemas.
+
+    Fields bind to the declared columns by position; values that do not parse
+    as their declared type are null and the row is kept.
+    """
+    from ledgernest.schemas import feed_schema
+
+    return (
+        load_csv(spark, accounts_path, feed_schema("accounts", profile)),
+        load_csv(spark, parties_path, feed_schema("parties", profile)),
+        load_csv(spark, addresses_path, feed_schema("party_address", profile)),
+    )
