@@ -68,3 +68,18 @@ def test_event_job_over_csv(spark, tmp_path, scratch):
     third = rows[7000000003]
     assert "addressPostalCode" not in third and '"contactStartDateTime":{"operation":"INSERT"}' in third
     assert collections.Counter(len(brute.mask(v)) > 0 for v in rows.values())[True] == 2
+
+
+def test_header_names_are_ignored(spark, tmp_path):
+    # made-up file whose header uses other column names than the declared schema
+    renamed = ACCOUNTS_CSV.replace("load_date,active_ind,account_id", "day,flag,acct_no", 1)
+    rows = load_csv(spark, write(str(tmp_path), "renamed", renamed), accounts_schema()).collect()
+    assert {r.account_id for r in rows} == {7000000001, 7000000002, 7000000003, 7000000004}
+
+
+def test_glob_without_files_is_an_error(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load_csv(spark, f"{tmp_path}/nothing/*.csv", accounts_schema()).count()
