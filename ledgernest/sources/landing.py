@@ -12,6 +12,7 @@ so re-running adds nothing.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +62,17 @@ class LandingStore:
         validated_lines(pending).write.mode("overwrite").parquet(f"{run}/_lines")
         lines = self.spark.read.parquet(f"{run}/_lines")
         valid = lines.where(F.col("reason").isNull())
+        writes = []
         for feed in FEEDS:
             columns = [f.name for f in stored_schema(feed).fields if f.name != "ingested_at"]
             rows = typed_feed(valid, feed, "stored", keep=("received_at",)).select(
                 *columns, F.col("received_at").alias("ingested_at")
             )
-            rows.write.mode("overwrite").partitionBy("load_date").parquet(f"{run}/{feed}")
+            writes.append(rows.write.mode("overwrite").partitionBy("load_date").format("parquet").option("path", f"{run}/{feed}"))
         rejected = lines.where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "feed", "line", "reason"
         )
-        rejected.write.mode("overwrite").parquet(f"{run}/quarantine")
+        writes.append(rejected.write.mode("overwrite").format("parquet").option("path", f"{run}/quarantine"))
         counts = lines.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("data_lines"),
             F.sum(F.col("reason").isNull().cast("bigint")).alias("loaded"),
@@ -81,7 +83,13 @@ class LandingStore:
             F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
             (F.coalesce("data_lines", F.lit(0)) - F.coalesce("loaded", F.lit(0))).cast("bigint").alias("rejected"),
         )
-        summary.write.mode("overwrite").parquet(f"{run}/summary")
+        writes.append(summary.write.mode("overwrite").format("parquet").option("path", f"{run}/summary"))
+        # The writes are independent Spark jobs; submitting them together lets
+        # the scheduler run them side by side.  The run commits only after all
+        # of them have succeeded.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w.save) for w in writes]:
+                done.result()
         committed = self.spark.read.parquet(f"{run}/summary").select(F.lit(run_id).alias("run_id"), "file_name")
         committed.write.mode("append").json(f"{self.root}/_commits")
         return run_id
