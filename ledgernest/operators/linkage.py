@@ -128,29 +128,31 @@ def trigrams(text: F.Column) -> F.Column:
     return F.when(F.length(text) >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-# MinHash uses universal hashing h(x) = (a * x + b) mod p over 31-bit gram
-# hashes; with p the Mersenne prime 2**31 - 1 every product fits in int64.
-_MERSENNE_31 = (1 << 31) - 1
+# MinHash permutations are multiply-shift hashes h(x) = (a * x + b) >> 32 on
+# unsigned 64-bit gram hashes, with random odd multipliers a: one multiply-add
+# and one shift per gram and permutation.
+_SHIFT = np.uint64(32)
 # Odd multiplier folding a band's MinHash values into one 64-bit band hash.
 _BAND_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _signature_bands(bands: int, rows: int, seed: int = 20240131, chunk: int = 2048):
     rng = np.random.default_rng(seed)
-    a = rng.integers(1, _MERSENNE_31, size=(bands * rows, 1), dtype=np.int64)
-    b = rng.integers(0, _MERSENNE_31, size=(bands * rows, 1), dtype=np.int64)
+    a = (rng.integers(0, 1 << 63, size=(bands * rows, 1), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+    b = rng.integers(0, 1 << 63, size=(bands * rows, 1), dtype=np.uint64)
 
     def band_hashes(gram_hashes: pd.Series) -> pd.Series:
         out = []
         for start in range(0, len(gram_hashes), chunk):
             part = gram_hashes.iloc[start:start + chunk]
             lengths = np.fromiter((len(g) for g in part), dtype=np.int64, count=len(part))
-            flat = np.concatenate(part.to_numpy()).astype(np.int64) % _MERSENNE_31
+            flat = np.concatenate(part.to_numpy()).astype(np.int64).view(np.uint64)
             starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-            signature = np.minimum.reduceat((a * flat + b) % _MERSENNE_31, starts, axis=1)
-            grouped = signature.reshape(bands, rows, -1).astype(np.uint64)
-            folded = np.zeros(grouped[:, 0, :].shape, dtype=np.uint64)
             with np.errstate(over="ignore"):
+                permuted = (a * flat + b) >> _SHIFT
+                signature = np.minimum.reduceat(permuted, starts, axis=1)
+                grouped = signature.reshape(bands, rows, -1)
+                folded = np.zeros(grouped[:, 0, :].shape, dtype=np.uint64)
                 for k in range(rows):
                     folded = folded * _BAND_MULTIPLIER + grouped[:, k, :]
             out.extend(folded.T.view(np.int64).tolist())
@@ -182,17 +184,17 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
 def near_duplicate_pairs(
     keyed_forms: DataFrame,
     threshold: float = 0.9,
-    bands: int = 20,
-    rows: int = 10,
+    bands: int = 16,
+    rows: int = 8,
     key: str = "party_id",
     form: str = "address_key",
 ) -> DataFrame:
     """Key pairs (a < b) whose forms have a 3-gram Jaccard index of at least ``threshold``.
 
     Distinct forms are compared once: forms sharing a band are candidates and
-    are verified exactly, so every pair returned qualifies.  With 20 bands of
-    10 rows a pair at Jaccard 0.9 becomes a candidate with probability above
-    0.999.  Keys holding the very same form pair with each other directly
+    are verified exactly, so every pair returned qualifies.  With 16 bands of
+    8 rows a pair at Jaccard 0.9 becomes a candidate with probability above
+    0.9998 (1 - (1 - 0.9**8)**16).  Keys holding the very same form pair with each other directly
     (their index is 1).  Forms shorter than three characters have no 3-grams
     and pair with nothing.
     """
