@@ -62,13 +62,29 @@ def party_stars(relations: DataFrame, max_accounts: int) -> tuple[DataFrame, Dat
     return edges.select(F.col("account_id").alias("src"), F.col("hub").alias("dst")), nodes
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _propagate_and_jump(both: DataFrame, labels: DataFrame) -> DataFrame:
+    """One step: take the smallest neighbour label, then the label's own label."""
+    offered = (
+        both.join(labels.withColumnRenamed("node", "dst").select("dst", "label"), "dst")
+        .groupBy("src").agg(F.min("label").alias("offer"))
+    )
+    spread = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.least("label", F.coalesce("offer", "label")).alias("label"), "before"
+    )
+    parent = spread.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+    return spread.join(parent, "label", "left").select(
+        "node", F.least("label", F.coalesce("parent_label", "label")).alias("label"), "before"
+    )
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame, steps_per_round: int = 1) -> DataFrame:
     """(node, component) where component is the smallest node id connected to the node.
 
-    Each round sets a node's label to the smallest label among itself and its
+    Each step sets a node's label to the smallest label among itself and its
     neighbours, then to its label's own label (pointer jumping).  Labels only
-    decrease and stay inside the component; the loop ends when no label
-    changes, which is when every component carries its minimum.
+    decrease and stay inside the component; the loop ends when a round changes
+    no label, which is when every component carries its minimum.  Each round
+    runs ``steps_per_round`` steps and is checkpointed.
     """
     both = _checkpointed(
         edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -76,18 +92,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
     while True:
-        offered = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src").agg(F.min("label").alias("offer"))
-        )
-        spread = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("before")
-        )
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label"), "before"
-        )
-        current = _checkpointed(jumped)
+        current = labels.select("node", "label", F.col("label").alias("before"))
+        for _ in range(steps_per_round):
+            current = _propagate_and_jump(both, current)
+        current = _checkpointed(current)
         changed = current.where(F.col("label") != F.col("before")).limit(1).count()
         labels = current.select("node", "label")
         if changed == 0:
