@@ -18,17 +18,25 @@ def _quote(name: str) -> str:
 
 
 def register_feeds(spark: SparkSession, tables_dir: str, database: str) -> None:
-    """Register ``<tables_dir>/<feed>.parquet`` as tables of ``database``.
+    """Register ``<tables_dir>/<feed>.parquet`` as external tables of ``database``.
 
     The database gets its own location under the checkpoint root, so creating
-    it never writes into the working directory.
+    it never writes into the working directory.  An existing external table of
+    the same name is re-pointed; a managed one is left alone and raises.
     """
     if not spark.catalog.databaseExists(database):
         location = fresh_dir(spark, f"catalog-{database}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
     for feed in FEEDS:
         name = f"{_quote(database)}.{_quote(feed)}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(f"{database}.{feed}"):
+            kind = spark.catalog.getTable(f"{database}.{feed}").tableType
+            if kind != "EXTERNAL":
+                raise ValueError(
+                    f"{database}.{feed} exists as a {kind.lower()} table; register the feeds in another database"
+                )
+            # Dropping an external table removes its catalog entry only, never its files.
+            spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(
             f"{database}.{feed}", path=f"{tables_dir.rstrip('/')}/{feed}.parquet", source="parquet"
         )

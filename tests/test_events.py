@@ -170,3 +170,13 @@ def test_salted_hot_parties_give_same_messages(spark, data_root, by_date):
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
     assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, salted.collect()))
+
+
+def test_catalog_never_replaces_managed_tables(spark, tables):
+    from ledgernest.sources.catalog import register_feeds
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS ln_managed_db")
+    spark.createDataFrame([(1,)], "x int").write.mode("ignore").saveAsTable("ln_managed_db.accounts")
+    with pytest.raises(ValueError, match="managed"):
+        register_feeds(spark, tables, "ln_managed_db")
+    assert spark.table("ln_managed_db.accounts").count() == 1
