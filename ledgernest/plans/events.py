@@ -154,11 +154,30 @@ def topic_messages(spark: SparkSession, tables_dir: str, topic: str = "contract-
 
 
 # Settings the scheduled job applies per environment when it starts its own
-# session; the environment selects settings only, never data.
+# session; the environment selects settings only, never data.  Adaptive
+# execution sizes the shuffles at run time (coalescing small partitions and
+# splitting skewed ones), so qa and prod start from many partitions and let
+# it merge them toward the advisory size.
+_ADAPTIVE = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
 ENVIRONMENT_SETTINGS = {
-    "local": {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "true"},
-    "qa": {"spark.sql.shuffle.partitions": "1000", "spark.sql.adaptive.enabled": "true"},
-    "prod": {"spark.sql.shuffle.partitions": "1000", "spark.sql.adaptive.enabled": "true"},
+    "local": {**_ADAPTIVE, "spark.sql.shuffle.partitions": "8"},
+    "qa": {
+        **_ADAPTIVE,
+        "spark.sql.shuffle.partitions": "1000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+    },
+    "prod": {
+        **_ADAPTIVE,
+        "spark.sql.shuffle.partitions": "20000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.files.maxPartitionBytes": "512m",
+    },
 }
 
 DAILY_SCHEMA = "key bigint, value string, load_date date"
