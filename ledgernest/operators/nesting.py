@@ -127,6 +127,55 @@ def nest_relations(
     return enriched.where(condition).groupBy(*keys).agg(nested.alias("partyRelations"))
 
 
+def nest_heavy_relations(
+    enriched: DataFrame,
+    keys: tuple[str, ...],
+    heavy: list,
+    json_options: dict[str, str],
+    party_order: str | None = None,
+    buckets: int = 256,
+) -> DataFrame:
+    """Relations of the ``heavy`` accounts as one sorted JSON array text per account.
+
+    The elements of one account are cut into ranges of party id at
+    approximate quantiles, so that each range is sorted and written as a JSON
+    fragment by its own task; the account's final step only joins its ordered
+    fragments.  Columns: keys, ``relations_json`` (the array text) and
+    ``relation_elements`` (its element count).
+    """
+    order = F.col(party_order) if party_order else F.col("partyIdentifier.newValue")
+    rows = enriched.where(F.col(keys[-1]).isin(heavy)).withColumn("_order", order.cast("double"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = rows.groupBy(*keys).agg(F.percentile_approx("_order", fractions, 10_000).alias("_bounds"))
+    # At most one row of ``buckets`` bounds per heavy account: a bounded broadcast.
+    located = rows.join(F.broadcast(bounds), list(keys)).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_order")))
+    )
+    element = F.struct(*RELATION_FIELDS, "partyAddress")
+    if party_order is None:
+        ordered = F.sort_array(F.collect_list(element))
+    else:
+        ordered = F.transform(
+            F.sort_array(F.collect_list(F.struct(F.col(party_order).alias("o"), element.alias("e")))),
+            lambda item: item["e"],
+        )
+    fragments = located.groupBy(*keys, "_bucket").agg(
+        F.to_json(ordered, json_options).alias("_json"), F.count(F.lit(1)).alias("_n")
+    )
+    inner = F.expr("substring(_json, 2, length(_json) - 2)")
+    pieces = fragments.select(*keys, F.struct("_bucket", inner.alias("text"), "_n").alias("_piece"))
+    joined = pieces.groupBy(*keys).agg(F.sort_array(F.collect_list("_piece")).alias("_pieces"))
+    return joined.select(
+        *keys,
+        F.concat(F.lit("["), F.array_join(F.transform("_pieces", lambda p: p["text"]), ","), F.lit("]")).alias(
+            "relations_json"
+        ),
+        F.aggregate("_pieces", F.lit(0).cast("bigint"), lambda acc, p: acc + p["_n"]).cast("int").alias(
+            "relation_elements"
+        ),
+    )
+
+
 def attach_relations(contracts: DataFrame, nested: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
     """Attach nested relations to every contract row, keeping contracts without any.
 

@@ -18,6 +18,7 @@ from ledgernest.operators.nesting import (
     attach_relations,
     enrich_relations,
     heavy_keys,
+    nest_heavy_relations,
     nest_relations,
 )
 from ledgernest.operators.projections import project_addresses, project_contracts, project_relations
@@ -31,6 +32,10 @@ from ledgernest.storage import fresh_dir
 # most this many such parties are handled that way (the heaviest first).
 HOT_PARTY_ROWS = 1_000_000
 MAX_HOT_PARTIES = 1000
+# An account's relations are nested in party-id ranges, one task per range,
+# once it holds this many relation rows; at most this many such accounts.
+HOT_ACCOUNT_ROWS = 1_000_000
+MAX_HOT_ACCOUNTS = 1000
 
 
 def nested_relations(
@@ -39,12 +44,16 @@ def nested_relations(
     profile: Profile = TYPED,
     by_load_date: bool = False,
     hot_party_rows: int | None = HOT_PARTY_ROWS,
+    hot_account_rows: int | None = HOT_ACCOUNT_ROWS,
 ) -> DataFrame:
-    """Per account (and load date, when asked): its sorted ``partyRelations``.
-
-    Parties with at least ``hot_party_rows`` relation rows (custodians) are
-    found first with one aggregated count and joined to their addresses with
-    salting; ``None`` turns that off.
+    """Per account (and load date, when asked): its sorted relations.
+
+    Columns: the keys, ``partyRelations`` (the array), ``relations_json``
+    (the array as JSON text, set instead of the array for heavy accounts) and
+    ``relation_elements``.  Parties with at least ``hot_party_rows`` relation
+    rows (custodians) are joined to their addresses with salting; accounts
+    with at least ``hot_account_rows`` are nested range by range.  ``None``
+    turns either off.
     """
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
     extra = ("load_date",) if by_load_date else ()
@@ -62,7 +71,21 @@ def nested_relations(
     if hot_party_rows is not None:
         hot = heavy_keys(parties, "party_id", hot_party_rows, MAX_HOT_PARTIES)
     enriched = enrich_relations(relations, address_changes, join_keys, hot)
-    return nest_relations(enriched, keys, party_order=order)
+    heavy = []
+    if hot_account_rows is not None:
+        heavy = heavy_keys(parties, "account_id", hot_account_rows, MAX_HOT_ACCOUNTS)
+    light_rows = enriched if not heavy else enriched.where(~F.col("account_id").isin(heavy))
+    light = nest_relations(light_rows, keys, party_order=order).select(
+        *keys, "partyRelations", F.lit(None).cast("string").alias("relations_json"),
+        F.size("partyRelations").cast("int").alias("relation_elements"),
+    )
+    if not heavy:
+        return light
+    nested_type = light.schema["partyRelations"].dataType
+    heavy_part = nest_heavy_relations(enriched, keys, heavy, profile.json_options(), order).select(
+        *keys, F.lit(None).cast(nested_type).alias("partyRelations"), "relations_json", "relation_elements"
+    )
+    return light.unionByName(heavy_part)
 
 
 def build_events(
@@ -76,17 +99,20 @@ def build_events(
     by_load_date: bool = False,
     keep: tuple[str, ...] = (),
     hot_party_rows: int | None = HOT_PARTY_ROWS,
+    hot_account_rows: int | None = HOT_ACCOUNT_ROWS,
 ) -> DataFrame:
     """One event row (eventHeader, keys, payload) per selected account row.
 
     With ``by_load_date`` an account row only receives relations of its own
     load date, and addresses only pair with relations of their load date.
+    ``relations_json`` and ``relation_elements`` travel along; see
+    :func:`ledgernest.operators.envelope.event_text`.
     """
     selected = accounts.where(F.col("active_ind") == 1) if profile.active_only else accounts
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
     carried = tuple(dict.fromkeys(("load_date",) + tuple(keep)))
     contracts = project_contracts(conform_feed(selected, "accounts", profile.feed_profile), keep=carried)
-    nested = nested_relations(parties, addresses, profile, by_load_date, hot_party_rows)
+    nested = nested_relations(parties, addresses, profile, by_load_date, hot_party_rows, hot_account_rows)
     joined = attach_relations(contracts, nested, keys)
     with_meta = attach_metadata(joined, event_type)
     return assemble_events(with_meta, profile, event_id, event_time, keep=carried)
@@ -103,11 +129,12 @@ def build_messages(
     by_load_date: bool = False,
     keep: tuple[str, ...] = (),
     hot_party_rows: int | None = HOT_PARTY_ROWS,
+    hot_account_rows: int | None = HOT_ACCOUNT_ROWS,
 ) -> DataFrame:
     """(key, value) messages, one per selected account row (``keep`` columns first)."""
     events = build_events(
         accounts, parties, addresses, profile, event_type, event_id, event_time, by_load_date, keep,
-        hot_party_rows,
+        hot_party_rows, hot_account_rows,
     )
     return encode_messages(events, profile, keep=keep)
 

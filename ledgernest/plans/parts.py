@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.functions.changes import insert_change, tax_identifier, title_lines
-from ledgernest.operators.envelope import event_header, event_keys
+from ledgernest.operators.envelope import event_header, event_keys, event_text
 from ledgernest.operators.nesting import attach_metadata, attach_relations, left_join_skipping_null_keys
 from ledgernest.operators.projections import (
     CONTRACT_FIELDS,
@@ -105,7 +105,7 @@ def event_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = build_events(*read_feeds(spark, tables_dir))
     return events.select(
         F.col("payload.contractIdentifier.newValue").alias("account_id"),
-        _json(F.struct("eventHeader", "keys", "payload")).alias("event"),
+        event_text(events).alias("event"),
     )
 
 
@@ -130,8 +130,8 @@ def nest_party_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     nested = nested_relations(parties, addresses)
     return nested.select(
         "account_id",
-        F.size("partyRelations").cast("int").alias("n_elements"),
-        _json(F.col("partyRelations")).alias("relations"),
+        F.col("relation_elements").alias("n_elements"),
+        F.coalesce(F.col("relations_json"), _json(F.col("partyRelations"))).alias("relations"),
     )
 
 
@@ -140,10 +140,7 @@ def contract_party_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts, parties, addresses = read_feeds(spark, tables_dir)
     contracts = accounts.select("account_id", "load_date")
     joined = attach_relations(contracts, nested_relations(parties, addresses))
-    return joined.select(
-        "account_id", "load_date",
-        F.when(F.col("partyRelations").isNotNull(), F.size("partyRelations")).cast("int").alias("relation_elements"),
-    )
+    return joined.select("account_id", "load_date", F.col("relation_elements").cast("int"))
 
 
 def active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,7 +234,7 @@ FROM a LEFT JOIN r USING (load_date) LEFT JOIN t USING (load_date)
 def _sized_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = build_events(*read_feeds(spark, tables_dir), keep=("load_date",))
     with_count = events.withColumn(
-        "relation_elements", F.coalesce(F.size("payload.partyRelations"), F.lit(0)).cast("int")
+        "relation_elements", F.coalesce(F.col("relation_elements"), F.lit(0)).cast("int")
     )
     messages = encode_messages(with_count, keep=("load_date", "relation_elements"))
     return messages.withColumn("value_bytes", F.octet_length("value").cast("bigint"))

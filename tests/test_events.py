@@ -180,3 +180,33 @@ def test_catalog_never_replaces_managed_tables(spark, tables):
     with pytest.raises(ValueError, match="managed"):
         register_feeds(spark, tables, "ln_managed_db")
     assert spark.table("ln_managed_db.accounts").count() == 1
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_heavy_accounts_nested_by_range_give_same_messages(spark, data_root, by_date):
+    import os
+
+    from ledgernest.plans.events import nested_relations
+
+    tables = os.path.join(data_root, "odd")
+    accounts, parties, addresses = read_feeds(spark, tables)
+    fixed = dict(event_id=F.lit("ID"), event_time=F.lit(None).cast("timestamp"), by_load_date=by_date)
+    if by_date:
+        fixed["keep"] = ("load_date",)
+    plain = build_messages(accounts, parties, addresses, hot_account_rows=None, **fixed)
+    ranged = build_messages(accounts, parties, addresses, hot_account_rows=5, **fixed)
+    assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, ranged.collect()))
+    heavy = nested_relations(parties, addresses, by_load_date=by_date, hot_account_rows=5)
+    assert heavy.where("relations_json is not null").count() > 0
+
+
+def test_heavy_accounts_in_text_profile(spark, data_root):
+    import os
+
+    tables = os.path.join(data_root, "odd")
+    accounts, parties, addresses = read_feeds(spark, tables)
+    profile = text_profile("+05:30")
+    fixed = dict(event_id=F.lit("ID"), event_time=F.lit(None).cast("timestamp"), profile=profile)
+    plain = build_messages(accounts, parties, addresses, hot_account_rows=None, **fixed)
+    ranged = build_messages(accounts, parties, addresses, hot_account_rows=5, hot_party_rows=50, **fixed)
+    assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, ranged.collect()))
