@@ -52,7 +52,11 @@ def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
     """Up to ``max_keys`` non-null values of ``key`` held by at least ``min_rows`` rows, heaviest first.
 
     The count is combined map-side, and only a bounded list reaches the driver.
+    When the whole input has fewer than ``min_rows`` rows no key can qualify,
+    and that row count is the only work done.
     """
+    if df.count() < min_rows:
+        return []
     counted = (
         df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= min_rows)
