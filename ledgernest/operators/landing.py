@@ -32,10 +32,20 @@ def without_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+# A comma and the CSV field after it: a quoted field (doubled quotes inside)
+# or anything up to the next comma.  A quote opens a quoted field only at the
+# start of a field.
+_FIELD = r',(?:"(?:[^"]|"")*"|[^,]*)'
+
+
 def field_count(line: Column) -> Column:
-    """Number of CSV fields in a line: one more than its commas outside quotes."""
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
-    return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
+    """Number of CSV fields in a line.
+
+    A comma is put before the line so that every field, the first included,
+    is a comma followed by its value, and each match consumes at least one
+    character.
+    """
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD)).cast("int")
 
 
 def feed_width(feed: Column) -> Column:
