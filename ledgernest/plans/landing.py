@@ -15,7 +15,6 @@ from ledgernest.operators.landing import (
     feed_width,
     split_fields,
     typed_feed,
-    validated_lines,
     without_carriage_return,
 )
 from ledgernest.sources.feeds import read_feed
