@@ -4,7 +4,9 @@
 into change fields, enrich relations with addresses, nest them per account,
 attach them to the account rows, wrap everything in the envelope and encode
 it as (key, value).  It is one lazy plan with four shuffles and no Python
-evaluation; the variants differ only in their input selection and profile.
+evaluation; before it, one bounded count per key looks for custodian parties
+and heavy accounts, which get split paths only when they exist.  The variants
+differ only in their input selection and profile.
 """
 
 from __future__ import annotations
