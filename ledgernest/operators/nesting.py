@@ -16,7 +16,7 @@ the threshold are left to adaptive execution's skew-join splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgernest.operators.projections import RELATION_FIELDS
@@ -49,20 +49,41 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: str |
 
 
 def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
-    """Up to ``max_keys`` non-null values of ``key`` held by at least ``min_rows`` rows, heaviest first.
+    """Up to ``max_keys`` non-null values of ``key`` held by at least ``min_rows`` rows, heaviest first."""
+    return heavy_keys_of(df, {key: min_rows}, max_keys)[key]
 
-    The count is combined map-side, and only a bounded list reaches the driver.
-    When the whole input has fewer than ``min_rows`` rows no key can qualify,
-    and that row count is the only work done.
+
+def heavy_keys_of(df: DataFrame, thresholds: dict[str, int], max_keys: int) -> dict[str, list]:
+    """For each column of ``thresholds``: up to ``max_keys`` values held by at least its threshold of rows.
+
+    One grouping-sets aggregation counts every column at once (combined
+    map-side, one scan), and only a bounded list per column reaches the
+    driver.  When the whole input has fewer rows than the smallest threshold
+    no value can qualify, and that row count is the only work done.
     """
-    if df.count() < min_rows:
-        return []
-    counted = (
-        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_rows)
-        .orderBy(F.col("_n").desc()).limit(max_keys)
+    found = {name: [] for name in thresholds}
+    if not thresholds or df.count() < min(thresholds.values()):
+        return found
+    names = list(thresholds)
+    counted = df.groupingSets([[n] for n in names], *names).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")
     )
-    return [row[0] for row in counted.select(key).collect()]
+    # grouping_id has one bit per column, set for the columns not grouped.
+    full = (1 << len(names)) - 1
+    branches = []
+    for i, name in enumerate(names):
+        own = full ^ (1 << (len(names) - 1 - i))
+        branches.append(
+            counted.where((F.col("_set") == own) & F.col(name).isNotNull() & (F.col("_n") >= thresholds[name]))
+            .select(F.lit(name).alias("_column"), F.col(name).cast("string").alias("_value"), F.col(name).alias("_raw"), "_n")
+        )
+    heavy = branches[0]
+    for branch in branches[1:]:
+        heavy = heavy.unionByName(branch, allowMissingColumns=True)
+    rank = F.row_number().over(Window.partitionBy("_column").orderBy(F.col("_n").desc()))
+    for row in heavy.withColumn("_rank", rank).where(F.col("_rank") <= max_keys).collect():
+        found[row._column].append(row._raw)
+    return found
 
 
 def left_join_splitting_hot_keys(

@@ -19,7 +19,7 @@ from ledgernest.operators.nesting import (
     attach_metadata,
     attach_relations,
     enrich_relations,
-    heavy_keys,
+    heavy_keys_of,
     nest_heavy_relations,
     nest_relations,
 )
@@ -69,13 +69,15 @@ def nested_relations(
     )
     address_changes = project_addresses(conform_feed(addresses, "party_address", profile.feed_profile), keep=extra)
     join_keys = ("load_date", "party_id") if by_load_date else ("party_id",)
-    hot = None
+    thresholds = {}
     if hot_party_rows is not None:
-        hot = heavy_keys(parties, "party_id", hot_party_rows, MAX_HOT_PARTIES)
-    enriched = enrich_relations(relations, address_changes, join_keys, hot)
-    heavy = []
+        thresholds["party_id"] = hot_party_rows
     if hot_account_rows is not None:
-        heavy = heavy_keys(parties, "account_id", hot_account_rows, MAX_HOT_ACCOUNTS)
+        thresholds["account_id"] = hot_account_rows
+    found = heavy_keys_of(parties, thresholds, max(MAX_HOT_PARTIES, MAX_HOT_ACCOUNTS))
+    hot = found.get("party_id", [])[:MAX_HOT_PARTIES]
+    enriched = enrich_relations(relations, address_changes, join_keys, hot)
+    heavy = found.get("account_id", [])[:MAX_HOT_ACCOUNTS]
     light_rows = enriched if not heavy else enriched.where(~F.col("account_id").isin(heavy))
     light = nest_relations(light_rows, keys, party_order=order).select(
         *keys, "partyRelations", F.lit(None).cast("string").alias("relations_json"),
