@@ -348,8 +348,8 @@ def topic_records_job(
     """Account events as records of topic ``topic``, published when a broker is given.
 
     The records are materialized first, so a retried publish sends the very
-    same records (event ids included) and the idempotent producer drops
-    repeats.
+    same records (event ids included); see
+    :func:`ledgernest.sinks.messages.publish_to_topic` for delivery.
     """
     from ledgernest.sinks.messages import publish_to_topic
 

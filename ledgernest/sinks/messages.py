@@ -51,14 +51,25 @@ def topic_records(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def publish_to_topic(records: DataFrame, bootstrap_servers: str, **options: str) -> None:
-    """Publish topic records with Spark's Kafka sink.
+    """Publish topic records with Spark's Kafka sink; the connector must be on the classpath.
 
-    The records carry their topic per row.  Idempotent producers keep a
-    retried send from writing a record twice; the connector must be on the
-    classpath.
+    The records carry their topic per row.  Spark's Kafka writer delivers at
+    least once: a retried task may send its records again.  Each record
+    therefore carries its event identifier as the ``eventIdentifier`` header,
+    and the records should be materialized first (as ``topic_records_job``
+    does), so a resent record is the very same record and consumers can drop
+    repeats by that header.  The idempotent producer removes repeats within
+    one producer session.
     """
+    event_id = F.get_json_object("value", "$.eventHeader.eventIdentifier")
+    with_headers = records.select(
+        "topic", "key", "value",
+        F.array(F.struct(F.lit("eventIdentifier").alias("key"), event_id.cast("binary").alias("value"))).alias(
+            "headers"
+        ),
+    )
     writer = (
-        records.write.format("kafka")
+        with_headers.write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("kafka.enable.idempotence", "true")
         .option("kafka.acks", "all")

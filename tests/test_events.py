@@ -210,3 +210,11 @@ def test_heavy_accounts_in_text_profile(spark, data_root):
     plain = build_messages(accounts, parties, addresses, hot_account_rows=None, **fixed)
     ranged = build_messages(accounts, parties, addresses, hot_account_rows=5, hot_party_rows=50, **fixed)
     assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, ranged.collect()))
+
+
+def test_publishing_without_connector_fails_loudly(spark, tables, scratch):
+    from ledgernest.sinks.messages import publish_to_topic
+
+    records = events.topic_records_job(spark, tables, topic="t1", output_dir=scratch)
+    with pytest.raises(Exception, match="(?i)kafka"):
+        publish_to_topic(records, "localhost:1")
