@@ -15,17 +15,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory, set up for local sessions only."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint directory; a local session without one gets a temporary folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="ledgernest-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    # A local folder may come back as a file: URI; plain paths suit Spark and Python alike.
+    return root[len("file:"):] if root.startswith("file:") else root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -5,6 +5,8 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgernest.storage import checkpoint_root
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,8 +21,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgernest-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgernest-ckpt-"))
     yield session
 
 
@@ -32,5 +34,4 @@ def data_root():
 @pytest.fixture()
 def scratch(spark):
     """A new folder path for one test, under the session's checkpoint directory."""
-    root = spark.conf.get("spark.checkpoint.dir")
-    return f"{root.rstrip('/')}/tests/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/tests/{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ import os
 import uuid
 
 from ledgernest.plans import changes, events
+from ledgernest.storage import checkpoint_root
 from ledgernest.schemas import stored_schema
 
 UTC = dt.timezone.utc
@@ -58,7 +59,7 @@ def test_invented_history(spark):
 
     rows = [row(1, 1, "B1"), row(1, 2, "B2"), row(2, 1, "B9"), row(2, 2, "B2"), row(2, 3, "B3"),
             row(3, 1, "B9"), row(3, 2, "B2"), row(3, 2, "B2")]
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/tests/changes-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/tests/changes-{uuid.uuid4().hex}"
     spark.createDataFrame(rows, stored_schema("accounts")).write.parquet(f"{folder}/accounts.parquet")
     spark.createDataFrame([], stored_schema("parties")).write.parquet(f"{folder}/parties.parquet")
     spark.createDataFrame([], stored_schema("party_address")).write.parquet(f"{folder}/party_address.parquet")

@@ -15,6 +15,7 @@ from ledgernest.plans import events
 from ledgernest.plans.events import build_messages
 from ledgernest.profiles import text_profile
 from ledgernest.sources.feeds import read_feeds
+from ledgernest.storage import checkpoint_root
 from tests import brute
 from tests.fixtures import ACCOUNTS, ADDRESSES, PARTIES, write_tables
 
@@ -24,8 +25,7 @@ IST = dt.timezone(dt.timedelta(hours=5, minutes=30))
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    return write_tables(spark, f"{root}/tests/tables-{uuid.uuid4().hex}")
+    return write_tables(spark, f"{checkpoint_root(spark)}/tests/tables-{uuid.uuid4().hex}")
 
 
 def test_typed_events_match_plain_python(spark, tables, scratch):
