@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgernest.functions.changes import insert_change
 from ledgernest.operators.projections import RELATION_FIELDS
 
 
@@ -128,6 +129,38 @@ def enrich_relations(
     return left_join_splitting_hot_keys(relations, addresses, keys, "party_id", hot_parties or [])
 
 
+# Raw fields of one relation element, in element order; the change wrappers
+# are added after the shuffles, so constant texts never cross the network.
+RAW_ELEMENT_FIELDS = ("party_id", "relation_type", "relation_start_date", "address")
+
+
+def _raw_element() -> F.Column:
+    return F.struct(*RAW_ELEMENT_FIELDS)
+
+
+def wrap_element(raw: F.Column) -> F.Column:
+    """A relation element with each value wrapped as an INSERT change.
+
+    A relation without an address keeps a null ``partyAddress``; an address
+    whose fields are all null is still an address (its value prints as ``{}``).
+    """
+    values = (raw["party_id"], raw["relation_type"], raw["relation_start_date"])
+    wrapped = [insert_change(v).alias(name) for name, v in zip(RELATION_FIELDS, values)]
+    address = F.when(raw["address"].isNotNull(), insert_change(raw["address"])).alias("partyAddress")
+    return F.struct(*wrapped, address)
+
+
+def _sorted_elements(party_order: str | None) -> F.Column:
+    # Raw elements sort exactly as wrapped ones would: the wrappers add only
+    # constants, and a missing address (null) sorts before any address.
+    element = _raw_element()
+    if party_order is None:
+        ordered = F.sort_array(F.collect_list(element))
+        return F.transform(ordered, wrap_element)
+    ordered = F.sort_array(F.collect_list(F.struct(F.col(party_order).alias("o"), element.alias("e"))))
+    return F.transform(ordered, lambda item: wrap_element(item["e"]))
+
+
 def nest_relations(
     enriched: DataFrame,
     keys: tuple[str, ...] = ("account_id",),
@@ -135,21 +168,16 @@ def nest_relations(
 ) -> DataFrame:
     """One row per non-null account key with its ``partyRelations`` array.
 
-    Elements are sorted by their own fields, which orders them by party id,
-    relation type, start, then the address fields, nulls and a missing address
-    first; the order is therefore repeatable, whatever the input order.  When
-    ids travel as text, ``party_order`` names a numeric party id column that
-    leads the sort so that ids still sort as numbers.  The sort runs per group
-    on the executors.
+    ``enriched`` holds raw relation rows with their ``address`` struct (null
+    when the party has none).  Elements are sorted by their fields, which
+    orders them by party id, relation type, start, then the address fields,
+    nulls and a missing address first; the order is therefore repeatable,
+    whatever the input order.  When ids travel as text, ``party_order`` names
+    a numeric party id column that leads the sort so that ids still sort as
+    numbers.  The sort and the wrapping run per group on the executors.
     """
-    element = F.struct(*RELATION_FIELDS, "partyAddress")
     condition = _all_present(tuple(keys))
-    if party_order is None:
-        nested = F.sort_array(F.collect_list(element))
-    else:
-        ordered = F.sort_array(F.collect_list(F.struct(F.col(party_order).alias("o"), element.alias("e"))))
-        nested = F.transform(ordered, lambda item: item["e"])
-    return enriched.where(condition).groupBy(*keys).agg(nested.alias("partyRelations"))
+    return enriched.where(condition).groupBy(*keys).agg(_sorted_elements(party_order).alias("partyRelations"))
 
 
 def nest_heavy_relations(
@@ -168,7 +196,7 @@ def nest_heavy_relations(
     fragments.  Columns: keys, ``relations_json`` (the array text) and
     ``relation_elements`` (its element count).
     """
-    order = F.col(party_order) if party_order else F.col("partyIdentifier.newValue")
+    order = F.col(party_order) if party_order else F.col("party_id")
     rows = enriched.where(F.col(keys[-1]).isin(heavy)).withColumn("_order", order.cast("double"))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = rows.groupBy(*keys).agg(F.percentile_approx("_order", fractions, 10_000).alias("_bounds"))
@@ -176,14 +204,7 @@ def nest_heavy_relations(
     located = rows.join(F.broadcast(bounds), list(keys)).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_order")))
     )
-    element = F.struct(*RELATION_FIELDS, "partyAddress")
-    if party_order is None:
-        ordered = F.sort_array(F.collect_list(element))
-    else:
-        ordered = F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col(party_order).alias("o"), element.alias("e")))),
-            lambda item: item["e"],
-        )
+    ordered = _sorted_elements(party_order)
     fragments = located.groupBy(*keys, "_bucket").agg(
         F.to_json(ordered, json_options).alias("_json"), F.count(F.lit(1)).alias("_n")
     )

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.operators.envelope import DEFAULT_EVENT_TYPE, assemble_events, encode_messages
+from ledgernest.functions.changes import address_value
+from ledgernest.operators.envelope import DEFAULT_EVENT_TYPE, SIDE_COLUMNS, assemble_events, encode_messages
 from ledgernest.operators.nesting import (
     attach_metadata,
     attach_relations,
@@ -23,7 +24,7 @@ from ledgernest.operators.nesting import (
     nest_heavy_relations,
     nest_relations,
 )
-from ledgernest.operators.projections import project_addresses, project_contracts, project_relations
+from ledgernest.operators.projections import project_contracts
 from ledgernest.profiles import TYPED, Profile, text_profile
 from ledgernest.sinks.messages import read_json_lines, topic_records, write_json_lines
 from ledgernest.sources.feeds import conform_feed, read_feeds
@@ -63,11 +64,17 @@ def nested_relations(
     if profile.ids_as_text:
         order = "party_order"
         parties = parties.withColumn(order, F.col("party_id").cast("bigint"))
-    relations = project_relations(
-        conform_feed(parties, "parties", profile.feed_profile, keep=(order,) if order else ()),
-        keep=extra + ((order,) if order else ()),
+    relations = conform_feed(parties, "parties", profile.feed_profile, keep=(order,) if order else ()).select(
+        "account_id", "party_id", "relation_type", "relation_start_date", *extra, *((order,) if order else ())
+    )
+    c = F.col
+    address = address_value(
+        c("address_line_1"), c("address_line_2"), c("city"),
+        c("postal_code"), c("country_of_address"), c("address_start_date"),
+    )
+    address_rows = conform_feed(addresses, "party_address", profile.feed_profile).select(
+        "party_id", *extra, address.alias("address")
     )
-    address_changes = project_addresses(conform_feed(addresses, "party_address", profile.feed_profile), keep=extra)
     join_keys = ("load_date", "party_id") if by_load_date else ("party_id",)
     thresholds = {}
     if hot_party_rows is not None:
@@ -76,7 +83,7 @@ def nested_relations(
         thresholds["account_id"] = hot_account_rows
     found = heavy_keys_of(parties, thresholds, max(MAX_HOT_PARTIES, MAX_HOT_ACCOUNTS))
     hot = found.get("party_id", [])[:MAX_HOT_PARTIES]
-    enriched = enrich_relations(relations, address_changes, join_keys, hot)
+    enriched = enrich_relations(relations, address_rows, join_keys, hot)
     heavy = found.get("account_id", [])[:MAX_HOT_ACCOUNTS]
     light_rows = enriched if not heavy else enriched.where(~F.col("account_id").isin(heavy))
     light = nest_relations(light_rows, keys, party_order=order).select(
@@ -115,10 +122,40 @@ def build_events(
     selected = accounts.where(F.col("active_ind") == 1) if profile.active_only else accounts
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
     carried = tuple(dict.fromkeys(("load_date",) + tuple(keep)))
-    contracts = project_contracts(conform_feed(selected, "accounts", profile.feed_profile), keep=carried)
     nested = nested_relations(parties, addresses, profile, by_load_date, hot_party_rows, hot_account_rows)
-    joined = attach_relations(contracts, nested, keys)
-    with_meta = attach_metadata(joined, event_type)
+    return contract_events(
+        conform_feed(selected, "accounts", profile.feed_profile), nested, keys, carried,
+        profile, event_type, event_id, event_time,
+    )
+
+
+# Account columns the contract fields are built from.
+CONTRACT_INPUTS = (
+    "source_sys", "account_start_date", "legal_title_1", "legal_title_2",
+    "tax_id_type", "tax_id", "branch_code", "country",
+)
+
+
+def contract_events(
+    accounts: DataFrame,
+    nested: DataFrame,
+    keys: tuple[str, ...],
+    carried: tuple[str, ...],
+    profile: Profile = TYPED,
+    event_type: str = DEFAULT_EVENT_TYPE,
+    event_id: Column | None = None,
+    event_time: Column | None = None,
+) -> DataFrame:
+    """Attach nested relations to conformed account rows and assemble their events.
+
+    Account rows cross the join shuffle with their raw columns; the contract
+    change fields are built after the join.
+    """
+    raw = accounts.select("account_id", *[c for c in carried if c != "account_id"], *CONTRACT_INPUTS)
+    joined = attach_relations(raw, nested, keys)
+    side = tuple(c for c in SIDE_COLUMNS if c in joined.columns)
+    contracts = project_contracts(joined, keep=(*carried, "partyRelations", *side))
+    with_meta = attach_metadata(contracts, event_type)
     return assemble_events(with_meta, profile, event_id, event_time, keep=carried)
 
 
