@@ -136,3 +136,33 @@ def test_json_sink_roundtrip_replaces_folder(spark, data_root, scratch):
     second_rows = collections.Counter(tuple(r) for r in second.collect())
     assert sum(second_rows.values()) == sum(first_rows.values())
     assert not (first_rows & second_rows)
+
+
+def test_text_events_whole_table(spark, feeds, scratch):
+    import datetime as dt
+
+    tables, accounts, _, _, by_account, by_party = feeds
+    ist = dt.timezone(dt.timedelta(hours=5, minutes=30))
+    rows = events.account_events_text(spark, tables, "+05:30", scratch).collect()
+    got = collections.Counter((r.key, brute.mask(r.value)) for r in rows)
+    want = collections.Counter(
+        (str(a[2]) if a[2] is not None else None,
+         brute.dumps(brute.indexed_event(a, by_account, by_party, text=True, zone=ist)))
+        for a in accounts if a[1] == 1
+    )
+    assert got == want
+
+
+def test_daily_events_whole_table(spark, feeds, scratch):
+    import datetime as dt
+
+    tables, accounts, parties, addresses, _, _ = feeds
+    day = dt.date(2024, 1, 15)
+    rows = events.daily_account_events(spark, tables, "2024-01-15", "local", scratch).collect()
+    by_account, by_party = brute.index([p for p in parties if p[0] == day], [d for d in addresses if d[0] == day])
+    got = collections.Counter((r.load_date, r.key, brute.mask(r.value)) for r in rows)
+    want = collections.Counter(
+        (day, a[2], brute.dumps(brute.indexed_event(a, by_account, by_party)))
+        for a in accounts if a[0] == day and a[1] == 1
+    )
+    assert got == want and sum(want.values()) > 0
