@@ -63,7 +63,7 @@ def nested_relations(
     order = None
     if profile.ids_as_text:
         order = "party_order"
-        parties = parties.withColumn(order, F.col("party_id").cast("bigint"))
+        parties = parties.withColumn(order, F.col("party_id").try_cast("bigint"))
     relations = conform_feed(parties, "parties", profile.feed_profile, keep=(order,) if order else ()).select(
         "account_id", "party_id", "relation_type", "relation_start_date", *extra, *((order,) if order else ())
     )

@@ -13,6 +13,7 @@ def write_json_lines(
     path: str,
     partition_by: tuple[str, ...] = (),
     replace: str = "all",
+    compression: str = "none",
 ) -> None:
     """Write rows as JSON Lines into ``path``.
 
@@ -21,8 +22,10 @@ def write_json_lines(
     ``messages`` (for example one load date) and keeps the others.  A null
     field is left out of its line.  Spark's commit protocol publishes a task's
     file only once, so a lost executor neither drops nor doubles rows.
+    ``compression`` (``none``, ``gzip``, ``zstd``, ...) compresses each file;
+    Spark reads compressed JSON Lines back transparently.
     """
-    writer = messages.write.mode("overwrite").option("compression", "none")
+    writer = messages.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if replace == "partitions":

@@ -40,6 +40,9 @@ def _convert(column: Column, source: T.DataType, target: T.DataType, name: str)
         return midnight_utc(column)
     if isinstance(target, T.DateType) and isinstance(source, T.TimestampType):
         return utc_date(column)
+    if isinstance(source, T.StringType) and not isinstance(target, T.StringType):
+        # Text that does not read as the declared type becomes null, as in a CSV scan.
+        return column.try_cast(target)
     return column.cast(target)
 
 

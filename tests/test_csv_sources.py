@@ -83,3 +83,26 @@ def test_glob_without_files_is_an_error(spark, tmp_path):
 
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_csv(spark, f"{tmp_path}/nothing/*.csv", accounts_schema()).count()
+
+
+def test_text_tables_conform_without_failing(spark):
+    from pyspark.sql import functions as F
+
+    from ledgernest.sources.feeds import conform_feed
+
+    # made-up text rows with ids that are not numbers
+    rows = [("2024-01-02", "7", "x7", "F-N", "2020-01-01T00:00:00Z"), ("bad", "8", "9", None, None)]
+    df = spark.createDataFrame(rows, "load_date string, account_id string, party_id string, "
+                                     "relation_type string, relation_start_date string")
+    got = conform_feed(df, "parties").orderBy(F.col("account_id")).collect()
+    assert [(r.account_id, r.party_id) for r in got] == [(7, None), (8, 9)]
+    assert got[1].load_date is None and got[0].load_date.isoformat() == "2024-01-02"
+
+
+def test_compressed_json_lines_read_back(spark, scratch):
+    from ledgernest.sinks.messages import read_json_lines, write_json_lines
+
+    # made-up messages
+    df = spark.createDataFrame([(1, '{"a":"é"}'), (None, "{}")], "key bigint, value string")
+    write_json_lines(df, scratch, compression="gzip")
+    assert sorted(map(tuple, read_json_lines(spark, scratch).collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
