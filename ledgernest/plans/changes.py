@@ -33,8 +33,14 @@ def changed_messages(messages: DataFrame) -> DataFrame:
         F.pmod(F.hash(body), F.lit(1 << 31)).cast("bigint").alias("h2"),
     )
     keyed = hashed.where(F.col("key").isNotNull())
+    # Decimal sums cannot overflow, however many rows one account has on a date.
+    wide = "decimal(38,0)"
     prints = keyed.groupBy("key", "load_date").agg(
-        F.struct(F.count(F.lit(1)).alias("n"), F.sum("h1").alias("s1"), F.sum("h2").alias("s2")).alias("fp")
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("h1").cast(wide)).alias("s1"),
+            F.sum(F.col("h2").cast(wide)).alias("s2"),
+        ).alias("fp")
     )
     # One row per account and date: the window spans an account's dates only.
     previous = F.lag("fp").over(Window.partitionBy("key").orderBy("load_date"))
