@@ -166,3 +166,18 @@ def test_daily_events_whole_table(spark, feeds, scratch):
         for a in accounts if a[0] == day and a[1] == 1
     )
     assert got == want and sum(want.values()) > 0
+
+
+def test_incremental_equals_daily_union_whole_table(spark, data_root, scratch):
+    tables = os.path.join(data_root, "odd")
+    out, state = scratch + "/inc", scratch + "/state"
+    events.incremental_account_events(spark, tables, out, state, dates_per_run=5, max_runs=2)
+    resumed = events.incremental_account_events(spark, tables, out, state, dates_per_run=5)
+    got = collections.Counter((r.load_date, r.key, brute.mask(r.value)) for r in resumed.collect())
+    accounts = spark.read.parquet(f"{tables}/accounts.parquet")
+    dates = sorted(r.load_date for r in accounts.select("load_date").distinct().collect())
+    want = collections.Counter()
+    for day in dates:
+        daily = events.daily_account_events(spark, tables, day.isoformat(), output_dir=f"{scratch}/d/{day}")
+        want.update((r.load_date, r.key, brute.mask(r.value)) for r in daily.collect())
+    assert got == want
