@@ -42,6 +42,45 @@ def start_arrival_counts(
     return writer.start()
 
 
+def start_closed_windows(
+    stream: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    lateness: str = "1 hour",
+    available_now: bool = True,
+):
+    """Start writing each (window, load date) once, when the watermark closes its window.
+
+    Two chained event-time aggregations in append mode: per-account counts
+    first (state spread by account), then rows and distinct accounts per
+    window and load date.  The file sink writes ``closed/`` exactly once per
+    window across restarts.  On a finite stream the latest windows stay open;
+    :func:`arrival_counts` reports them from the update log.
+    """
+    per_account = (
+        stream.withWatermark("ingested_at", lateness)
+        .groupBy(F.window("ingested_at", "1 day").alias("window"), "load_date", "account_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    closed = per_account.groupBy("window", "load_date").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count("account_id").alias("distinct_accounts")
+    )
+    writer = (
+        closed.select(F.col("window.start").alias("window_start"), "load_date", "rows", "distinct_accounts")
+        .writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(f"{output_dir}/closed")
+
+
+def closed_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The windows written so far by :func:`start_closed_windows`."""
+    return spark.read.schema(
+        "window_start timestamp, load_date date, rows bigint, distinct_accounts bigint"
+    ).parquet(f"{output_dir}/closed")
+
+
 def arrival_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Rows and exact distinct accounts per arrival window and load date, from the written updates.
 
@@ -64,12 +103,22 @@ def load_arrival_counts(
     checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the accounts table and count arriving rows per daily window and load date."""
+    """Stream the accounts table and count arriving rows per daily window and load date.
+
+    Two queries read the stream: one writes each window once its watermark
+    closes it (``closed/``), the other keeps the running per-account counts
+    from which the complete result is read after the stream, open windows
+    included.
+    """
     out = output_dir or fresh_dir(spark, "load_arrival_counts")
-    query = start_arrival_counts(
-        table_stream(spark, tables_dir, "accounts", max_files_per_trigger), out, checkpoint_dir or f"{out}/_checkpoint"
-    )
-    query.awaitTermination()
+    checkpoints = checkpoint_dir or f"{out}/_checkpoint"
+    stream = table_stream(spark, tables_dir, "accounts", max_files_per_trigger)
+    running = [
+        start_arrival_counts(stream, out, f"{checkpoints}/updates"),
+        start_closed_windows(stream, out, f"{checkpoints}/closed"),
+    ]
+    for query in running:
+        query.awaitTermination()
     return arrival_counts(spark, out)
 
 
