@@ -123,8 +123,8 @@ def enrich_relations(
     """Pair every relation with each address of its party (left outer on party_id).
 
     A relation whose party has no address, or has a null party_id, is kept once
-    with a null ``partyAddress``.  Repeats multiply.  ``hot_parties`` names
-    party ids whose relations are joined apart with salting.
+    with null address columns.  Repeats multiply.  ``hot_parties`` names party
+    ids whose relations are joined apart with salting.
     """
     return left_join_splitting_hot_keys(relations, addresses, keys, "party_id", hot_parties or [])
 
