@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,17 @@ from ledgernest.streaming.sources import table_stream
 def start_landing_ingest(landing_stream: DataFrame, store: LandingStore, checkpoint_dir: str, available_now: bool = True):
     """Start ingesting each micro-batch of landed lines into ``store``.
 
-    Batch ``n`` becomes the store's run ``batch-n``: a replayed batch finds its
-    run committed and does nothing, and a batch stopped before its commit is
-    redone from scratch, so every line is loaded or quarantined exactly once.
+    Batch ``n`` of this checkpoint becomes one run of the store: a replayed
+    batch finds its run committed and does nothing, and a batch stopped before
+    its commit is redone from scratch, so every line is loaded or quarantined
+    exactly once.  Run ids carry a token of the checkpoint location, so a new
+    checkpoint never mistakes its batches for another stream's; files already
+    committed by any run are skipped.
     """
+    stream_token = f"{zlib.crc32(checkpoint_dir.encode('utf-8')):08x}"
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        store.ingest(batch, run_id=f"batch-{batch_id:012d}")
+        store.ingest(batch, run_id=f"batch-{stream_token}-{batch_id:012d}")
 
     writer = landing_stream.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
