@@ -23,6 +23,8 @@ def start_arrival_counts(
     micro-batch writes the changed per-account counts to ``updates/batch=<id>``
     (overwritten when a batch is replayed after a restart); the watermark
     closes a window and evicts its state once ``lateness`` has passed its end.
+    ``output_dir`` belongs to this checkpoint: a new checkpoint needs a new
+    output folder, since batch numbers restart with it.
     """
     counts = (
         stream.withWatermark("ingested_at", lateness)

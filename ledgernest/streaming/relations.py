@@ -33,7 +33,11 @@ def _watermark_before(spark: SparkSession, output_dir: str, batch_id: int) -> dt
 def start_late_relation_split(
     stream: DataFrame, output_dir: str, checkpoint_dir: str, lateness_days: int = 2, available_now: bool = True
 ):
-    """Start splitting arriving relation rows into on-time and late (diverted) rows."""
+    """Start splitting arriving relation rows into on-time and late (diverted) rows.
+
+    ``output_dir`` belongs to this checkpoint: a new checkpoint needs a new
+    output folder, since batch numbers restart with it.
+    """
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
