@@ -22,7 +22,7 @@ from ledgernest.operators.projections import (
     project_contracts,
     project_relations,
 )
-from ledgernest.plans.events import build_events, nested_relations
+from ledgernest.plans.events import build_events, build_messages, nested_relations
 from ledgernest.profiles import TYPED
 from ledgernest.sinks.messages import read_json_lines, write_json_lines
 from ledgernest.sources.feeds import conform_feed, read_feed, read_feeds
@@ -170,8 +170,6 @@ def load_date_snapshot(spark: SparkSession, tables_dir: str, load_date: str | dt
 
 def json_sink_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all messages as JSON Lines into a folder, replacing it, and read them back."""
-    from ledgernest.plans.events import build_messages
-
     messages = build_messages(*read_feeds(spark, tables_dir))
     target = output_dir or fresh_dir(spark, "json_sink")
     write_json_lines(messages, target)
