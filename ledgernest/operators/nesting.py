@@ -51,11 +51,11 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: str |
 
 def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
     """Up to ``max_keys`` non-null values of ``key`` held by at least ``min_rows`` rows, heaviest first."""
-    return heavy_keys_of(df, {key: min_rows}, max_keys)[key]
+    return [value for value, _ in heavy_keys_of(df, {key: min_rows}, max_keys)[key]]
 
 
 def heavy_keys_of(df: DataFrame, thresholds: dict[str, int], max_keys: int) -> dict[str, list]:
-    """For each column of ``thresholds``: up to ``max_keys`` values held by at least its threshold of rows.
+    """For each column of ``thresholds``: up to ``max_keys`` (value, rows) held by at least its threshold of rows.
 
     One grouping-sets aggregation counts every column at once (combined
     map-side, one scan), and only a bounded list per column reaches the
@@ -83,7 +83,7 @@ def heavy_keys_of(df: DataFrame, thresholds: dict[str, int], max_keys: int) -> d
         heavy = heavy.unionByName(branch, allowMissingColumns=True)
     rank = F.row_number().over(Window.partitionBy("_column").orderBy(F.col("_n").desc()))
     for row in heavy.withColumn("_rank", rank).where(F.col("_rank") <= max_keys).collect():
-        found[row._column].append(row._raw)
+        found[row._column].append((row._raw, row._n))
     return found
 
 
@@ -190,6 +190,8 @@ def nest_heavy_relations(
 ) -> DataFrame:
     """Relations of the ``heavy`` accounts as one sorted JSON array text per account.
 
+    ``buckets`` ranges are cut per account (see :func:`range_count`).
+
     The elements of one account are cut into ranges of party id at
     approximate quantiles, so that each range is sorted and written as a JSON
     fragment by its own task; the account's final step only joins its ordered
@@ -222,6 +224,11 @@ def nest_heavy_relations(
     )
 
 
+def range_count(heaviest_rows: int, rows_per_range: int = 1_000_000, least: int = 256, most: int = 4096) -> int:
+    """How many party-id ranges to cut heavy accounts into: about ``rows_per_range`` each, within bounds."""
+    return max(least, min(most, -(-heaviest_rows // rows_per_range)))
+
+
 def attach_relations(contracts: DataFrame, nested: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
     """Attach nested relations to every contract row, keeping contracts without any.
 

@@ -23,6 +23,7 @@ from ledgernest.operators.nesting import (
     heavy_keys_of,
     nest_heavy_relations,
     nest_relations,
+    range_count,
 )
 from ledgernest.operators.projections import project_contracts
 from ledgernest.profiles import TYPED, Profile, text_profile
@@ -82,9 +83,10 @@ def nested_relations(
     if hot_account_rows is not None:
         thresholds["account_id"] = hot_account_rows
     found = heavy_keys_of(parties, thresholds, max(MAX_HOT_PARTIES, MAX_HOT_ACCOUNTS))
-    hot = found.get("party_id", [])[:MAX_HOT_PARTIES]
+    hot = [value for value, _ in found.get("party_id", [])[:MAX_HOT_PARTIES]]
     enriched = enrich_relations(relations, address_rows, join_keys, hot)
-    heavy = found.get("account_id", [])[:MAX_HOT_ACCOUNTS]
+    heavy_counts = found.get("account_id", [])[:MAX_HOT_ACCOUNTS]
+    heavy = [value for value, _ in heavy_counts]
     light_rows = enriched if not heavy else enriched.where(~F.col("account_id").isin(heavy))
     light = nest_relations(light_rows, keys, party_order=order).select(
         *keys, "partyRelations", F.lit(None).cast("string").alias("relations_json"),
@@ -93,7 +95,8 @@ def nested_relations(
     if not heavy:
         return light
     nested_type = light.schema["partyRelations"].dataType
-    heavy_part = nest_heavy_relations(enriched, keys, heavy, profile.json_options(), order).select(
+    ranges = range_count(max(n for _, n in heavy_counts))
+    heavy_part = nest_heavy_relations(enriched, keys, heavy, profile.json_options(), order, ranges).select(
         *keys, F.lit(None).cast(nested_type).alias("partyRelations"), "relations_json", "relation_elements"
     )
     return light.unionByName(heavy_part)
