@@ -62,3 +62,20 @@ def test_metadata_needs_no_join(spark, data_root):
     assert "Join" not in plan and "Exchange" not in plan
     assert plan_of(parts.active_accounts(spark, os.path.join(data_root, "sf0.01")).where(F.lit(True))).count(
         "EqualTo(active_ind,1)") == 1
+
+
+def test_heavy_keys_match_counts(spark, data_root):
+    from ledgernest.operators.nesting import heavy_keys, heavy_keys_of
+    from tests.oracle import duckdb_rows
+
+    tables = os.path.join(data_root, "odd")
+    parties = spark.read.parquet(f"{tables}/parties.parquet")
+    _, parties_want = duckdb_rows(
+        "SELECT party_id, count(*) FROM parties WHERE party_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 40", tables)
+    _, accounts_want = duckdb_rows(
+        "SELECT account_id, count(*) FROM parties WHERE account_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 15", tables)
+    found = heavy_keys_of(parties, {"party_id": 40, "account_id": 15}, 1000)
+    assert sorted(found["party_id"]) == sorted(parties_want)
+    assert sorted(found["account_id"]) == sorted(accounts_want)
+    assert set(heavy_keys(parties, "party_id", 40, 1000)) == {p for p, _ in parties_want}
+    assert heavy_keys_of(parties, {"party_id": 10**9}, 10) == {"party_id": []}
