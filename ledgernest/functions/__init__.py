@@ -10,6 +10,15 @@ from ledgernest.functions.changes import (
     tax_identifier,
     title_lines,
 )
+from ledgernest.functions.parsing import (
+    is_datetime_with_offset,
+    parse_date,
+    parse_datetime,
+    parse_double,
+    parse_instant,
+    parse_integer,
+)
+from ledgernest.functions.text import normal_form, normal_text
 from ledgernest.functions.values import (
     digits_to_int,
     format_instant,
@@ -22,7 +31,15 @@ __all__ = [
     "digits_to_int",
     "format_instant",
     "insert_change",
+    "is_datetime_with_offset",
     "midnight_utc",
+    "normal_form",
+    "normal_text",
+    "parse_date",
+    "parse_datetime",
+    "parse_double",
+    "parse_instant",
+    "parse_integer",
     "tax_identifier",
     "title_lines",
     "utc_date",
