@@ -78,7 +78,7 @@ def labelled_examples(features: DataFrame, horizon_days: int) -> DataFrame:
 
 
 def closure_model(examples: DataFrame):
-    """Fit the scaling-free logistic regression pipeline on labelled examples."""
+    """Fit a logistic regression on the history features and a one-hot source system."""
     stages = [
         StringIndexer(inputCol="source_sys", outputCol="source_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["source_index"], outputCols=["source_vector"], handleInvalid="keep"),
