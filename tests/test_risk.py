@@ -40,3 +40,9 @@ def test_scores_are_probabilities(spark, data_root):
     rows = scored.collect()
     assert rows and all(0.0 <= r.closure_probability <= 1.0 for r in rows)
     assert len({r.account_id for r in rows}) == len(rows)
+
+
+def test_model_beats_chance_on_feed_history(spark, data_root):
+    scored = risk.closure_risk_model(spark, os.path.join(data_root, "sf0.01"))
+    auc = scored.select("holdout_auc").first().holdout_auc
+    assert auc > 0.65
