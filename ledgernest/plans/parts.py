@@ -207,3 +207,54 @@ WITH n AS (
 )
 SELECT a.account_id, a.load_date, n.relation_elements FROM accounts a LEFT JOIN n ON a.account_id = n.account_id
 """
+
+
+# DuckDB statements of the JSON projections.  json_merge_patch onto an empty
+# object drops null fields; timestamps print as UTC with milliseconds and Z.
+def _ts_sql(column: str) -> str:
+    return f"strftime({column} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ')"
+
+
+def _change_sql(value: str) -> str:
+    return f"json_merge_patch('{{}}', json_object('operation', 'INSERT', 'newValue', {value}))"
+
+
+RELATION_PROJECTION_SQL = f"""
+SELECT account_id, party_id, CAST(json_object(
+  'partyIdentifier', {_change_sql('party_id')},
+  'partyRelationshipType', {_change_sql('relation_type')},
+  'partyRelationStartDateTime', {_change_sql(_ts_sql('relation_start_date'))}) AS VARCHAR) AS relation
+FROM parties
+"""
+
+_POSTAL_INT_SQL = "CASE WHEN regexp_full_match(postal_code, '[0-9]{1,9}') THEN CAST(postal_code AS INTEGER) END"
+_ADDRESS_SQL = (
+    "json_merge_patch('{}', json_object('addressLine1', address_line_1, 'addressLine2', address_line_2, "
+    f"'addressCity', city, 'addressPostalCode', {_POSTAL_INT_SQL}, 'addressCountry', country_of_address, "
+    f"'addressStartDate', {_ts_sql('CAST(address_start_date AS TIMESTAMP)')}))"
+)
+
+ADDRESS_PROJECTION_SQL = f"""
+SELECT party_id, CAST({_change_sql(_ADDRESS_SQL)} AS VARCHAR) AS address
+FROM party_address
+"""
+
+_TITLES_SQL = (
+    "to_json(list_filter(["
+    "CASE WHEN legal_title_1 IS NOT NULL THEN {'contractTitleLineType': 'lgl_ttl_ln_1', 'contractTitleLine': legal_title_1} END, "
+    "CASE WHEN legal_title_2 IS NOT NULL THEN {'contractTitleLineType': 'lgl_ttl_ln_2', 'contractTitleLine': legal_title_2} END"
+    "], lambda x: x IS NOT NULL))::JSON"
+)
+_TAX_SQL = "json_merge_patch('{}', json_object('taxIdType', tax_id_type, 'taxId', tax_id))"
+
+CONTRACT_PROJECTION_SQL = f"""
+SELECT account_id, CAST(json_object(
+  'contractIdentifier', {_change_sql('account_id')},
+  'sourceSystemIdentifier', {_change_sql('source_sys')},
+  'contactStartDateTime', {_change_sql(_ts_sql('account_start_date'))},
+  'taxIdentifier', {_change_sql(_TAX_SQL)},
+  'contractTitle', {_change_sql(_TITLES_SQL)},
+  'contractBranchCode', {_change_sql('branch_code')},
+  'contractCountry', {_change_sql('country')}) AS VARCHAR) AS contract
+FROM accounts
+"""

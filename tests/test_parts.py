@@ -118,6 +118,9 @@ RELATIONAL = [
     (parts.party_address_join, parts.PARTY_ADDRESS_JOIN_SQL),
     (parts.contract_party_join, parts.CONTRACT_PARTY_JOIN_SQL),
     (catalog.catalog_source, catalog.CATALOG_SOURCE_SQL),
+    (parts.relation_projection, parts.RELATION_PROJECTION_SQL),
+    (parts.address_projection, parts.ADDRESS_PROJECTION_SQL),
+    (parts.contract_projection, parts.CONTRACT_PROJECTION_SQL),
 ]
 
 
