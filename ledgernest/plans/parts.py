@@ -258,3 +258,33 @@ SELECT account_id, CAST(json_object(
   'contractCountry', {_change_sql('country')}) AS VARCHAR) AS contract
 FROM accounts
 """
+
+
+def _nested_sql() -> str:
+    postal = _POSTAL_INT_SQL.replace("postal_code", "d.postal_code")
+    address = (
+        "json_merge_patch('{}', json_object('addressLine1', d.address_line_1, 'addressLine2', d.address_line_2, "
+        f"'addressCity', d.city, 'addressPostalCode', {postal}, 'addressCountry', d.country_of_address, "
+        f"'addressStartDate', {_ts_sql('CAST(d.address_start_date AS TIMESTAMP)')}))"
+    )
+    element = (
+        f"json_merge_patch('{{}}', json_object('partyIdentifier', {_change_sql('p.party_id')}, "
+        f"'partyRelationshipType', {_change_sql('p.relation_type')}, "
+        f"'partyRelationStartDateTime', {_change_sql(_ts_sql('p.relation_start_date'))}, "
+        f"'partyAddress', CASE WHEN d.party_id IS NOT NULL THEN {_change_sql(address)} END))"
+    )
+    order = (
+        "p.party_id NULLS FIRST, p.relation_type NULLS FIRST, p.relation_start_date NULLS FIRST, "
+        "(d.party_id IS NOT NULL) ASC, d.address_line_1 NULLS FIRST, d.address_line_2 NULLS FIRST, "
+        f"d.city NULLS FIRST, {postal} NULLS FIRST, d.country_of_address NULLS FIRST, d.address_start_date NULLS FIRST"
+    )
+    return f"""
+SELECT p.account_id, CAST(count(*) AS INTEGER) AS n_elements,
+       '[' || string_agg(CAST({element} AS VARCHAR), ',' ORDER BY {order}) || ']' AS relations
+FROM parties p LEFT JOIN party_address d ON p.party_id = d.party_id
+WHERE p.account_id IS NOT NULL
+GROUP BY p.account_id
+"""
+
+
+NEST_PARTY_RELATIONS_SQL = _nested_sql()

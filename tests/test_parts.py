@@ -121,6 +121,7 @@ RELATIONAL = [
     (parts.relation_projection, parts.RELATION_PROJECTION_SQL),
     (parts.address_projection, parts.ADDRESS_PROJECTION_SQL),
     (parts.contract_projection, parts.CONTRACT_PROJECTION_SQL),
+    (parts.nest_party_relations, parts.NEST_PARTY_RELATIONS_SQL),
 ]
 
 
