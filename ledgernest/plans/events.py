@@ -434,3 +434,13 @@ def account_events_from_csv(
     if active_only:
         accounts = accounts.where(F.col("active_ind") == 1)
     return emit_messages(spark, build_messages(accounts, parties, addresses), output_dir, "key bigint, value string")
+
+
+# DuckDB statement of the decoded relation rows: one per account row and relation element.
+EVENT_MESSAGE_DECODE_SQL = """
+SELECT a.account_id AS key, p.party_id, p.relation_type, p.relation_start_date, d.city,
+       CASE WHEN regexp_full_match(d.postal_code, '[0-9]{1,9}') THEN CAST(d.postal_code AS INTEGER) END AS postal_code
+FROM accounts a
+JOIN parties p ON p.account_id = a.account_id
+LEFT JOIN party_address d ON d.party_id = p.party_id
+"""

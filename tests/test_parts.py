@@ -122,6 +122,7 @@ RELATIONAL = [
     (parts.address_projection, parts.ADDRESS_PROJECTION_SQL),
     (parts.contract_projection, parts.CONTRACT_PROJECTION_SQL),
     (parts.nest_party_relations, parts.NEST_PARTY_RELATIONS_SQL),
+    (events.event_message_decode, events.EVENT_MESSAGE_DECODE_SQL),
 ]
 
 
