@@ -32,20 +32,18 @@ def without_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-# A comma and the CSV field after it: a quoted field (doubled quotes inside)
-# or anything up to the next comma.  A quote opens a quoted field only at the
-# start of a field.
-_FIELD = r',(?:"(?:[^"]|"")*"|[^,]*)'
+# A quoted field, once doubled quotes are gone.  A quote opens a quoted field
+# only at the start of a field.
+_QUOTED_FIELD = r'(^|,)"[^"]*+"'
 
 
 def field_count(line: Column) -> Column:
-    """Number of CSV fields in a line.
+    """Number of CSV fields in a line: one more than the commas outside quoted fields.
 
-    A comma is put before the line so that every field, the first included,
-    is a comma followed by its value, and each match consumes at least one
-    character.
+    Matching needs no stack, so fields may be of any length.
     """
-    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD)).cast("int")
+    plain = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), _QUOTED_FIELD, "$1")
+    return (F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))) + 1).cast("int")
 
 
 def feed_width(feed: Column) -> Column:

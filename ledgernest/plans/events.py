@@ -292,15 +292,16 @@ def daily_account_events(
 ) -> DataFrame:
     """The scheduled daily job for one load date, writing that date's folder only.
 
-    Output is written as JSON Lines under ``load_date=<D>`` with dynamic
-    partition overwrite, so rerunning a date replaces exactly that date.
+    Output is written as JSON Lines into the folder ``load_date=<D>``, which is
+    replaced as a whole: a rerun leaves nothing of the earlier one, also when
+    it has no rows.
     """
     if environment.lower() not in ENVIRONMENT_SETTINGS:
         raise ValueError(f"unknown environment {environment!r}; use local, qa or prod")
     accounts, parties, addresses = read_feeds(spark, tables_dir)
     messages = daily_messages(accounts, parties, addresses, [load_date])
     target = output_dir or fresh_dir(spark, "daily_account_events")
-    write_json_lines(messages, target, partition_by=("load_date",), replace="partitions")
+    write_json_lines(messages.drop("load_date"), f"{target}/load_date={load_date}")
     day = F.lit(load_date).cast("date")
     written = read_json_lines(spark, target, DAILY_SCHEMA).where(F.col("load_date") == day)
     return written.select("load_date", "key", "value")
@@ -347,6 +348,10 @@ def incremental_account_events(
         batch = pending[start:start + dates_per_run]
         messages = daily_messages(accounts, parties, addresses, batch)
         write_json_lines(messages, target, partition_by=("load_date",), replace="partitions")
+        active = accounts.where(_dates_column(batch) & (F.col("active_ind") == 1))
+        filled = {r.load_date for r in active.select("load_date").distinct().collect()}
+        for date in set(batch) - filled:  # nothing was written over what an earlier run may have left
+            write_json_lines(messages.limit(0).drop("load_date"), f"{target}/load_date={date}")
         log = spark.createDataFrame([(d,) for d in batch], "load_date date")
         log.coalesce(1).write.mode("append").json(f"{state}/completed")
         runs += 1

@@ -4,9 +4,9 @@ Each ingest run writes into its own folder ``runs/<run_id>/`` the typed rows of
 the three feeds (partitioned by ``load_date``), the rejected lines with their
 reason, and a per-file summary.  Only after all of that is written does the
 run append its file names to the commit log.  Readers see committed runs
-only, so a run that stops half-way leaves nothing visible and its files are
-simply ingested again by the next run; a file already committed is skipped,
-so re-running adds nothing.
+only, so a run that stops half-way leaves nothing visible and its lines are
+simply ingested again by the next run.  Lines already committed are skipped, so
+re-running adds nothing, and a file may arrive in several parts.
 """
 
 from __future__ import annotations
@@ -49,14 +49,14 @@ class LandingStore:
     def committed_runs(self) -> list[str]:
         return sorted(r.run_id for r in self._commits().select("run_id").distinct().collect())
 
-    def ingest(self, landing: DataFrame, run_id: str | None = None) -> str | None:
-        """Load the files of ``landing`` not committed yet; returns the run id, or None if nothing was new."""
+    def ingest(self, landing: DataFrame, run_id: str | None = None) -> str:
+        """Load the lines of ``landing`` not committed yet and return the run id."""
         run_id = run_id or uuid.uuid4().hex
         if run_id in self.committed_runs():
             return run_id
-        done = self._commits().select("file_name").distinct()
-        pending = landing.join(done, "file_name", "left_anti")
-        files = pending.select("feed", "file_name").distinct()
+        known_files = self._commits().select("file_name").distinct()
+        known_lines = self._read("_lines", "file_name string, line_no bigint").select("file_name", "line_no")
+        pending = landing.join(known_lines, ["file_name", "line_no"], "left_anti")
         run = f"{self.root}/runs/{run_id}"
         # Split and validate once; the written lines cut the lineage for the writes below.
         validated_lines(pending).write.mode("overwrite").parquet(f"{run}/_lines")
@@ -77,6 +77,10 @@ class LandingStore:
             F.count(F.lit(1)).alias("data_lines"),
             F.sum(F.col("reason").isNull().cast("bigint")).alias("loaded"),
         )
+        # Files seen for the first time are reported even without a data line.
+        new_files = landing.select("file_name").distinct().join(known_files, "file_name", "left_anti")
+        reported = new_files.union(counts.select("file_name")).distinct()
+        files = landing.select("feed", "file_name").distinct().join(reported, "file_name")
         summary = files.join(counts, "file_name", "left").select(
             "feed", "file_name",
             F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
@@ -117,4 +121,8 @@ class LandingStore:
         return self._read("quarantine", QUARANTINE_SCHEMA)
 
     def file_report(self) -> DataFrame:
-        return self._read("summary", SUMMARY_SCHEMA)
+        """Data lines, loaded and rejected lines per file, over all runs that brought a part of it."""
+        parts = self._read("summary", SUMMARY_SCHEMA)
+        return parts.groupBy("feed", "file_name").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ("data_lines", "loaded", "rejected")]
+        )

@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgernest.sources.landing import LandingStore
 from ledgernest.storage import fresh_dir
@@ -19,7 +18,7 @@ def start_landing_ingest(landing_stream: DataFrame, store: LandingStore, checkpo
     batch finds its run committed and does nothing, and a batch stopped before
     its commit is redone from scratch, so every line is loaded or quarantined
     exactly once.  Run ids carry a token of the checkpoint location, so a new
-    checkpoint never mistakes its batches for another stream's; files already
+    checkpoint never mistakes its batches for another stream's; lines already
     committed by any run are skipped.
     """
     stream_token = f"{zlib.crc32(checkpoint_dir.encode('utf-8')):08x}"
@@ -47,7 +46,4 @@ def streaming_landing_ingest(
         table_stream(spark, tables_dir, "landing_lines", max_files_per_trigger), store, checkpoint_dir or f"{root}/_checkpoint"
     )
     query.awaitTermination()
-    report = store.file_report()
-    return report.groupBy("feed", "file_name").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("data_lines", "loaded", "rejected")]
-    )
+    return store.file_report()

@@ -105,6 +105,23 @@ def test_repartitioned_inputs_give_same_messages(spark, tables):
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
 
 
+@pytest.mark.parametrize("job", ["daily", "incremental"])
+def test_rerun_of_a_date_leaves_nothing_of_the_earlier_run(spark, tables, scratch, job):
+    from pyspark.sql import functions as F
+
+    closed = f"{scratch}-closed"
+    for name in ("accounts", "parties", "party_address"):
+        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        if name == "accounts":
+            rows = rows.withColumn("active_ind", F.lit(0))
+        rows.write.parquet(f"{closed}/{name}.parquet")
+    assert events.daily_account_events(spark, tables, "2024-01-02", output_dir=scratch).count() > 0
+    if job == "daily":
+        assert events.daily_account_events(spark, closed, "2024-01-02", output_dir=scratch).count() == 0
+    else:
+        assert events.incremental_account_events(spark, closed, output_dir=scratch).count() == 0
+
+
 def test_daily_job_selects_one_date(spark, tables, scratch):
     day = dt.date(2024, 1, 2)
     rows = events.daily_account_events(spark, tables, "2024-01-02", "qa", output_dir=scratch).collect()
