@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import slices
-from ledgernest.llm.words import lowered, shingle_hashes, word_hashes, word_spans
+from ledgernest.llm.words import HASHED_BYTES, lowered, shingle_hashes, word_hashes, word_spans
 from ledgernest.llm.workers import serve_package
 
 PERMUTATIONS = 64
@@ -135,7 +135,7 @@ def contained_items(docs: DataFrame, items: DataFrame, size: int = 5, least: flo
             held, lookups = index.value, index.value.lookups()
             for batch in batches:
                 data, starts = lowered(batch["text"])
-                for first, last in slices(starts):
+                for first, last in slices(starts, HASHED_BYTES):
                     own, at = data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
                     begins, ends, texts = word_spans(own, at)
                     hashes, runs = shingle_hashes(word_hashes(own, begins, ends), texts, held.size)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import slices
-from ledgernest.llm.words import lowered, mixed, word_hashes, word_spans
+from ledgernest.llm.words import HASHED_BYTES, lowered, mixed, word_hashes, word_spans
 from ledgernest.llm.workers import serve_package
 
 SAMPLES = 64
@@ -90,7 +90,7 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
                 if name in columns:
                     data, starts = lowered(values)
                     digits: list[str] = []
-                    for first, last in slices(starts):
+                    for first, last in slices(starts, HASHED_BYTES):
                         own = starts[first : last + 1]
                         found = signatures(data[own[0] : own[-1]], own - own[0]).astype(">u2")
                         digits += [row.tobytes().hex() for row in found]

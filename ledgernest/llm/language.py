@@ -51,39 +51,53 @@ class LanguageModel:
         totals = np.ones((LONGEST_GRAM + 1, len(self.languages)))
         for n, language, _, count in counts:
             totals[n, column[language]] += count
-        self.scores: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        # One table holds the scores of all terms; the terms of each length know their rows.
+        self.rows_of: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        terms = dict.fromkeys((n, term) for n, _, term, _ in counts)
+        for row, (n, term) in enumerate(terms):
+            self.rows_of[n][term] = row
+        self.scores = np.full((len(terms), len(self.languages)), 0.5, np.float32)
         for n, language, term, count in counts:
-            self.scores[n].setdefault(term, np.full(len(self.languages), 0.5))[column[language]] += count
-        for n, scores in enumerate(self.scores):
-            for term in scores:
-                scores[term] = np.log(scores[term] / totals[n])
+            self.scores[self.rows_of[n][term], column[language]] += count
+        for n, rows in enumerate(self.rows_of):
+            own = np.fromiter(rows.values(), np.int64, len(rows))
+            self.scores[own] = np.log(self.scores[own] / totals[n])
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.rows: list[np.ndarray] = []
+        self.known_scores = np.zeros((0, len(self.languages) + 1), np.float32)
 
     def word_scores(self, word: str) -> np.ndarray:
         """Per language, the word's log frequency, or the mean of its longest known n-grams; 0 if nothing is known."""
-        if word in self.scores[0]:
-            return self.scores[0][word]
+        if word in self.rows_of[0]:
+            return self.scores[self.rows_of[0][word]]
         for n in range(LONGEST_GRAM, 0, -1):
-            if found := [self.scores[n][g] for g in grams(word, n) if g in self.scores[n]]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+            if found := [self.rows_of[n][g] for g in grams(word, n) if g in self.rows_of[n]]:
+                return self.scores[found].mean(axis=0)
+        return np.zeros(len(self.languages), np.float32)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remembers the scores of new words, with 1 at the end for those that have a letter."""
+        new = np.zeros((len(words), len(self.languages) + 1), np.float32)
+        for k, word in enumerate(words):
+            text = word.decode()
+            if any(map(str.isalpha, text)):
+                new[k, :-1], new[k, -1] = self.word_scores(text), 1
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.known_scores = np.concatenate([self.known_scores, new])
 
     def predict(self, data: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
         """(language or ``und``, share of the best language in the posterior) of each text."""
         words, first = _words(data, starts)
         distinct = words.dictionary.to_pylist()
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:
-            self.known, self.rows = {}, []
-        for word in distinct:
-            if word not in self.known:
-                text = word.decode()
-                self.known[word] = len(self.rows)
-                has_letter = any(map(str.isalpha, text))
-                self.rows.append(np.append(self.word_scores(text) if has_letter else np.zeros(len(self.languages)), has_letter))
+            self._forget()
+        if new := [w for w in distinct if w not in self.known]:
+            self._learn(new)
         width = len(self.languages) + 1
-        table = np.array([self.rows[self.known[w]] for w in distinct]).reshape(-1, width)
-        each = table[words.indices.to_numpy(zero_copy_only=False)] if len(words) else np.zeros((0, width))
+        own = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        each = self.known_scores[own[words.indices.to_numpy(zero_copy_only=False)]].astype(float) if len(words) else np.zeros((0, width))
         sums = np.add.reduceat(np.vstack([each, np.zeros((1, width))]), first[:-1], axis=0) * (np.diff(first) > 0)[:, None]
         if not self.languages:
             return ["und"] * len(sums), np.zeros(len(sums))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import slices, text_buffers
-from ledgernest.llm.words import word_hashes
+from ledgernest.llm.words import HASHED_BYTES, word_hashes
 from ledgernest.llm.workers import serve_package
 from ledgernest.storage import checkpoint_root
 
@@ -62,7 +62,7 @@ def chunks(docs: DataFrame, mean_bytes: int = 24) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = text_buffers(batch["text"])
-            for first, last in slices(starts):
+            for first, last in slices(starts, HASHED_BYTES):
                 own, at = data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
                 if not len(own):
                     continue

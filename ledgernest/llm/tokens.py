@@ -19,7 +19,9 @@ import pyarrow as pa
 # Texts are encoded in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
 # Distinct pieces remembered between slices; beyond it the memory starts anew.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 500_000
+# New pieces encoded in one call, whose result takes about a hundred bytes a token.
+PIECES_AT_A_TIME = 10_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -123,8 +125,9 @@ class Encoder:
         distinct = pieces.dictionary.to_pylist()
         if len(self.known) + len(distinct) > REMEMBERED_PIECES:
             self._forget()
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
+        new = [p for p in distinct if p not in self.known]
+        for k in range(0, len(new), PIECES_AT_A_TIME):
+            self._learn(new[k : k + PIECES_AT_A_TIME])
         number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         each = number[pieces.indices.to_numpy(zero_copy_only=False)]
         counts = self.counts[each]

@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 from ledgernest.llm.tokens import text_buffers
 
+# Texts are hashed in slices of about this many bytes; the tables of powers are as long.
+HASHED_BYTES = 1 << 20
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -56,8 +59,7 @@ _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=n
 
 def word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes (a polynomial over random byte values), equal for equal words."""
-    size = 1 << max(20, int(len(data)).bit_length())
-    powers, inverses = _powers(size)
+    powers, inverses = _powers(max(HASHED_BYTES, len(data)))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64)])
     return mixed((sums[ends] - sums[begins]) * inverses[begins])
 
