@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ledgernest.llm.tokens import slices
-from ledgernest.llm.words import LETTERS, lowered, word_spans
+from ledgernest.llm.tokens import release_encoders, slices
+from ledgernest.llm.words import HASHED_BYTES, LETTERS, lowered, word_spans
 from ledgernest.llm.workers import serve_package
 
 LONGEST_GRAM = 4
@@ -164,10 +164,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()  # the model needs the room if this worker encoded texts before
         for batch in batches:
             names, scores = [], []
             data, starts = lowered(batch["text"])
-            for first, last in slices(starts):
+            for first, last in slices(starts, HASHED_BYTES):
                 own = starts[first : last + 1]
                 found = shared.value.predict(data[own[0] : own[-1]], own - own[0])
                 names += found[0]

@@ -141,6 +141,11 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def release_encoders() -> None:
+    """Frees what this worker remembers for encoding; the next encoding starts anew."""
+    encoder.cache_clear()
+
+
 def encoded(texts: pa.Array, path: str | None, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, last row + 1, their ids in a row, where each text's ids start plus the end), slice by slice.
 
