@@ -127,6 +127,7 @@ def train(labelled: DataFrame, rows_per_language: int = 4_000, terms: int = 50_0
     drawn = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance * 1_000_000)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()  # counts and models need the room if this worker encoded texts before
         for batch in batches:
             data, starts = lowered(batch["text"])
             words, first = _words(data, starts)
@@ -164,7 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_encoders()  # the model needs the room if this worker encoded texts before
+        release_encoders()
         for batch in batches:
             names, scores = [], []
             data, starts = lowered(batch["text"])

@@ -144,6 +144,7 @@ def encoder(path: str) -> Encoder:
 def release_encoders() -> None:
     """Frees what this worker remembers for encoding; the next encoding starts anew."""
     encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
 
 
 def encoded(texts: pa.Array, path: str | None, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
