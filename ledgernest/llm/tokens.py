@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are encoded in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Distinct pieces remembered between slices; beyond it the memory starts anew.
 REMEMBERED_PIECES = 500_000
 # New pieces encoded in one call, whose result takes about a hundred bytes a token.
