@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import slices
 from ledgernest.llm.words import HASHED_BYTES, lowered, shingle_hashes, word_hashes, word_spans
-from ledgernest.llm.workers import serve_package
+from ledgernest.llm.workers import return_freed_memory, serve_package
 
 PERMUTATIONS = 64
 BLOCK = 16  # shingles whose minima are taken together; windows are 2, 4, 8, ... blocks
@@ -132,6 +132,7 @@ def contained_items(docs: DataFrame, items: DataFrame, size: int = 5, least: flo
         index = spark.sparkContext.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in own], size))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            return_freed_memory()
             held, lookups = index.value, index.value.lookups()
             for batch in batches:
                 data, starts = lowered(batch["text"])

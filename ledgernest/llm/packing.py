@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import encoded
-from ledgernest.llm.workers import serve_package
+from ledgernest.llm.workers import return_freed_memory, serve_package
 from ledgernest.storage import checkpoint_root
 
 # Pieces of one length are numbered in groups of about this many rows.
@@ -35,6 +35,7 @@ def token_pieces(docs: DataFrame, size: int = 2048, end_id: int = 0, tokenizer:
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_freed_memory()
         for batch in batches:
             for first, last, ids, starts in encoded(batch["text"], tokenizer, end_id):
                 counts = np.diff(starts)

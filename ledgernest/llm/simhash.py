@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.llm.workers import serve_package
+from ledgernest.llm.workers import return_freed_memory, serve_package
 from ledgernest.operators.linkage import connected_components
 from ledgernest.storage import checkpoint_root
 
@@ -55,6 +55,7 @@ def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
     serve_package(docs.sparkSession)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_freed_memory()
         for batch in batches:
             found = np.array([fingerprint(text.as_py(), size) for text in batch["text"]], np.uint64)
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "fingerprint": pa.array(found.view(np.int64))})

@@ -16,6 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from ledgernest.llm.workers import return_freed_memory
+
 # Texts are encoded in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
 # Distinct pieces remembered between slices; beyond it the memory starts anew.
@@ -144,7 +146,7 @@ def encoder(path: str) -> Encoder:
 def release_encoders() -> None:
     """Frees what this worker remembers for encoding; the next encoding starts anew."""
     encoder.cache_clear()
-    pa.default_memory_pool().release_unused()
+    return_freed_memory()
 
 
 def encoded(texts: pa.Array, path: str | None, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

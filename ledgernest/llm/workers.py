@@ -1,12 +1,15 @@
-"""Makes this package importable where Spark runs Python functions."""
+"""Python workers: makes this package importable in them and keeps their memory small."""
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import tempfile
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _served: set[str] = set()
@@ -28,3 +31,11 @@ def serve_package(spark: SparkSession) -> None:
             held.write(path, path.relative_to(package.parent))
     context.addPyFile(archive)
     _served.add(context.applicationId)
+
+
+def return_freed_memory() -> None:
+    """Gives the machine back what earlier tasks of this worker freed, which the allocators would keep."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+        trim(0)
