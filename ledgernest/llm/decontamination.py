@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import slices
 from ledgernest.llm.words import HASHED_BYTES, lowered, shingle_hashes, word_hashes, word_spans
-from ledgernest.llm.workers import return_freed_memory, serve_package
+from ledgernest.llm.workers import return_freed_memory, prepare_workers
 
 PERMUTATIONS = 64
 BLOCK = 16  # shingles whose minima are taken together; windows are 2, 4, 8, ... blocks
@@ -120,7 +120,7 @@ def contained_items(docs: DataFrame, items: DataFrame, size: int = 5, least: flo
     null or have no word match nothing.  Repeated items each match.
     """
     spark = docs.sparkSession
-    serve_package(spark)
+    prepare_workers(spark)
     items = items.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows, chars = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import slices
 from ledgernest.llm.words import HASHED_BYTES, lowered, mixed, word_hashes, word_spans
-from ledgernest.llm.workers import serve_package
+from ledgernest.llm.workers import prepare_workers
 
 SAMPLES = 64
 # A word draws its random values from rows of these tables, each row by other bits of its hash.
@@ -79,7 +79,7 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     A fingerprint is 256 hex digits.  Equal texts have equal ones.  A text that
     is null or has no word has zeros.  Other columns stay.
     """
-    serve_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     names = [columns.get(c, c) for c in df.columns]
     schema = ", ".join(f"`{n}` {'string' if c in columns else t}" for n, (c, t) in zip(names, df.dtypes, strict=True))
 

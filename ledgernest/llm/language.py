@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgernest.llm.tokens import release_encoders, slices
 from ledgernest.llm.words import HASHED_BYTES, LETTERS, lowered, word_spans
-from ledgernest.llm.workers import serve_package
+from ledgernest.llm.workers import prepare_workers
 
 LONGEST_GRAM = 4
 # Distinct words whose scores a worker remembers.
@@ -118,7 +118,7 @@ def train(labelled: DataFrame, rows_per_language: int = 4_000, terms: int = 50_0
     whatever the size of the corpus.  Rows with a null text or lang are ignored.
     """
     spark = labelled.sparkSession
-    serve_package(spark)
+    prepare_workers(spark)
     known = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL"
     )
@@ -158,7 +158,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and score 0.
     """
     spark = docs.sparkSession
-    serve_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     docs = docs.select(*(F.col(f"`{c}`") for c in kept))

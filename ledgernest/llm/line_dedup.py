@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.llm.workers import serve_package
+from ledgernest.llm.workers import prepare_workers
 from ledgernest.storage import checkpoint_root
 
 
@@ -81,7 +81,7 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int =
     and blank texts stay as they are.  Documents with one doc_id, or none, stay
     as they are too, as their lines have no order.
     """
-    serve_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     gone = repeated_lines(known, min_lines, min_words).groupBy("doc_id").agg(F.collect_list("line_no").alias("__deleted"))
     joined = docs.join(gone, "doc_id", "left")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import encoded
-from ledgernest.llm.workers import return_freed_memory, serve_package
+from ledgernest.llm.workers import return_freed_memory, prepare_workers
 from ledgernest.storage import checkpoint_root
 
 # Pieces of one length are numbered in groups of about this many rows.
@@ -55,7 +55,7 @@ def token_pieces(docs: DataFrame, size: int = 2048, end_id: int = 0, tokenizer:
                     columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_pydict(columns)
 
-    serve_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(pieces, schema)
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.llm.workers import return_freed_memory, serve_package
+from ledgernest.llm.workers import return_freed_memory, prepare_workers
 from ledgernest.operators.linkage import connected_components
 from ledgernest.storage import checkpoint_root
 
@@ -52,7 +52,7 @@ def fingerprint(text: str | None, size: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
     """(doc_id, fingerprint) with the 64 bits as a signed long."""
-    serve_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_freed_memory()
@@ -134,7 +134,7 @@ def close_links(distinct: DataFrame, most: int) -> DataFrame:
     Expects (id, fingerprint) with distinct fingerprints.  Within a pair of
     upper nodes, each fingerprint is linked to one of its group only.
     """
-    serve_package(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     upper = max(6, (distinct.count() // FINGERPRINTS_PER_NODE).bit_length())
     masks = [sum(1 << k for k in bits) for n in range(most + 1) for bits in combinations(range(upper), n)]
     node = F.shiftrightunsigned("fingerprint", 64 - upper)

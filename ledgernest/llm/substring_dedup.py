@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import slices, text_buffers
 from ledgernest.llm.words import HASHED_BYTES, word_hashes
-from ledgernest.llm.workers import serve_package
+from ledgernest.llm.workers import prepare_workers
 from ledgernest.storage import checkpoint_root
 
 WINDOW = 16
@@ -57,7 +57,7 @@ def chunk_starts(data: np.ndarray, starts: np.ndarray, mean_bytes: int = 24) ->
 
 def chunks(docs: DataFrame, mean_bytes: int = 24) -> DataFrame:
     """(digest, doc_id, start, length) of every chunk, in UTF-8 bytes."""
-    serve_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +115,7 @@ def _cut_out(text: pd.Series, spans: pd.Series) -> pd.Series:
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages of :func:`repeated_passages` deleted from ``text``; doc_id must be unique."""
-    serve_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("__spans"))
     joined = docs.join(spans, "doc_id", "left")
     return joined.withColumn("text", F.pandas_udf(_cut_out, "string")(F.col("text"), F.col("__spans"))).select(*docs.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import encoded
-from ledgernest.llm.workers import serve_package
+from ledgernest.llm.workers import prepare_workers
 from ledgernest.storage import fresh_dir
 
 ORC_OPTIONS = {
@@ -45,7 +45,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | N
                     "ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view(np.int32))),
                 })
 
-    serve_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(rows, "doc_id bigint, n_tokens bigint, ids array<int>").write.options(**ORC_OPTIONS).orc(path)
@@ -75,7 +75,7 @@ def stored_spans(spark: SparkSession, path: str) -> DataFrame:
                 "n_tokens": pa.array(np.diff(ends), pa.int64()), "ids_crc32": pa.array(sums, pa.int64()),
             })
 
-    serve_package(spark)
+    prepare_workers(spark)
     stored = read_tokens(spark, path).withColumn("file", F.col("_metadata.file_name"))
     files = stored.groupBy("file").agg(F.sum("n_tokens").alias("total")).select(
         "file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("before")

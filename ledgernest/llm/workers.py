@@ -12,15 +12,22 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+# Spark's setting for the most bytes in one record batch sent to a Python worker.
+BATCH_BOUND = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _served: set[str] = set()
 
 
-def serve_package(spark: SparkSession) -> None:
-    """Sends the package to the session's Python workers, once per application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Sends the package to the session's Python workers, once per application, and bounds what they get at once.
 
     A worker then imports the modules and keeps what they remember from task to
-    task.  A package that was itself sent as an archive is already there.
+    task.  A package that was itself sent as an archive is already there.  Texts
+    differ much in length, so record batches are bounded by bytes, unless the
+    session already sets such a bound.
     """
+    if BATCH_BOUND not in spark.conf.getAll:
+        spark.conf.set(BATCH_BOUND, "4m")
     package = Path(__file__).resolve().parents[1]
     context = spark.sparkContext
     if context.applicationId in _served or not package.is_dir():
