@@ -98,6 +98,15 @@ def event_text(events: DataFrame, profile: Profile = TYPED) -> Column:
     return F.when(F.col("relations_json").isNull(), text).otherwise(spliced)
 
 
+# The header values that differ from run to run; the header is the event's first field.
+_RUN_VALUES = r'\A(\{"eventHeader":\{"eventIdentifier":")[^"]*("[^{}]*"eventDateTime":")[^"]*'
+
+
+def without_run_values(value: Column) -> Column:
+    """An event's text with empty event id and event time, so that events of two runs compare equal."""
+    return F.regexp_replace(value, _RUN_VALUES, "$1$2")
+
+
 def encode_messages(events: DataFrame, profile: Profile = TYPED, keep: tuple[str, ...] = ()) -> DataFrame:
     """Key (the contract identifier) and value (the event as JSON) per event."""
     return events.select(

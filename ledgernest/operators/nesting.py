@@ -129,6 +129,12 @@ def enrich_relations(
     return left_join_splitting_hot_keys(relations, addresses, keys, "party_id", hot_parties or [])
 
 
+def relation_counts(relations: DataFrame, addresses: DataFrame) -> DataFrame:
+    """(account_id, relation_elements): how many elements an account's nested relations have, without building them."""
+    paired = enrich_relations(relations.select("account_id", "party_id"), addresses.select("party_id"))
+    return paired.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("relation_elements"))
+
+
 # Raw fields of one relation element, in element order; the change wrappers
 # are added after the shuffles, so constant texts never cross the network.
 RAW_ELEMENT_FIELDS = ("party_id", "relation_type", "relation_start_date", "address")

@@ -100,10 +100,11 @@ def arrival_delays(df: DataFrame, table_name: str, late_after_days: int = 2) ->
 def orphans(rows: DataFrame, key: str, known: DataFrame, null_reason: str, unknown_reason: str) -> DataFrame:
     """Rows whose ``key`` is null or absent from ``known``, with the reason.
 
-    ``known`` is reduced to its distinct keys (deduplicated map-side) before
-    the anti join, and null-key rows skip the join entirely.
+    Null-key rows skip the join entirely.  ``known`` brings its keys as they
+    are, repeats included: the join then reads both sides straight from their
+    shuffles, so adaptive execution can split a key that holds many rows.
     """
-    keys = known.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = known.select(key).where(F.col(key).isNotNull())
     unknown = rows.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
     nulls = rows.where(F.col(key).isNull())
     return (

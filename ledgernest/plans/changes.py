@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgernest.plans.events import daily_messages
+from ledgernest.plans.events import DAILY_SCHEMA, daily_messages, emit_messages
 from ledgernest.sources.feeds import read_feeds
+from ledgernest.storage import fresh_dir
 
 # The header is the event's first field and holds no nested object.
 _HEADER = r'\A\{"eventHeader":\{[^{}]*\},'
@@ -58,4 +59,6 @@ def changed_account_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily events of active accounts, per load date, only where new or changed since the account's previous load."""
     accounts, parties, addresses = read_feeds(spark, tables_dir)
     dates = sorted(r.load_date for r in accounts.select("load_date").distinct().collect())
-    return changed_messages(daily_messages(accounts, parties, addresses, dates))
+    # Written once, as the comparison and its result both read the messages.
+    messages = emit_messages(spark, daily_messages(accounts, parties, addresses, dates), fresh_dir(spark, "daily_messages"), DAILY_SCHEMA)
+    return changed_messages(messages)

@@ -27,7 +27,8 @@ from ledgernest.operators.nesting import (
 )
 from ledgernest.operators.projections import project_contracts
 from ledgernest.profiles import TYPED, Profile, text_profile
-from ledgernest.sinks.messages import read_json_lines, topic_records, write_json_lines
+from ledgernest.sinks.messages import publish_to_topic, read_json_lines, topic_records, write_json_lines
+from ledgernest.sources.catalog import database_of, read_catalog_feeds, register_feeds
 from ledgernest.sources.feeds import conform_feed, read_feeds
 from ledgernest.storage import fresh_dir
 
@@ -307,6 +308,40 @@ def daily_account_events(
     return written.select("load_date", "key", "value")
 
 
+# Where each environment's daily job reads the feeds (a catalog database, or
+# files where there is none) and the topic it publishes to.
+ENVIRONMENT_DATABASES = {"local": None, "qa": "ledgernest_qa", "prod": "ledgernest_prod"}
+ENVIRONMENT_TOPICS = {"local": "contract-events", "qa": "contract-events", "prod": "contract-events"}
+
+
+def daily_topic_events(
+    spark: SparkSession,
+    tables_dir: str | None,
+    environment: str = "local",
+    load_date: str = "2024-01-15",
+    bootstrap_servers: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The daily job from the environment's feeds to its topic: (load_date, topic, key, value).
+
+    All three tables are resolved before anything is written or published.  The
+    records are written first, so a retried publish sends the very same ones;
+    they are published when a broker is given.
+    """
+    if environment.lower() not in ENVIRONMENT_TOPICS:
+        raise ValueError(f"unknown environment {environment!r}; use local, qa or prod")
+    database = ENVIRONMENT_DATABASES[environment.lower()]
+    feeds = read_catalog_feeds(spark, database) if database else read_feeds(spark, tables_dir)
+    messages = daily_messages(*feeds, [load_date]).drop("load_date")
+    records = emit_messages(
+        spark, topic_records(messages, ENVIRONMENT_TOPICS[environment.lower()]),
+        output_dir or fresh_dir(spark, "daily_topic_events"), "topic string, key string, value string",
+    )
+    if bootstrap_servers:
+        publish_to_topic(records, bootstrap_servers)
+    return records.select(F.lit(load_date).cast("date").alias("load_date"), "topic", "key", "value")
+
+
 def _completed_dates(spark: SparkSession, state_dir: str) -> set:
     try:
         done = spark.read.schema("load_date date").json(f"{state_dir}/completed")
@@ -367,17 +402,18 @@ def incremental_account_events(
 def catalog_account_events(
     spark: SparkSession,
     tables_dir: str,
-    database: str = "ledgernest_feeds",
+    database: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The account event job reading its inputs as tables of a catalog database.
 
-    The feed tables are registered in ``database`` first (as external tables
-    over the given files), then read back by name.
+    With a ``database`` its tables are read as they are, and a missing one is an
+    error that names it.  Without one, the given files are registered as
+    external tables of a database of their own first.
     """
-    from ledgernest.sources.catalog import read_catalog_feeds, register_feeds
-
-    register_feeds(spark, tables_dir, database)
+    if database is None:
+        database = database_of(tables_dir)
+        register_feeds(spark, tables_dir, database)
     messages = build_messages(*read_catalog_feeds(spark, database))
     target = output_dir or fresh_dir(spark, "catalog_account_events")
     return emit_messages(spark, messages, target, "key bigint, value string")
@@ -396,8 +432,6 @@ def topic_records_job(
     same records (event ids included); see
     :func:`ledgernest.sinks.messages.publish_to_topic` for delivery.
     """
-    from ledgernest.sinks.messages import publish_to_topic
-
     messages = build_messages(*read_feeds(spark, tables_dir))
     target = output_dir or fresh_dir(spark, "topic_records")
     records = emit_messages(

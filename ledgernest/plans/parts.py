@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgernest.functions.changes import insert_change, tax_identifier, title_lines
 from ledgernest.operators.envelope import event_header, event_keys, event_text
-from ledgernest.operators.nesting import attach_metadata, attach_relations, left_join_skipping_null_keys
+from ledgernest.operators.nesting import attach_metadata, attach_relations, left_join_skipping_null_keys, relation_counts
 from ledgernest.operators.projections import (
     CONTRACT_FIELDS,
     RELATION_FIELDS,
@@ -139,7 +139,7 @@ def contract_party_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account row with the element count of its attached relations (null if none)."""
     accounts, parties, addresses = read_feeds(spark, tables_dir)
     contracts = accounts.select("account_id", "load_date")
-    joined = attach_relations(contracts, nested_relations(parties, addresses))
+    joined = attach_relations(contracts, relation_counts(parties, addresses))
     return joined.select("account_id", "load_date", F.col("relation_elements").cast("int"))
 
 

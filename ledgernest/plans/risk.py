@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest.operators.state import TRACKED_ACCOUNT_FIELDS, daily_states
@@ -47,21 +47,30 @@ def account_features(accounts: DataFrame, parties: DataFrame) -> DataFrame:
         F.col("tax_id").isNull().cast("double").alias("no_tax_id"),
         F.col("branch_code").isNull().cast("double").alias("no_branch"),
     )
-    running = Window.partitionBy("account_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
-    relations = (
-        parties.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", "load_date")
-        .agg(F.count(F.lit(1)).alias("rel_rows"), F.count_distinct("party_id").alias("rel_parties"))
-    )
-    joined = step.join(relations, ["account_id", "load_date"], "left")
-    return joined.select(
+    # Relations delivered on a date without an account row count from the next state on.
+    dated = step.withColumn("is_state", F.lit(True)).unionByName(relation_history(parties), allowMissingColumns=True)
+    so_far = Window.partitionBy("account_id").orderBy("load_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(so_far), F.lit(0)).cast("double")
+
+    return dated.select(
         "account_id", "load_date", "active_ind", F.coalesce("source_sys", F.lit("?")).alias("source_sys"),
         F.coalesce("age_days", F.lit(0.0)).alias("age_days"),
-        F.sum("n_changed").over(running).cast("double").alias("changes_so_far"),
-        F.sum("branch_changed").over(running).cast("double").alias("branch_changes"),
-        F.coalesce(F.sum("rel_rows").over(running), F.lit(0)).cast("double").alias("relation_rows"),
-        F.coalesce(F.max("rel_parties").over(running), F.lit(0)).cast("double").alias("distinct_parties"),
-        "no_title_2", "no_tax_id", "no_branch",
+        total("n_changed").alias("changes_so_far"),
+        total("branch_changed").alias("branch_changes"),
+        total("rel_rows").alias("relation_rows"),
+        total("new_parties").alias("distinct_parties"),
+        "no_title_2", "no_tax_id", "no_branch", "is_state",
+    ).where("is_state").drop("is_state")
+
+
+def relation_history(parties: DataFrame) -> DataFrame:
+    """Per account and load date: relation rows, and parties related to the account for the first time."""
+    per_party = parties.where(F.col("account_id").isNotNull()).groupBy("account_id", "party_id", "load_date").count()
+    first = F.row_number().over(Window.partitionBy("account_id", "party_id").orderBy("load_date")) == 1
+    return per_party.withColumn("is_new", first & F.col("party_id").isNotNull()).groupBy("account_id", "load_date").agg(
+        F.sum("count").alias("rel_rows"), F.count_if("is_new").alias("new_parties")
     )
 
 

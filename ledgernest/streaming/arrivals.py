@@ -9,36 +9,25 @@ from ledgernest.storage import fresh_dir
 from ledgernest.streaming.sources import table_stream
 
 
-def start_arrival_counts(
-    stream: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    lateness: str = "1 hour",
-    available_now: bool = True,
-):
-    """Start counting rows per (one-day window of ``ingested_at``, load date, account).
+def start_arrival_counts(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start counting rows per (one-day window of ``ingested_at``, load date, account), micro-batch by micro-batch.
 
-    The stateful aggregation is keyed by account as well, so its state spreads
-    over all tasks however many rows one window holds.  In update mode each
-    micro-batch writes the changed per-account counts to ``updates/batch=<id>``
-    (overwritten when a batch is replayed after a restart); the watermark
-    closes a window and evicts its state once ``lateness`` has passed its end.
+    Each micro-batch writes its own counts to ``counts/batch=<id>``, which a
+    replay after a restart overwrites.  Nothing is ever too late: there is no
+    watermark and no state, and :func:`arrival_counts` adds the batches up.
     ``output_dir`` belongs to this checkpoint: a new checkpoint needs a new
     output folder, since batch numbers restart with it.
     """
-    counts = (
-        stream.withWatermark("ingested_at", lateness)
-        .groupBy(F.window("ingested_at", "1 day").alias("window"), "load_date", "account_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").alias("window_start"), "load_date", "account_id", "n")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/updates/batch={batch_id}")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint_dir
-    )
+        counts = batch.groupBy(F.window("ingested_at", "1 day").alias("window"), "load_date", "account_id").agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        counts.select(F.col("window.start").alias("window_start"), "load_date", "account_id", "n").write.mode(
+            "overwrite"
+        ).parquet(f"{output_dir}/counts/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -57,7 +46,7 @@ def start_closed_windows(
     first (state spread by account), then rows and distinct accounts per
     window and load date.  The file sink writes ``closed/`` exactly once per
     window across restarts.  On a finite stream the latest windows stay open;
-    :func:`arrival_counts` reports them from the update log.
+    :func:`arrival_counts` reports them, and rows that came after their window closed.
     """
     per_account = (
         stream.withWatermark("ingested_at", lateness)
@@ -84,15 +73,11 @@ def closed_windows(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def arrival_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Rows and exact distinct accounts per arrival window and load date, from the written updates.
-
-    Counts only grow, so the latest value per key is its maximum, whatever
-    order or repetition the batches were written in.
-    """
-    updates = spark.read.schema(
+    """Rows and exact distinct accounts per arrival window and load date, over all batches written so far."""
+    counts = spark.read.schema(
         "window_start timestamp, load_date date, account_id bigint, n bigint"
-    ).parquet(f"{output_dir}/updates")
-    per_account = updates.groupBy("window_start", "load_date", "account_id").agg(F.max("n").alias("n"))
+    ).parquet(f"{output_dir}/counts")
+    per_account = counts.groupBy("window_start", "load_date", "account_id").agg(F.sum("n").alias("n"))
     return per_account.groupBy("window_start", "load_date").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count("account_id").alias("distinct_accounts")
     )
@@ -108,15 +93,14 @@ def load_arrival_counts(
     """Stream the accounts table and count arriving rows per daily window and load date.
 
     Two queries read the stream: one writes each window once its watermark
-    closes it (``closed/``), the other keeps the running per-account counts
-    from which the complete result is read after the stream, open windows
-    included.
+    closes it (``closed/``), the other counts every row of every batch; the
+    complete result is read from these counts, open windows and late rows included.
     """
     out = output_dir or fresh_dir(spark, "load_arrival_counts")
     checkpoints = checkpoint_dir or f"{out}/_checkpoint"
     stream = table_stream(spark, tables_dir, "accounts", max_files_per_trigger)
     running = [
-        start_arrival_counts(stream, out, f"{checkpoints}/updates"),
+        start_arrival_counts(stream, out, f"{checkpoints}/counts"),
         start_closed_windows(stream, out, f"{checkpoints}/closed"),
     ]
     for query in running:

@@ -1,17 +1,12 @@
-"""Relation rows streamed with a watermark on their load date; late rows are diverted.
+"""Relation rows streamed and split by whether they landed before their load's window closed.
 
-The watermark is the greatest load date seen in earlier micro-batches minus
-the allowed lateness.  A row whose load date is below it arrived after its
-load's window closed: it goes to the ``late`` folder instead of the on-time
-relations.  Each batch writes its rows and its new watermark under its batch
-id, so a replayed batch overwrites its own output and nothing is counted
-twice.
+A load's window stays open for ``lateness_days`` full days after its load date.
+Whether a row is late depends on its own landing time alone, so files and
+micro-batches can come in any size and order.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,68 +14,30 @@ from ledgernest.storage import fresh_dir
 from ledgernest.streaming.sources import table_stream
 
 
-def _watermark_before(spark: SparkSession, output_dir: str, batch_id: int) -> dt.date | None:
-    try:
-        marks = spark.read.schema("max_load_date date, batch long").parquet(f"{output_dir}/marks")
-    except Exception as error:  # no batch has finished yet
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return None
-        raise
-    row = marks.where(F.col("batch") < batch_id).agg(F.max("max_load_date").alias("m")).collect()[0]
-    return row.m
-
-
 def start_late_relation_split(
     stream: DataFrame, output_dir: str, checkpoint_dir: str, lateness_days: int = 2, available_now: bool = True
 ):
-    """Start splitting arriving relation rows into on-time and late (diverted) rows.
+    """Start writing arriving relation rows to ``late=false`` and, diverted, to ``late=true`` of ``output_dir``.
 
-    ``output_dir`` belongs to this checkpoint: a new checkpoint needs a new
-    output folder, since batch numbers restart with it.
+    Spark's file sink writes every row exactly once across restarts.
     """
-
-    def split_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = _watermark_before(spark, output_dir, batch_id)
-        if seen is None:
-            late = F.lit(False)
-        else:
-            late = F.col("load_date") < F.lit(seen - dt.timedelta(days=lateness_days))
-        marked = batch.withColumn("late", late)
-        marked.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(
-            f"{output_dir}/relations/batch={batch_id}"
-        )
-        marked.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{output_dir}/late/batch={batch_id}")
-        newest = batch.agg(F.max("load_date").alias("m")).collect()[0].m
-        top = max(d for d in (seen, newest) if d is not None) if (seen or newest) else None
-        spark.createDataFrame([(top,)], "max_load_date date").write.mode("overwrite").parquet(
-            f"{output_dir}/marks/batch={batch_id}"
-        )
-
-    writer = stream.writeStream.foreachBatch(split_batch).option("checkpointLocation", checkpoint_dir)
+    closes = F.date_add("load_date", lateness_days + 1)
+    landed = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int"))
+    late = F.coalesce(landed >= closes, F.lit(False))
+    writer = (
+        stream.withColumn("late", late).writeStream.format("parquet").partitionBy("late")
+        .outputMode("append").option("checkpointLocation", checkpoint_dir)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.start(output_dir)
 
 
-def late_relation_counts(spark: SparkSession, output_dir: str, schema) -> DataFrame:
+def late_relation_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per load date: relation rows kept on time and rows diverted as late."""
-    def counted(part: str, name: str) -> DataFrame:
-        try:
-            rows = spark.read.schema(schema).parquet(f"{output_dir}/{part}")
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-                rows = spark.createDataFrame([], schema)
-            else:
-                raise
-        return rows.groupBy("load_date").agg(F.count(F.lit(1)).alias(name))
-
-    on_time = counted("relations", "on_time_rows")
-    late = counted("late", "late_rows")
-    return on_time.join(late, "load_date", "full").select(
-        "load_date",
-        F.coalesce("on_time_rows", F.lit(0)).cast("bigint").alias("on_time_rows"),
-        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
+    rows = spark.read.schema("load_date date, late boolean").parquet(output_dir)
+    return rows.groupBy("load_date").agg(
+        F.count_if(~F.col("late")).alias("on_time_rows"), F.count_if(F.col("late")).alias("late_rows")
     )
 
 
@@ -91,9 +48,8 @@ def late_relation_stream(
     lateness_days: int = 2,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the relations table, divert rows arriving after their load's window closed, count both."""
+    """Stream the relations table, divert rows that landed after their load's window closed, count both."""
     out = output_dir or fresh_dir(spark, "late_relation_stream")
     stream = table_stream(spark, tables_dir, "parties", max_files_per_trigger)
-    query = start_late_relation_split(stream, out, f"{out}/_checkpoint", lateness_days)
-    query.awaitTermination()
-    return late_relation_counts(spark, out, stream.schema)
+    start_late_relation_split(stream, f"{out}/relations", f"{out}/checkpoint", lateness_days).awaitTermination()
+    return late_relation_counts(spark, f"{out}/relations")

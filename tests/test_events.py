@@ -150,12 +150,14 @@ def test_incremental_resumes_without_gaps_or_repeats(spark, tables, scratch):
 
 
 def test_catalog_job_equals_file_job(spark, tables, scratch):
-    from_catalog = events.catalog_account_events(spark, tables, "ln_test_db", output_dir=scratch + "/c")
+    from_catalog = events.catalog_account_events(spark, tables, output_dir=scratch + "/c")
     from_files = events.account_events(spark, tables, output_dir=scratch + "/f")
     assert collections.Counter((r.key, brute.mask(r.value)) for r in from_catalog.collect()) == \
         collections.Counter((r.key, brute.mask(r.value)) for r in from_files.collect())
-    with pytest.raises(Exception, match="missing_feed"):
-        spark.table("ln_test_db.missing_feed").count()
+    spark.sql("CREATE DATABASE IF NOT EXISTS ln_part_db")
+    spark.createDataFrame([(1,)], "account_id bigint").write.mode("ignore").saveAsTable("ln_part_db.accounts")
+    with pytest.raises(Exception, match="parties"):
+        events.catalog_account_events(spark, tables, "ln_part_db")
 
 
 def test_topic_records_have_text_keys(spark, tables, scratch):
@@ -189,12 +191,12 @@ def test_salted_hot_parties_give_same_messages(spark, data_root, by_date):
     assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, salted.collect()))
 
 
-def test_catalog_never_replaces_managed_tables(spark, tables):
+def test_catalog_never_replaces_existing_tables(spark, tables):
     from ledgernest.sources.catalog import register_feeds
 
     spark.sql("CREATE DATABASE IF NOT EXISTS ln_managed_db")
     spark.createDataFrame([(1,)], "x int").write.mode("ignore").saveAsTable("ln_managed_db.accounts")
-    with pytest.raises(ValueError, match="managed"):
+    with pytest.raises(ValueError, match="other data"):
         register_feeds(spark, tables, "ln_managed_db")
     assert spark.table("ln_managed_db.accounts").count() == 1
 

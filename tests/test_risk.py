@@ -46,3 +46,15 @@ def test_model_beats_chance_on_feed_history(spark, data_root):
     scored = risk.closure_risk_model(spark, os.path.join(data_root, "sf0.01"))
     auc = scored.select("holdout_auc").first().holdout_auc
     assert auc > 0.65
+
+
+def test_relations_of_dates_without_account_rows_count(spark):
+    # made-up history: states on days 1 and 5; relations on days 3 (two parties, one of them twice), 5 and 6
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    states = [(dt.date(2024, 1, d), 1, 7, "DEP", at, "Name", None, "TIN", "X1", "BR01", "Peru", at) for d in (1, 5)]
+    related = [(dt.date(2024, 1, d), 7, p, "F-N", None, at) for d, p in ((3, 1), (3, 1), (3, 2), (5, 1), (6, 3))]
+    features = risk.account_features(
+        spark.createDataFrame(states, stored_schema("accounts")), spark.createDataFrame(related, stored_schema("parties"))
+    )
+    found = {r.load_date.day: (r.relation_rows, r.distinct_parties) for r in features.collect()}
+    assert found == {1: (0.0, 0.0), 5: (4.0, 2.0)}
