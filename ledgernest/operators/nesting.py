@@ -119,14 +119,15 @@ def enrich_relations(
     addresses: DataFrame,
     keys: tuple[str, ...] = ("party_id",),
     hot_parties: list | None = None,
+    salts: int = 64,
 ) -> DataFrame:
     """Pair every relation with each address of its party (left outer on party_id).
 
     A relation whose party has no address, or has a null party_id, is kept once
     with null address columns.  Repeats multiply.  ``hot_parties`` names party
-    ids whose relations are joined apart with salting.
+    ids whose relations are joined apart, each spread over ``salts`` tasks.
     """
-    return left_join_splitting_hot_keys(relations, addresses, keys, "party_id", hot_parties or [])
+    return left_join_splitting_hot_keys(relations, addresses, keys, "party_id", hot_parties or [], salts)
 
 
 def relation_counts(relations: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -207,9 +208,9 @@ def nest_heavy_relations(
     order = F.col(party_order) if party_order else F.col("party_id")
     rows = enriched.where(F.col(keys[-1]).isin(heavy)).withColumn("_order", order.cast("double"))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = rows.groupBy(*keys).agg(F.percentile_approx("_order", fractions, 10_000).alias("_bounds"))
-    # At most one row of ``buckets`` bounds per heavy account: a bounded broadcast.
-    located = rows.join(F.broadcast(bounds), list(keys)).withColumn(
+    bounds = rows.groupBy(keys[-1]).agg(F.percentile_approx("_order", fractions, 10_000).alias("_bounds"))
+    # One row of ``buckets`` bounds per heavy account, whatever its load dates: a bounded broadcast.
+    located = rows.join(F.broadcast(bounds), keys[-1]).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_order")))
     )
     ordered = _sorted_elements(party_order)

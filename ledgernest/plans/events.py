@@ -84,8 +84,11 @@ def nested_relations(
     if hot_account_rows is not None:
         thresholds["account_id"] = hot_account_rows
     found = heavy_keys_of(parties, thresholds, max(MAX_HOT_PARTIES, MAX_HOT_ACCOUNTS))
-    hot = [value for value, _ in found.get("party_id", [])[:MAX_HOT_PARTIES]]
-    enriched = enrich_relations(relations, address_rows, join_keys, hot)
+    hot_counts = found.get("party_id", [])[:MAX_HOT_PARTIES]
+    hot = [value for value, _ in hot_counts]
+    # Enough salts that none of the heaviest party's holds more than about HOT_PARTY_ROWS rows.
+    salts = max([64, *(-(-n // HOT_PARTY_ROWS) for _, n in hot_counts)])
+    enriched = enrich_relations(relations, address_rows, join_keys, hot, salts)
     heavy_counts = found.get("account_id", [])[:MAX_HOT_ACCOUNTS]
     heavy = [value for value, _ in heavy_counts]
     light_rows = enriched if not heavy else enriched.where(~F.col("account_id").isin(heavy))
