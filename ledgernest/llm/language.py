@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgernest.llm.tokens import release_encoders, slices
-from ledgernest.llm.words import HASHED_BYTES, LETTERS, lowered, word_spans
+from ledgernest.llm.words import LETTERS, lowered, word_spans
 from ledgernest.llm.workers import prepare_workers
 
 LONGEST_GRAM = 4
 # Distinct words whose scores a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 def _words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -169,7 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             names, scores = [], []
             data, starts = lowered(batch["text"])
-            for first, last in slices(starts, HASHED_BYTES):
+            for first, last in slices(starts):
                 own = starts[first : last + 1]
                 found = shared.value.predict(data[own[0] : own[-1]], own - own[0])
                 names += found[0]

@@ -19,11 +19,11 @@ import pyarrow as pa
 from ledgernest.llm.workers import return_freed_memory
 
 # Texts are encoded in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 # Distinct pieces remembered between slices; beyond it the memory starts anew.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 200_000
 # New pieces encoded in one call, whose result takes about a hundred bytes a token.
-PIECES_AT_A_TIME = 10_000
+PIECES_AT_A_TIME = 2_500
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
