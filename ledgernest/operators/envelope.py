@@ -46,11 +46,6 @@ def event_keys(key: Column) -> Column:
     return F.array(F.struct(F.lit("contractIdentifier").alias("keyField"), key.alias("keyValue")))
 
 
-# Columns that travel with events: the relations of heavy accounts as ready
-# JSON text, and every event's number of relation elements.
-SIDE_COLUMNS = ("relations_json", "relation_elements")
-
-
 def assemble_events(
     df: DataFrame,
     profile: Profile = TYPED,
@@ -61,10 +56,10 @@ def assemble_events(
     """Rows with ``eventHeader``, ``keys`` and ``payload`` (plus ``keep`` columns).
 
     ``df`` carries the contract change fields, ``partyRelations`` and the
-    metadata columns, and may carry :data:`SIDE_COLUMNS`, which are kept.
+    metadata columns, and may carry ``relation_elements``, which is kept.
     """
     payload = F.struct(*CONTRACT_FIELDS, "partyRelations")
-    side = [c for c in SIDE_COLUMNS if c in df.columns]
+    side = [c for c in ("relation_elements",) if c in df.columns]
     return df.select(
         *keep,
         event_header(event_id, event_time, profile.zone).alias("eventHeader"),
@@ -79,25 +74,6 @@ def event_json(profile: Profile = TYPED) -> Column:
     return F.to_json(F.struct("eventHeader", "keys", "payload"), profile.json_options())
 
 
-def event_text(events: DataFrame, profile: Profile = TYPED) -> Column:
-    """The event as compact JSON text.
-
-    For a heavy account the relations arrive as ready JSON text: the event is
-    printed without them and the text is placed as ``partyRelations``, the
-    last field of the payload, which is the last field of the event.
-    """
-    text = event_json(profile)
-    if "relations_json" not in events.columns:
-        return text
-    spliced = F.concat(
-        F.substring(text, F.lit(1), F.length(text) - F.lit(2)),
-        F.lit(',"partyRelations":'),
-        F.col("relations_json"),
-        F.lit("}}"),
-    )
-    return F.when(F.col("relations_json").isNull(), text).otherwise(spliced)
-
-
 # The header values that differ from run to run; the header is the event's first field.
 _RUN_VALUES = r'\A(\{"eventHeader":\{"eventIdentifier":")[^"]*("[^{}]*"eventDateTime":")[^"]*'
 
@@ -112,5 +88,5 @@ def encode_messages(events: DataFrame, profile: Profile = TYPED, keep: tuple[str
     return events.select(
         *keep,
         F.col("payload.contractIdentifier.newValue").alias("key"),
-        event_text(events, profile).alias("value"),
+        event_json(profile).alias("value"),
     )

@@ -8,19 +8,23 @@ Plan shape, with no broadcast: relations and addresses are shuffled on
 Rows with a null join key can never match, yet a hash shuffle would send all
 of them to one task.  They therefore bypass the join through a union instead
 of entering the shuffle.  A hot non-null key (a custodian party named by a
-large share of all relations) is found by a pre-aggregated count and joined
-apart: its rows are spread over salt values and meet a copy of their few
-right-side rows per salt, so no task receives the whole key.  Keys just below
-the threshold are left to adaptive execution's skew-join splitting.
+large share of all relations) is found by a pre-aggregated count: its rows are
+spread over salt values and meet a copy of their few right-side rows per salt,
+so no task receives the whole key.  Keys just below the threshold are left to
+adaptive execution's skew-join splitting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgernest.functions.changes import insert_change
 from ledgernest.operators.projections import RELATION_FIELDS
+from ledgernest.storage import checkpoint_root
 
 
 def _null_columns_like(df: DataFrame, template: DataFrame, names: list[str]) -> DataFrame:
@@ -49,42 +53,23 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: str |
     return matched.unionByName(unmatched)
 
 
-def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list:
-    """Up to ``max_keys`` non-null values of ``key`` held by at least ``min_rows`` rows, heaviest first."""
-    return [value for value, _ in heavy_keys_of(df, {key: min_rows}, max_keys)[key]]
-
+def heavy_keys(df: DataFrame, thresholds: dict[str, int]) -> dict[str, DataFrame]:
+    """For each column of ``thresholds`` that has any: (value, rows) of all values held by at least its threshold of rows.
 
-def heavy_keys_of(df: DataFrame, thresholds: dict[str, int], max_keys: int) -> dict[str, list]:
-    """For each column of ``thresholds``: up to ``max_keys`` (value, rows) held by at least its threshold of rows.
-
-    One grouping-sets aggregation counts every column at once (combined
-    map-side, one scan), and only a bounded list per column reaches the
-    driver.  When the whole input has fewer rows than the smallest threshold
-    no value can qualify, and that row count is the only work done.
+    One aggregation counts every column at once, combined map-side.  When the
+    whole input has fewer rows than the smallest threshold no value can
+    qualify, and that row count is the only work done.  Null is not a value.
     """
-    found = {name: [] for name in thresholds}
     if not thresholds or df.count() < min(thresholds.values()):
-        return found
+        return {}
+    checkpoint_root(df.sparkSession)
     names = list(thresholds)
-    counted = df.groupingSets([[n] for n in names], *names).agg(
-        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")
-    )
-    # grouping_id has one bit per column, set for the columns not grouped.
-    full = (1 << len(names)) - 1
-    branches = []
-    for i, name in enumerate(names):
-        own = full ^ (1 << (len(names) - 1 - i))
-        branches.append(
-            counted.where((F.col("_set") == own) & F.col(name).isNotNull() & (F.col("_n") >= thresholds[name]))
-            .select(F.lit(name).alias("_column"), F.col(name).cast("string").alias("_value"), F.col(name).alias("_raw"), "_n")
-        )
-    heavy = branches[0]
-    for branch in branches[1:]:
-        heavy = heavy.unionByName(branch, allowMissingColumns=True)
-    rank = F.row_number().over(Window.partitionBy("_column").orderBy(F.col("_n").desc()))
-    for row in heavy.withColumn("_rank", rank).where(F.col("_rank") <= max_keys).collect():
-        found[row._column].append((row._raw, row._n))
-    return found
+    counted = df.groupingSets([[n] for n in names], *names).agg(F.count(F.lit(1)).alias("rows"))
+    # Only the column that a row is grouped by has a value there.
+    enough = [F.col(n).isNotNull() & (F.col("rows") >= least) for n, least in thresholds.items()]
+    heavy = counted.where(reduce(or_, enough)).checkpoint()
+    tables = {n: heavy.where(F.col(n).isNotNull()).select(n, "rows") for n in names}
+    return {n: table for n, table in tables.items() if not table.isEmpty()}
 
 
 def left_join_splitting_hot_keys(
@@ -92,42 +77,43 @@ def left_join_splitting_hot_keys(
     right: DataFrame,
     keys: str | tuple[str, ...],
     hot_column: str,
-    hot: list,
-    salts: int = 64,
+    hot: DataFrame | None,
+    rows_per_salt: int,
 ) -> DataFrame:
-    """Left outer join on ``keys`` where rows whose ``hot_column`` is in ``hot`` are joined apart, salted.
+    """Left outer join on ``keys`` in which each key of ``hot`` is spread over many tasks.
 
-    Hot left rows get a salt in ``[0, salts)`` from their position; hot right
-    rows are copied once per salt.  Each hot key is then spread over ``salts``
-    tasks, while all other rows take :func:`left_join_skipping_null_keys`.
+    ``hot`` is a table of :func:`heavy_keys`.  A hot key gets a salt for every
+    ``rows_per_salt`` of its rows, and 64 at least.  Its left rows take one each,
+    by a hash of the row, so that a repeated task deals them alike; its right
+    rows are copied once per salt.
     """
     keys = (keys,) if isinstance(keys, str) else tuple(keys)
-    if not hot:
+    if hot is None:
         return left_join_skipping_null_keys(left, right, keys)
-    is_hot = F.col(hot_column).isin(hot)
-    cold = left_join_skipping_null_keys(
-        left.where(F.col(hot_column).isNull() | ~is_hot), right.where(~is_hot), keys
-    )
-    hot_left = left.where(is_hot).withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
-    hot_right = right.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_rows = hot_left.join(hot_right, [*keys, "_salt"], "left").drop("_salt")
-    return cold.unionByName(hot_rows)
+    salts = F.greatest(F.lit(64), F.ceil(F.col("rows") / rows_per_salt)).cast("int")
+    # A hot key holds at least its threshold of rows, so a trillion rows have a million hot keys at most: some 16 MB.
+    salted = F.broadcast(hot.select(hot_column, salts.alias("_salts")))
+    count = F.coalesce("_salts", F.lit(1))
+    own = F.pmod(F.xxhash64(*left.columns), count).cast("int")
+    dealt = left.join(salted, hot_column, "left").withColumn("_salt", own).drop("_salts")
+    copied = right.join(salted, hot_column, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop("_salts")
+    return left_join_skipping_null_keys(dealt, copied, (*keys, "_salt")).drop("_salt")
 
 
 def enrich_relations(
     relations: DataFrame,
     addresses: DataFrame,
     keys: tuple[str, ...] = ("party_id",),
-    hot_parties: list | None = None,
-    salts: int = 64,
+    hot_parties: DataFrame | None = None,
+    rows_per_salt: int = 1_000_000,
 ) -> DataFrame:
     """Pair every relation with each address of its party (left outer on party_id).
 
     A relation whose party has no address, or has a null party_id, is kept once
-    with null address columns.  Repeats multiply.  ``hot_parties`` names party
-    ids whose relations are joined apart, each spread over ``salts`` tasks.
+    with null address columns.  Repeats multiply.  ``hot_parties`` is a
+    table of :func:`heavy_keys`; the relations of these parties are salted.
     """
-    return left_join_splitting_hot_keys(relations, addresses, keys, "party_id", hot_parties or [], salts)
+    return left_join_splitting_hot_keys(relations, addresses, keys, "party_id", hot_parties, rows_per_salt)
 
 
 def relation_counts(relations: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -187,53 +173,18 @@ def nest_relations(
     return enriched.where(condition).groupBy(*keys).agg(_sorted_elements(party_order).alias("partyRelations"))
 
 
-def nest_heavy_relations(
-    enriched: DataFrame,
-    keys: tuple[str, ...],
-    heavy: list,
-    json_options: dict[str, str],
-    party_order: str | None = None,
-    buckets: int = 256,
-) -> DataFrame:
-    """Relations of the ``heavy`` accounts as one sorted JSON array text per account.
-
-    ``buckets`` ranges are cut per account (see :func:`range_count`).
+def refuse_endless_accounts(relations: DataFrame, heavy: DataFrame | None, keys: tuple[str, ...], most: int) -> None:
+    """Raises an error naming accounts with more than ``most`` relations under one key, which no single value can hold.
 
-    The elements of one account are cut into ranges of party id at
-    approximate quantiles, so that each range is sorted and written as a JSON
-    fragment by its own task; the account's final step only joins its ordered
-    fragments.  Columns: keys, ``relations_json`` (the array text) and
-    ``relation_elements`` (its element count).
+    ``heavy`` is the table of :func:`heavy_keys` for accounts of more rows than that.
     """
-    order = F.col(party_order) if party_order else F.col("party_id")
-    rows = enriched.where(F.col(keys[-1]).isin(heavy)).withColumn("_order", order.cast("double"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = rows.groupBy(keys[-1]).agg(F.percentile_approx("_order", fractions, 10_000).alias("_bounds"))
-    # One row of ``buckets`` bounds per heavy account, whatever its load dates: a bounded broadcast.
-    located = rows.join(F.broadcast(bounds), keys[-1]).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_order")))
-    )
-    ordered = _sorted_elements(party_order)
-    fragments = located.groupBy(*keys, "_bucket").agg(
-        F.to_json(ordered, json_options).alias("_json"), F.count(F.lit(1)).alias("_n")
-    )
-    inner = F.expr("substring(_json, 2, length(_json) - 2)")
-    pieces = fragments.select(*keys, F.struct("_bucket", inner.alias("text"), "_n").alias("_piece"))
-    joined = pieces.groupBy(*keys).agg(F.sort_array(F.collect_list("_piece")).alias("_pieces"))
-    return joined.select(
-        *keys,
-        F.concat(F.lit("["), F.array_join(F.transform("_pieces", lambda p: p["text"]), ","), F.lit("]")).alias(
-            "relations_json"
-        ),
-        F.aggregate("_pieces", F.lit(0).cast("bigint"), lambda acc, p: acc + p["_n"]).cast("int").alias(
-            "relation_elements"
-        ),
-    )
-
-
-def range_count(heaviest_rows: int, rows_per_range: int = 1_000_000, least: int = 256, most: int = 4096) -> int:
-    """How many party-id ranges to cut heavy accounts into: about ``rows_per_range`` each, within bounds."""
-    return max(least, min(most, -(-heaviest_rows // rows_per_range)))
+    if heavy is None:
+        return
+    counts = relations.join(F.broadcast(heavy.select("account_id")), "account_id").groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    endless = counts.where(F.col("rows") > most).orderBy(F.desc("rows")).limit(20).collect()
+    if endless:
+        named = ", ".join(f"{r['account_id']} ({r['rows']} relations)" for r in endless)
+        raise ValueError(f"accounts too large for one event, to be published in parts: {named}")
 
 
 def attach_relations(contracts: DataFrame, nested: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:

@@ -4,8 +4,8 @@
 into change fields, enrich relations with addresses, nest them per account,
 attach them to the account rows, wrap everything in the envelope and encode
 it as (key, value).  It is one lazy plan with four shuffles and no Python
-evaluation; before it, one bounded count per key looks for custodian parties
-and heavy accounts, which get split paths only when they exist.  The variants
+evaluation; before it, one count per key looks for custodian parties, whose
+rows are salted, and for accounts too large for one message.  The variants
 differ only in their input selection and profile.
 """
 
@@ -15,15 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.functions.changes import address_value
-from ledgernest.operators.envelope import DEFAULT_EVENT_TYPE, SIDE_COLUMNS, assemble_events, encode_messages
+from ledgernest.operators.envelope import DEFAULT_EVENT_TYPE, assemble_events, encode_messages
 from ledgernest.operators.nesting import (
     attach_metadata,
     attach_relations,
     enrich_relations,
-    heavy_keys_of,
-    nest_heavy_relations,
+    heavy_keys,
     nest_relations,
-    range_count,
+    refuse_endless_accounts,
 )
 from ledgernest.operators.projections import project_contracts
 from ledgernest.profiles import TYPED, Profile, text_profile
@@ -33,14 +32,10 @@ from ledgernest.sources.feeds import conform_feed, read_feeds
 from ledgernest.storage import fresh_dir
 
 
-# A party is joined apart, salted, once it holds this many relation rows; at
-# most this many such parties are handled that way (the heaviest first).
+# A party's relations are salted once it holds this many rows.
 HOT_PARTY_ROWS = 1_000_000
-MAX_HOT_PARTIES = 1000
-# An account's relations are nested in party-id ranges, one task per range,
-# once it holds this many relation rows; at most this many such accounts.
-HOT_ACCOUNT_ROWS = 1_000_000
-MAX_HOT_ACCOUNTS = 1000
+# A relation takes about 430 bytes of an event, and a text value ends at 2 GiB.
+MOST_RELATIONS = 4_000_000
 
 
 def nested_relations(
@@ -49,16 +44,15 @@ def nested_relations(
     profile: Profile = TYPED,
     by_load_date: bool = False,
     hot_party_rows: int | None = HOT_PARTY_ROWS,
-    hot_account_rows: int | None = HOT_ACCOUNT_ROWS,
+    most_relations: int = MOST_RELATIONS,
 ) -> DataFrame:
     """Per account (and load date, when asked): its sorted relations.
 
-    Columns: the keys, ``partyRelations`` (the array), ``relations_json``
-    (the array as JSON text, set instead of the array for heavy accounts) and
-    ``relation_elements``.  Parties with at least ``hot_party_rows`` relation
-    rows (custodians) are joined to their addresses with salting; accounts
-    with at least ``hot_account_rows`` are nested range by range.  ``None``
-    turns either off.
+    Columns: the keys, ``partyRelations`` (the array) and ``relation_elements``
+    (its length).  Parties with at least ``hot_party_rows`` relation rows
+    (custodians) are joined to their addresses with salting; ``None`` turns that
+    off.  An account with more than ``most_relations`` is an error that names
+    it, raised before any event is built; see :mod:`ledgernest.plans.split`.
     """
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
     extra = ("load_date",) if by_load_date else ()
@@ -78,32 +72,12 @@ def nested_relations(
         "party_id", *extra, address.alias("address")
     )
     join_keys = ("load_date", "party_id") if by_load_date else ("party_id",)
-    thresholds = {}
-    if hot_party_rows is not None:
-        thresholds["party_id"] = hot_party_rows
-    if hot_account_rows is not None:
-        thresholds["account_id"] = hot_account_rows
-    found = heavy_keys_of(parties, thresholds, max(MAX_HOT_PARTIES, MAX_HOT_ACCOUNTS))
-    hot_counts = found.get("party_id", [])[:MAX_HOT_PARTIES]
-    hot = [value for value, _ in hot_counts]
-    # Enough salts that none of the heaviest party's holds more than about HOT_PARTY_ROWS rows.
-    salts = max([64, *(-(-n // HOT_PARTY_ROWS) for _, n in hot_counts)])
-    enriched = enrich_relations(relations, address_rows, join_keys, hot, salts)
-    heavy_counts = found.get("account_id", [])[:MAX_HOT_ACCOUNTS]
-    heavy = [value for value, _ in heavy_counts]
-    light_rows = enriched if not heavy else enriched.where(~F.col("account_id").isin(heavy))
-    light = nest_relations(light_rows, keys, party_order=order).select(
-        *keys, "partyRelations", F.lit(None).cast("string").alias("relations_json"),
-        F.size("partyRelations").cast("int").alias("relation_elements"),
-    )
-    if not heavy:
-        return light
-    nested_type = light.schema["partyRelations"].dataType
-    ranges = range_count(max(n for _, n in heavy_counts))
-    heavy_part = nest_heavy_relations(enriched, keys, heavy, profile.json_options(), order, ranges).select(
-        *keys, F.lit(None).cast(nested_type).alias("partyRelations"), "relations_json", "relation_elements"
-    )
-    return light.unionByName(heavy_part)
+    thresholds = {"account_id": most_relations + 1} | ({} if hot_party_rows is None else {"party_id": hot_party_rows})
+    heavy = heavy_keys(relations, thresholds)
+    refuse_endless_accounts(relations, heavy.get("account_id"), keys, most_relations)
+    enriched = enrich_relations(relations, address_rows, join_keys, heavy.get("party_id"), hot_party_rows or HOT_PARTY_ROWS)
+    nested = nest_relations(enriched, keys, party_order=order)
+    return nested.withColumn("relation_elements", F.size("partyRelations").cast("int"))
 
 
 def build_events(
@@ -117,19 +91,18 @@ def build_events(
     by_load_date: bool = False,
     keep: tuple[str, ...] = (),
     hot_party_rows: int | None = HOT_PARTY_ROWS,
-    hot_account_rows: int | None = HOT_ACCOUNT_ROWS,
+    most_relations: int = MOST_RELATIONS,
 ) -> DataFrame:
     """One event row (eventHeader, keys, payload) per selected account row.
 
     With ``by_load_date`` an account row only receives relations of its own
     load date, and addresses only pair with relations of their load date.
-    ``relations_json`` and ``relation_elements`` travel along; see
-    :func:`ledgernest.operators.envelope.event_text`.
+    ``relation_elements``, the number of relations, travels along.
     """
     selected = accounts.where(F.col("active_ind") == 1) if profile.active_only else accounts
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
     carried = tuple(dict.fromkeys(("load_date",) + tuple(keep)))
-    nested = nested_relations(parties, addresses, profile, by_load_date, hot_party_rows, hot_account_rows)
+    nested = nested_relations(parties, addresses, profile, by_load_date, hot_party_rows, most_relations)
     return contract_events(
         conform_feed(selected, "accounts", profile.feed_profile), nested, keys, carried,
         profile, event_type, event_id, event_time,
@@ -160,8 +133,7 @@ def contract_events(
     """
     raw = accounts.select("account_id", *[c for c in carried if c != "account_id"], *CONTRACT_INPUTS)
     joined = attach_relations(raw, nested, keys)
-    side = tuple(c for c in SIDE_COLUMNS if c in joined.columns)
-    contracts = project_contracts(joined, keep=(*carried, "partyRelations", *side))
+    contracts = project_contracts(joined, keep=(*carried, "partyRelations", "relation_elements"))
     with_meta = attach_metadata(contracts, event_type)
     return assemble_events(with_meta, profile, event_id, event_time, keep=carried)
 
@@ -177,12 +149,12 @@ def build_messages(
     by_load_date: bool = False,
     keep: tuple[str, ...] = (),
     hot_party_rows: int | None = HOT_PARTY_ROWS,
-    hot_account_rows: int | None = HOT_ACCOUNT_ROWS,
+    most_relations: int = MOST_RELATIONS,
 ) -> DataFrame:
     """(key, value) messages, one per selected account row (``keep`` columns first)."""
     events = build_events(
         accounts, parties, addresses, profile, event_type, event_id, event_time, by_load_date, keep,
-        hot_party_rows, hot_account_rows,
+        hot_party_rows, most_relations,
     )
     return encode_messages(events, profile, keep=keep)
 

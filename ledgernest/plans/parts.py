@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.functions.changes import insert_change, tax_identifier, title_lines
-from ledgernest.operators.envelope import event_header, event_keys, event_text
+from ledgernest.operators.envelope import event_header, event_json, event_keys
 from ledgernest.operators.nesting import attach_metadata, attach_relations, left_join_skipping_null_keys, relation_counts
 from ledgernest.operators.projections import (
     CONTRACT_FIELDS,
@@ -105,7 +105,7 @@ def event_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = build_events(*read_feeds(spark, tables_dir))
     return events.select(
         F.col("payload.contractIdentifier.newValue").alias("account_id"),
-        event_text(events).alias("event"),
+        event_json().alias("event"),
     )
 
 
@@ -131,7 +131,7 @@ def nest_party_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nested.select(
         "account_id",
         F.col("relation_elements").alias("n_elements"),
-        F.coalesce(F.col("relations_json"), _json(F.col("partyRelations"))).alias("relations"),
+        _json(F.col("partyRelations")).alias("relations"),
     )
 
 

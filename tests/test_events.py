@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgernest.plans import events
 from ledgernest.plans.events import build_messages
-from ledgernest.profiles import text_profile
+from ledgernest.profiles import TYPED, text_profile
 from ledgernest.sources.feeds import read_feeds
 from ledgernest.storage import checkpoint_root
 from tests import brute
@@ -201,34 +201,31 @@ def test_catalog_never_replaces_existing_tables(spark, tables):
     assert spark.table("ln_managed_db.accounts").count() == 1
 
 
-@pytest.mark.parametrize("by_date", [False, True])
-def test_heavy_accounts_nested_by_range_give_same_messages(spark, data_root, by_date):
+def test_any_number_of_hot_parties(spark, data_root):
     import os
 
-    from ledgernest.plans.events import nested_relations
-
-    tables = os.path.join(data_root, "odd")
-    accounts, parties, addresses = read_feeds(spark, tables)
-    fixed = dict(event_id=F.lit("ID"), event_time=F.lit(None).cast("timestamp"), by_load_date=by_date)
-    if by_date:
-        fixed["keep"] = ("load_date",)
-    plain = build_messages(accounts, parties, addresses, hot_account_rows=None, **fixed)
-    ranged = build_messages(accounts, parties, addresses, hot_account_rows=5, **fixed)
-    assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, ranged.collect()))
-    heavy = nested_relations(parties, addresses, by_load_date=by_date, hot_account_rows=5)
-    assert heavy.where("relations_json is not null").count() > 0
+    accounts, parties, addresses = read_feeds(spark, os.path.join(data_root, "sf0.001"))
+    assert parties.select("party_id").distinct().count() > 1000
+    for profile in (TYPED, text_profile("+05:30")):
+        fixed = dict(event_id=F.lit("ID"), event_time=F.lit(None).cast("timestamp"), profile=profile)
+        plain = build_messages(accounts, parties, addresses, hot_party_rows=None, **fixed)
+        salted = build_messages(accounts, parties, addresses, hot_party_rows=1, **fixed)
+        assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, salted.collect()))
 
 
-def test_heavy_accounts_in_text_profile(spark, data_root):
+def test_accounts_too_large_for_one_event_are_named(spark, data_root):
     import os
 
-    tables = os.path.join(data_root, "odd")
-    accounts, parties, addresses = read_feeds(spark, tables)
-    profile = text_profile("+05:30")
-    fixed = dict(event_id=F.lit("ID"), event_time=F.lit(None).cast("timestamp"), profile=profile)
-    plain = build_messages(accounts, parties, addresses, hot_account_rows=None, **fixed)
-    ranged = build_messages(accounts, parties, addresses, hot_account_rows=5, hot_party_rows=50, **fixed)
-    assert collections.Counter(map(tuple, plain.collect())) == collections.Counter(map(tuple, ranged.collect()))
+    accounts, parties, addresses = read_feeds(spark, os.path.join(data_root, "odd"))
+    counts = {r.account_id: r["count"] for r in parties.where("account_id IS NOT NULL").groupBy("account_id").count().collect()}
+    largest = max(counts, key=counts.get)
+    with pytest.raises(ValueError, match=str(largest)):
+        build_messages(accounts, parties, addresses, most_relations=counts[largest] - 1)
+    assert build_messages(accounts, parties, addresses, most_relations=counts[largest]).count() == accounts.count()
+    # Under one load date, no account of the set has as many relations as its largest one has in all.
+    daily = parties.where("account_id IS NOT NULL").groupBy("load_date", "account_id").count().agg({"count": "max"}).first()[0]
+    assert daily < counts[largest]
+    build_messages(accounts, parties, addresses, by_load_date=True, most_relations=daily)
 
 
 def test_publishing_without_connector_fails_loudly(spark, tables, scratch):

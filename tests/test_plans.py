@@ -65,7 +65,7 @@ def test_metadata_needs_no_join(spark, data_root):
 
 
 def test_heavy_keys_match_counts(spark, data_root):
-    from ledgernest.operators.nesting import heavy_keys, heavy_keys_of
+    from ledgernest.operators.nesting import heavy_keys
     from tests.oracle import duckdb_rows
 
     tables = os.path.join(data_root, "odd")
@@ -74,8 +74,8 @@ def test_heavy_keys_match_counts(spark, data_root):
         "SELECT party_id, count(*) FROM parties WHERE party_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 40", tables)
     _, accounts_want = duckdb_rows(
         "SELECT account_id, count(*) FROM parties WHERE account_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 15", tables)
-    found = heavy_keys_of(parties, {"party_id": 40, "account_id": 15}, 1000)
-    assert sorted(found["party_id"]) == sorted(parties_want)
-    assert sorted(found["account_id"]) == sorted(accounts_want)
-    assert set(heavy_keys(parties, "party_id", 40, 1000)) == {p for p, _ in parties_want}
-    assert heavy_keys_of(parties, {"party_id": 10**9}, 10) == {"party_id": []}
+    found = heavy_keys(parties, {"party_id": 40, "account_id": 15})
+    assert sorted(map(tuple, found["party_id"].collect())) == sorted(parties_want)
+    assert sorted(map(tuple, found["account_id"].collect())) == sorted(accounts_want)
+    assert heavy_keys(parties, {"party_id": 10**9}) == {}
+    assert list(heavy_keys(parties, {"party_id": 40, "account_id": parties.count()})) == ["party_id"]
