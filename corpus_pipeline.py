@@ -40,8 +40,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the token ids of the documents into sequences of 2,048 tokens."""
-    return packing.pack(packing.token_pieces(docs))
+    """Packs the token ids of the documents into sequences of 2,048 tokens.
+
+    Each row is a piece of a document with its ``ids`` and its place: a sequence
+    is the ids of its pieces in the order of ``offset``.
+    """
+    return packing.pack(packing.token_pieces(docs, with_ids=True))
 
 
 STAGES = [
