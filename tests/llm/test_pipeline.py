@@ -35,3 +35,10 @@ def test_result_holds_the_token_ids(packed):
         assert r.sequence_id == 0 and r.offset == at and len(r.ids) == r.length > 10
         assert zlib.crc32(np.array(r.ids, np.uint32)) == r.ids_crc32
         at += r.length
+
+
+def test_every_row_counts_once_whatever_its_doc_id(packed):
+    # made up: a row loaded twice, one doc_id with two texts, and texts without a doc_id, one of them twice
+    rows = packed([(1, TEXTS[0]), (1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[2]), (None, TEXTS[3]), (None, TEXTS[3])])
+    assert sorted(str(r.doc_id) for r in rows) == ["1", "1", "None", "None"]
+    assert len({r.ids_crc32 for r in rows}) == 4
