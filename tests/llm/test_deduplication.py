@@ -110,17 +110,31 @@ def test_benchmark_leaks(spark, data_root, corpus, odd):
     # made-up items: an odd one of each kind, and part of the very long text
     more = spark.createDataFrame([(1000 + k, t) for k, t in enumerate([*ODD_TEXTS[:9], " ".join(ODD_TEXTS[9].split()[500:1500])])], "item_id bigint, text string")
 
-    def shingles(text):
-        words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").lower().encode())
-        return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} - {()}
+    def words_of(text):
+        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").lower().encode())
+
+    def shingles(words, size):
+        return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} - {()}
 
     for docs, wanted in ((corpus, items), (odd, more)):
-        texts = {r.doc_id: shingles(r.text) for r in docs.collect()}
-        sets = {r.item_id: shingles(r.text) for r in wanted.collect()}
-        want = {(d, i): len(a & b) / len(b) for d, a in texts.items() for i, b in sets.items() if b and len(a & b) >= 0.8 * len(b)}
+        texts = {(r.doc_id, size): shingles(words_of(r.text), size) for r in docs.collect() for size in range(1, 6)}
+        sizes = {r.item_id: min(5, len(words_of(r.text))) for r in wanted.collect()}
+        sets = {(r.item_id, sizes[r.item_id]): shingles(words_of(r.text), sizes[r.item_id]) for r in wanted.collect() if sizes[r.item_id]}
+        want = {(d, i): len(a & b) / len(b) for (d, n), a in texts.items() for (i, size), b in sets.items() if n == size and len(a & b) >= 0.8 * len(b)}
         assert want and {(r.doc_id, r.item_id): r.containment for r in decontamination.contained_items(docs, wanted).collect()} == want
 
 
+def test_short_items_inside_long_documents(spark):
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in rng.permutation(60_000)]
+    texts = [words[k : k + 300] for k in range(0, len(words), 300)]
+    docs = spark.createDataFrame(rows_of([" ".join(t) for t in texts]), SCHEMA)
+    # made-up items of one to eight words, from a document's beginning and from further on
+    items = [(k, " ".join(t[at : at + 1 + k % 8])) for k, (t, at) in enumerate((t, at) for t in texts for at in (3, 7, 150))]
+    found = decontamination.contained_items(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.item_id, r.doc_id, r.containment) for r in found) == [(k, 1 + k // 3, 1.0) for k, _ in items]
+
+
 def test_empty_tables(spark, nothing, corpus):
     assert simhash.near_duplicates(nothing).count() == 0
     assert line_dedup.without_repeated_lines(nothing).count() == 0
