@@ -1,8 +1,11 @@
 """Finding passages that stand in earlier documents, wherever they start.
 
-Texts are cut where a gear rolling hash of the last 16 bytes is small, so equal
-passages are cut alike however much text stands before them.  Chunks are
-compared by their digests; neighbouring repeated chunks form a repeated passage.
+Texts are cut where a gear rolling hash of the last 16 bytes is the smallest
+within some 48 places, so equal passages are cut alike however much text stands
+before them, and any of 112 bytes or more have a whole chunk in common.  Chunks are
+compared by their digests; neighbouring repeated chunks form a repeated run.  A
+passage seldom starts and ends with a chunk, so each run is then compared byte by
+byte with the earlier text, to where the common passage really starts and ends.
 """
 
 from __future__ import annotations
@@ -21,42 +24,52 @@ from ledgernest.llm.workers import prepare_workers
 from ledgernest.storage import checkpoint_root
 
 WINDOW = 16
-# A multiple of the usual lengths of a word with its space.
-LONGEST_CHUNK = 60
-_GEAR = np.random.default_rng(5).integers(0, 1 << 16, 256, dtype=np.uint16)
+# Places of which the one with the smallest hash is a cut.  A multiple of the usual lengths of a word with its space.
+PLACES = 48
+# How far a run is followed beyond its chunks; equal text that goes on for longer has another equal chunk.
+REACH = WINDOW + 3 * PLACES
+_GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
+_NEVER = np.uint64((1 << 32) - 1)
 
 
-def chunk_starts(data: np.ndarray, starts: np.ndarray, mean_bytes: int = 24) -> np.ndarray:
-    """Where chunks start: at every text, and at characters before which the rolling hash is small.
+def chunk_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where chunks start: at every text, and at the smallest hash of any PLACES places in a row.
 
-    A place within half a window of another such place does not count.  A chunk
-    of more than LONGEST_CHUNK bytes is cut again, counting from its start; this
-    also cuts a word that is repeated over and over into equal chunks.
+    Chunks have about half as many bytes on average.  Where text repeats itself
+    within PLACES bytes, the same hash is smallest again and again; chunks then
+    hold as many repeats as fill PLACES bytes.
     """
-    rolling = _GEAR[data]
-    for k in (1, 2, 4, 8):  # the hash of the last 1, 2, 4, 8 and then 16 bytes
-        rolling[k:] = rolling[k:] + (rolling[:-k] << np.uint16(k))
-    small = rolling < (1 << 16) // mean_bytes
-    seen = np.cumsum(small, dtype=np.int64)
-    recent = seen - np.concatenate([np.zeros(min(WINDOW // 2, len(seen)), np.int64), seen[: -WINDOW // 2]])
-    cut = np.flatnonzero(small & (recent == 1)) + 1
-    cut = cut[cut < len(data)]
-    cut = cut[(data[cut] & 0xC0) != 0x80]  # a character is not cut in two
-    text = np.searchsorted(starts, cut, "right") - 1
     first = np.zeros(len(data) + 1, bool)
-    first[cut[cut - starts[text] >= WINDOW + WINDOW // 2]] = True  # nothing before the text has a say
     first[starts] = True
-    begins = np.flatnonzero(first[:-1])
-    more = (np.diff(np.append(begins, len(data))) - 1) // LONGEST_CHUNK
-    extra = np.repeat(begins, more) + LONGEST_CHUNK * (1 + np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more))
-    for _ in range(3):
-        extra += (data[np.minimum(extra, len(data) - 1)] & 0xC0) == 0x80
-    first[extra] = True
+    if len(data) > PLACES:
+        rolling = _GEAR[data]
+        for k in (1, 2, 4, 8):  # the hash of the last 1, 2, 4, 8 and then 16 bytes
+            rolling[k:] = rolling[k:] + (rolling[:-k] << np.uint32(k))
+        values = rolling[:-1].astype(np.uint64)  # of a cut after each byte but the last
+        values[(data[1:] & 0xC0) == 0x80] = _NEVER  # a character is not cut in two
+        for k in range(WINDOW - 1):  # nothing before the text has a say
+            values[np.minimum(starts[:-1] + k, len(values) - 1)] = _NEVER
+        least, width = values << np.uint64(32) | np.arange(len(values), dtype=np.uint64), 1
+        while width < PLACES and len(least) > 1:
+            step = min(width, PLACES - width, len(least) - 1)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        least = least[np.append(True, least[1:] != least[:-1])]
+        least = least[least >> np.uint64(32) != _NEVER]
+        cut, value = (least & _NEVER).astype(np.int64), least >> np.uint64(32)
+        if len(cut):
+            apart = np.diff(cut, append=cut[-1] + PLACES)
+            fresh = np.append(True, (value[1:] != value[:-1]) | (apart[:-1] >= PLACES))
+            begin = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+            first[cut[(np.arange(len(cut)) - begin) % -(-PLACES // apart[begin]) == 0] + 1] = True
     return np.flatnonzero(first[:-1])
 
 
-def chunks(docs: DataFrame, mean_bytes: int = 24) -> DataFrame:
-    """(digest, doc_id, start, length) of every chunk, in UTF-8 bytes."""
+def chunks(docs: DataFrame) -> DataFrame:
+    """(digest, doc_id, start, length) of every chunk, in UTF-8 bytes.
+
+    The digest is that of the chunk with the WINDOW bytes before it, as a chunk
+    itself can be as short as one character.
+    """
     prepare_workers(docs.sparkSession)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,11 +79,11 @@ def chunks(docs: DataFrame, mean_bytes: int = 24) -> DataFrame:
                 own, at = data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
                 if not len(own):
                     continue
-                begins = chunk_starts(own, at, mean_bytes)
+                begins = chunk_starts(own, at)
                 ends = np.append(begins[1:], len(own))
                 text = np.searchsorted(at, begins, "right") - 1
                 yield pa.RecordBatch.from_pydict({
-                    "digest": pa.array(word_hashes(own, begins, ends).view(np.int64)),
+                    "digest": pa.array(word_hashes(own, np.maximum(begins - WINDOW, at[text]), ends).view(np.int64)),
                     "doc_id": batch["doc_id"].slice(first, last - first).take(pa.array(text)),
                     "start": pa.array(begins - at[text], pa.int32()), "length": pa.array(ends - begins, pa.int32()),
                 })
@@ -79,16 +92,56 @@ def chunks(docs: DataFrame, mean_bytes: int = 24) -> DataFrame:
     return texts.where("doc_id IS NOT NULL").mapInArrow(rows, "digest bigint, doc_id bigint, start int, length int")
 
 
-def repeated_passages(docs: DataFrame, min_bytes: int = 150, mean_bytes: int = 24) -> DataFrame:
-    """(doc_id, start, length, source_doc_id): passages whose chunks all stand earlier, by doc_id and then by place.
-
-    Offsets are UTF-8 bytes.  A passage has at least ``min_bytes`` in whole
-    chunks; it may go on for part of a chunk on either side.  ``source_doc_id``
-    is the smallest document that first has one of the chunks.  Rows without a
-    doc_id or text have no passages.
+def _alike(a: bytes, b: bytes) -> int:
+    """How many bytes are the same from the start of both."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes before and after each of a text's spans."""
+    for batch in batches:
+        rows = []
+        for doc_id, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans")), strict=True):
+            data = text.encode()
+            rows += [(doc_id, s["start"], s["end"], data[max(0, s["start"] - REACH) : s["start"]], data[s["end"] : s["end"] + REACH]) for s in spans]
+        names = ["source_doc_id", "source_start", "source_end", "before", "after"]
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+
+
+def _extended(data: bytes, parts: list[dict], min_bytes: int) -> list[list[int]]:
+    """[start, end, source] of a text's passages: its runs with what they share around them, overlapping ones joined."""
+    runs: dict[int, list[int]] = {}
+    for part in parts:
+        start = part["start"] - _alike(data[max(0, part["start"] - REACH) : part["start"]][::-1], part["before"][::-1])
+        end = part["end"] + _alike(data[part["end"] : part["end"] + REACH], part["after"])
+        while data[start] & 0xC0 == 0x80:  # a character is not cut in two
+            start += 1
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end -= 1
+        run = runs.setdefault(part["gap"], [start, end, part["source_doc_id"]])
+        run[:] = min(run[0], start), max(run[1], end), min(run[2], part["source_doc_id"])
+    passages: list[list[int]] = []
+    for start, end, source in sorted(run for run in runs.values() if run[1] - run[0] >= min_bytes):
+        if passages and start < passages[-1][1]:
+            passages[-1][1:] = max(end, passages[-1][1]), min(source, passages[-1][2])
+        else:
+            passages.append([start, end, source])
+    return passages
+
+
+def repeated_passages(docs: DataFrame, min_bytes: int = 150) -> DataFrame:
+    """(doc_id, start, length, source_doc_id): passages of at least ``min_bytes`` that stand earlier, by doc_id and then by place.
+
+    Offsets are UTF-8 bytes.  A passage is a run of chunks that all stand
+    earlier, with the bytes on either side that also stand around them there.
+    Passages of one document do not overlap.  ``source_doc_id`` is the smallest
+    document that first has one of the chunks.  Rows without a doc_id or text
+    have no passages; doc_id must be unique.
     """
     checkpoint_root(docs.sparkSession)
-    cut = chunks(docs, mean_bytes)
+    cut = chunks(docs)
     repeated = cut.groupBy("digest").count().where("count > 1").select("digest")
     copies = cut.join(repeated, "digest").checkpoint()
     firsts = copies.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
@@ -96,10 +149,29 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 150, mean_bytes: int = 2
     order = Window.partitionBy("doc_id").orderBy("start")
     # Chunks that follow one another differ from the bytes covered so far by the same amount.
     gap = F.col("start") - F.coalesce(F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    passages = later.withColumn("gap", gap).groupBy("doc_id", "gap").agg(
-        F.min("start").alias("start"), F.sum("length").cast("int").alias("length"), F.min("first.doc_id").alias("source_doc_id")
+    # The parts of a run that stand in one earlier place.
+    parts = later.withColumn("gap", gap).groupBy("doc_id", "gap", F.col("first.doc_id").alias("source_doc_id"), (F.col("first.start") - F.col("start")).alias("shift")).agg(
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end")
     )
-    return passages.where(F.col("length") >= min_bytes).select("doc_id", "start", "length", "source_doc_id")
+    parts = parts.withColumns({"source_start": F.col("start") + F.col("shift"), "source_end": F.col("end") + F.col("shift")}).drop("shift").checkpoint()
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    sources = parts.groupBy(F.col("source_doc_id").alias("doc_id")).agg(F.collect_set(F.struct(F.col("source_start").alias("start"), F.col("source_end").alias("end"))).alias("spans"))
+    around = texts.join(sources, "doc_id").mapInArrow(_surroundings, "source_doc_id bigint, source_start int, source_end int, before binary, after binary")
+    known = parts.join(around, ["source_doc_id", "source_start", "source_end"])
+    by_text = known.groupBy("doc_id").agg(F.collect_list(F.struct("gap", "start", "end", "source_doc_id", "before", "after")).alias("parts"))
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (doc_id, start, end - start, source)
+                for doc_id, text, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "parts")), strict=True)
+                for start, end, source in _extended(text.encode(), own, min_bytes)
+            ]
+            if rows:
+                types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["doc_id", "start", "length", "source_doc_id"])
+
+    return texts.join(by_text, "doc_id").mapInArrow(passages, "doc_id bigint, start int, length int, source_doc_id bigint")
 
 
 def _cut_out(text: pd.Series, spans: pd.Series) -> pd.Series:

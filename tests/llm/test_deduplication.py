@@ -101,6 +101,23 @@ def test_repeated_passages(spark):
     assert all(rest[k] == texts[k - 1] for k in range(1, 32)) and rest[41] == ""
 
 
+def test_passages_end_where_the_texts_differ(spark):
+    rng = np.random.default_rng(6)
+
+    def prose(n):
+        return " ".join("".join(rng.choice(list("abcdefghiéß"), rng.integers(2, 6))) for _ in range(n))
+
+    def cut_to(text, n):
+        return text.encode()[:n].decode(errors="ignore")
+
+    passages = [cut_to(prose(80), n) for n in [152] * 60 + [140] * 20]
+    texts = [f"{prose(40)} <{p}> {prose(40)}" for p in passages] + [f"{prose(30)} ({p}) {prose(30)}" for p in passages]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()
+    assert sorted((r.doc_id, r.source_doc_id) for r in found) == [(81 + k, 1 + k) for k in range(60)]
+    for r in found:
+        assert texts[r.doc_id - 1].encode()[r.start : r.start + r.length].decode() == passages[r.doc_id - 81]
+
+
 def test_odd_rows_have_repeated_passages(odd):
     assert {r.doc_id for r in substring_dedup.repeated_passages(odd).collect()} <= {9, 10}
 
