@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgernest.llm.tokens import release_encoders, slices
-from ledgernest.llm.words import LETTERS, lowered, word_spans
+from ledgernest.llm.words import LETTERS, distinct_words, lowered
 from ledgernest.llm.workers import prepare_workers
 
 LONGEST_GRAM = 4
@@ -25,16 +25,6 @@ LONGEST_GRAM = 4
 REMEMBERED_WORDS = 150_000
 
 
-def _words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """(the words of all texts in a row, each text's first word plus the end)."""
-    begins, ends, first = word_spans(data, starts, LETTERS)
-    # Every second range between the bounds is a word.
-    bounds = np.empty(2 * len(begins) + 1, np.int64)
-    bounds[:-1:2], bounds[1::2], bounds[-1] = begins, ends, len(data)
-    ranges = pa.Array.from_buffers(pa.large_binary(), 2 * len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    return ranges.take(pa.array(np.arange(0, 2 * len(begins), 2))).dictionary_encode(), first
-
-
 def grams(word: str, n: int) -> list[str]:
     """Character n-grams of a word between spaces, so that its start and end show."""
     marked = f" {word} "
@@ -89,7 +79,7 @@ class LanguageModel:
 
     def predict(self, data: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
         """(language or ``und``, share of the best language in the posterior) of each text."""
-        words, first = _words(data, starts)
+        words, _, first = distinct_words(data, starts, LETTERS)
         distinct = words.dictionary.to_pylist()
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:
             self._forget()
@@ -130,7 +120,7 @@ def train(labelled: DataFrame, rows_per_language: int = 4_000, terms: int = 50_0
         release_encoders()  # counts and models need the room if this worker encoded texts before
         for batch in batches:
             data, starts = lowered(batch["text"])
-            words, first = _words(data, starts)
+            words, _, first = distinct_words(data, starts, LETTERS)
             distinct, each = [w.decode() for w in words.dictionary.to_pylist()], words.indices.to_numpy(zero_copy_only=False)
             languages = np.repeat(np.array(batch["lang"].to_pylist(), object), np.diff(first))
             counts: Counter = Counter()

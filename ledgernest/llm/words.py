@@ -48,6 +48,16 @@ def word_spans(data: np.ndarray, starts: np.ndarray, kind: np.ndarray = LETTERS_
     return first, np.flatnonzero(ends), np.searchsorted(first, starts, "left")
 
 
+def distinct_words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """(the words of all texts in a row, where each begins, each text's first word plus the end)."""
+    begins, ends, first = word_spans(data, starts, kind)
+    # Every second range between the bounds is a word.
+    bounds = np.empty(2 * len(begins) + 1, np.int64)
+    bounds[:-1:2], bounds[1::2], bounds[-1] = begins, ends, len(data)
+    ranges = pa.Array.from_buffers(pa.large_binary(), 2 * len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return ranges.take(pa.array(np.arange(0, 2 * len(begins), 2))).dictionary_encode(), begins, first
+
+
 @functools.lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
@@ -59,7 +69,7 @@ _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=n
 
 def word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes (a polynomial over random byte values), equal for equal words."""
-    powers, inverses = _powers(max(HASHED_BYTES, len(data)))
+    powers, inverses = _powers(max(HASHED_BYTES, 1 << len(data).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64)])
     return mixed((sums[ends] - sums[begins]) * inverses[begins])
 
