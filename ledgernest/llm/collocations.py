@@ -2,7 +2,8 @@
 
 Counting goes by phrase length: a phrase can only be frequent if all shorter
 phrases inside it are, so each pass over the texts counts what the last one left
-possible.
+possible.  These passes count short names of phrases.  A last pass counts the
+phrases themselves, so that two with one name can't mix.
 
 The frequent phrases are then written as two sorted streams, one by their words
 from the first to the last, one from the last to the first.  In the first stream
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import slices, text_buffers
-from ledgernest.llm.words import byte_class, distinct_words, mixed, shingle_hashes, word_hashes
+from ledgernest.llm.words import BASE, byte_class, distinct_words, mixed, word_hashes, word_spans
 from ledgernest.llm.workers import prepare_workers, return_freed_memory
 from ledgernest.storage import checkpoint_root, fresh_dir
 
@@ -36,94 +37,68 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 SLICE_BYTES = 1 << 22
 # The frequent phrases of one length as a table of this many bits, whatever their number.  Two phrases may
 # share a bit, which only means that a rare one is counted too.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
 # Spark's bitmap aggregate makes pieces of this many bits.
 PIECE_BITS = 1 << 15
 
 
-def _hashes(words: pa.DictionaryArray, first: np.ndarray, language: np.ndarray, size: int) -> np.ndarray:
-    """The bit of each run of ``size`` words; ``language`` holds a number for each text."""
-    _, bounds, data = words.dictionary.buffers()
-    bounds = np.frombuffer(bounds, np.int64)[: len(words.dictionary) + 1]
-    each = word_hashes(np.frombuffer(data or b"", np.uint8), bounds[:-1], bounds[1:])[words.indices.to_numpy(zero_copy_only=False)]
-    runs, before = shingle_hashes(each, first, size)
-    return mixed(runs ^ np.repeat(language.astype(np.uint64), np.diff(before))) % np.uint64(FILTER_BITS)
-
+def _runs(data: np.ndarray, starts: np.ndarray, languages: np.ndarray, sizes: range, filters: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.DictionaryArray]]:
+    """(size, where its runs start, their names, all words) for the runs of words of each size that may be frequent.
 
-def _count_slice(data: np.ndarray, starts: np.ndarray, languages: np.ndarray, sizes: range, known: tuple[int, np.ndarray] | None) -> Iterator[dict]:
-    """Counts of the phrases of each size whose shorter phrases may all be frequent."""
+    ``languages`` has a number for each text.  ``filters`` holds, by size, the
+    runs known to be frequent; a longer run must consist of such runs.
+    """
     words, begins, first = distinct_words(data, starts, WORD)
     if not len(words):
         return
+    _, bounds, letters = words.dictionary.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[: len(words.dictionary) + 1]
+    each = word_hashes(np.frombuffer(letters, np.uint8), bounds[:-1], bounds[1:])[words.indices.to_numpy(zero_copy_only=False)]
     text = np.repeat(np.arange(len(starts) - 1), np.diff(first))
-    piece = np.cumsum(ENDS[data])[begins] + text
-    word, (names, language) = words.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.unique(languages, return_inverse=True)
-    codes, possible = language[text] * len(words.dictionary) + word, np.ones(len(word), bool)
-    if known:
-        width, bits = known
-        at = _hashes(words, first, languages, width)
-        # A run that goes beyond its text has no bit of its own; the piece rules it out.
-        runs = np.maximum(np.diff(first) - width + 1, np.minimum(np.diff(first), 1))
-        places = np.arange(runs.sum()) + np.repeat(first[:-1] - (np.cumsum(runs) - runs), runs)
-        possible[:] = False
-        possible[places] = bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
+    piece, language = np.cumsum(ENDS[data])[begins] + text, languages.astype(np.uint64)[text]
+    run, fits = each, np.ones(len(each), bool)
     for size in range(1, sizes[-1] + 1):
-        here = len(word) - size + 1
-        if here <= 0:
-            return
-        if size > 1:  # one number for each phrase of this size, from that of its beginning and its last word
-            codes = np.unique(codes[:here], return_inverse=True)[1] * len(words.dictionary) + word[size - 1 :]
-        if size not in sizes:
-            continue
-        fits = piece[:here] == piece[size - 1 :]
-        for k in range(size - known[0] + 1 if known else 0):
-            fits &= possible[k : k + here]
+        if size > 1:
+            run = run[:-1] * BASE + each[size - 1 :]
+            fits = fits[:-1] & fits[1:] & (piece[: len(run)] == piece[size - 1 :])
         at = np.flatnonzero(fits)
-        _, places, counts = np.unique(codes[at], return_index=True, return_counts=True)
-        places = at[places]
-        parts = [words.dictionary.take(pa.array(word[places + k])) for k in range(size)]
-        phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if size > 1 else parts[0]
-        yield {"language": names[language[text[places]]], "phrase": phrase.cast(pa.large_string()).cast(pa.string()), "count": counts}
-
-
-def _counted(docs: DataFrame, sizes: range, known: tuple[int, np.ndarray] | None) -> DataFrame:
-    """(lang, phrase, count) of all phrases of ``sizes`` words that may be frequent; with single words, a null phrase counts them all."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return_freed_memory()
-        for batch in batches:
-            data, starts = text_buffers(batch["text"])
-            hashes = batch["hash"].to_numpy()
-            names = dict(zip(hashes.tolist(), batch["lang"].to_pylist(), strict=True))
-            for first, last in slices(starts, SLICE_BYTES):
-                own = starts[first : last + 1]
-                for found in _count_slice(_LOWER[data[own[0] : own[-1]]], own - own[0], hashes[first:last], sizes, shared.value):
-                    lang = pa.array([names[h] for h in found["language"].tolist()], pa.string())
-                    yield pa.RecordBatch.from_arrays([lang, found["phrase"], pa.array(found["count"], pa.int64())], ["lang", "phrase", "count"])
-                    if sizes[0] == 1:
-                        number, place = np.unique(found["language"], return_inverse=True)
-                        totals = np.bincount(place, found["count"], len(number)).astype(np.int64)
-                        lang = pa.array([names[h] for h in number.tolist()], pa.string())
-                        yield pa.RecordBatch.from_arrays([lang, pa.nulls(len(number), pa.string()), pa.array(totals)], ["lang", "phrase", "count"])
-
-    return docs.mapInArrow(counted, "lang string, phrase string, count bigint")
-
-
-def _filter(frequent: DataFrame, size: int) -> tuple[int, np.ndarray]:
-    """(words of a phrase, a bit for each frequent phrase of so many words); at most ``FILTER_BITS`` reach the driver."""
-
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, _, first = distinct_words(*text_buffers(batch["phrase"]), WORD)
-            yield pa.RecordBatch.from_arrays([pa.array(_hashes(words, first, batch["hash"].to_numpy(), size).astype(np.int64))], ["bit"])
-
-    phrases = frequent.where("phrase IS NOT NULL").select("phrase", F.xxhash64("lang").alias("hash")).mapInArrow(bits, "bit bigint")
-    pieces = phrases.groupBy(F.floor(F.col("bit") / PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(F.col("bit") % PIECE_BITS).alias("bits"))
+        names = mixed(run[at] ^ language[at])
+        if size <= len(filters):
+            bit = names % np.uint64(FILTER_BITS)
+            known = (filters[size - 1][bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            fits[at[~known]] = False
+            at, names = at[known], names[known]
+        if size in sizes:
+            yield size, at, names, words
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """(lower-cased texts in a row, where each starts plus the end, their rows)."""
+    return_freed_memory()
+    for batch in batches:
+        data, starts = text_buffers(batch["text"])
+        for first, last in slices(starts, SLICE_BYTES):
+            own = starts[first : last + 1]
+            yield _LOWER[data[own[0] : own[-1]]], own - own[0], batch.slice(first, last - first)
+
+
+def _frequent_names(texts: DataFrame, sizes: range, filters: list[np.ndarray], min_count: int) -> np.ndarray:
+    """A bit for each frequent run of ``sizes`` words, by its name; no more than ``FILTER_BITS`` reach the driver."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, starts, rows in _slices(batches):
+            for _, _, names, _ in _runs(data, starts, rows["hash"].to_numpy(), sizes, shared.value):
+                found = np.unique(names, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found[0].view(np.int64)), pa.array(found[1], pa.int64())], ["name", "count"])
+
+    frequent = texts.mapInArrow(named, "name bigint, count bigint").groupBy("name").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    bit = frequent.select(F.col("name").bitwiseAND(FILTER_BITS - 1).alias("bit"))
+    pieces = bit.groupBy(F.floor(F.col("bit") / PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(F.col("bit") % PIECE_BITS).alias("bits"))
     table = np.zeros((FILTER_BITS // PIECE_BITS, PIECE_BITS // 8), np.uint8)
     for row in pieces.toLocalIterator():
         table[row["piece"]] = np.frombuffer(row["bits"], np.uint8)
-    return size, table.ravel()
+    return table.ravel()
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) -> DataFrame:
@@ -138,16 +113,31 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
     checkpoint_root(spark)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).where("text != ''")
     texts = texts.withColumn("hash", F.xxhash64("lang"))
-    known, levels = None, []
-    for sizes in (range(1, 2), range(2, 3), range(3, longest + 1)):
+    filters: list[np.ndarray] = []
+    for sizes in (range(1, 2), range(2, 3), range(3, 4), range(4, longest + 1)):
         if sizes and sizes[0] <= longest:
-            counts = _counted(texts, sizes, known).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-            levels.append(counts.where((F.col("count") >= min_count) | F.col("phrase").isNull()).checkpoint())
-            known = _filter(levels[-1], sizes[0]) if sizes[-1] < longest else None
-    frequent = levels[0]
-    for level in levels[1:]:
-        frequent = frequent.unionByName(level)
-    return frequent
+            filters += [_frequent_names(texts.select("text", "hash"), sizes, filters, min_count)] * len(sizes)
+    shared = spark.sparkContext.broadcast(filters)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, starts, rows in _slices(batches):
+            languages = rows["hash"].to_numpy()
+            numbers, language = np.unique(languages, return_inverse=True)
+            names = dict(zip(language.tolist(), rows["lang"].to_pylist(), strict=True))
+            _, _, first = word_spans(data, starts, WORD)
+            of_word = np.repeat(language, np.diff(first))
+            totals = np.bincount(of_word, minlength=len(numbers)).tolist()
+            yield pa.RecordBatch.from_pydict({"lang": [names[k] for k in names], "phrase": pa.nulls(len(names), pa.string()), "count": [totals[k] for k in names]})
+            for size, at, _, words in _runs(data, starts, languages, range(1, longest + 1), shared.value):
+                for k, name in names.items():
+                    own = at[of_word[at] == k]
+                    parts = [words.dictionary.take(words.indices.take(pa.array(own + j))) for j in range(size)]
+                    phrases = pc.value_counts(pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())))
+                    text = phrases.field("values").cast(pa.large_string()).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(text), pa.string()), text, phrases.field("counts")], ["lang", "phrase", "count"])
+
+    counts = texts.mapInArrow(counted, "lang string, phrase string, count bigint").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return counts.where((F.col("count") >= min_count) | F.col("phrase").isNull()).checkpoint()
 
 
 def _passed_counts(frequent: DataFrame, words: Column, longest: int, path: str) -> DataFrame:

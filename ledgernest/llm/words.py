@@ -13,8 +13,8 @@ from ledgernest.llm.tokens import text_buffers
 # Texts are hashed in slices of about this many bytes; the tables of powers are as long.
 HASHED_BYTES = 1 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -61,7 +61,7 @@ def distinct_words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray) -> tu
 @functools.lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
-        return tuple(np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)])) for base in (_BASE, _BASE_INVERSE))
+        return tuple(np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)])) for base in (BASE, _BASE_INVERSE))
 
 
 _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -94,5 +94,5 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     padded = np.append(words, np.zeros(size, np.uint64))
     total = np.zeros(len(at), np.uint64)
     for k in range(size):
-        total = total * _BASE + np.where(at + k < end, padded[at + k], np.uint64(0))
+        total = total * BASE + np.where(at + k < end, padded[at + k], np.uint64(0))
     return mixed(total), before
