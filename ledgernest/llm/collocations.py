@@ -2,8 +2,8 @@
 
 Counting goes by phrase length: a phrase can only be frequent if all shorter
 phrases inside it are, so each pass over the texts counts what the last one left
-possible.  These passes count short names of phrases.  A last pass counts the
-phrases themselves, so that two with one name can't mix.
+possible.  A phrase is first counted by a short name.  The next pass counts the
+phrases with frequent names by their words, so that two with one name can't mix.
 
 The frequent phrases are then written as two sorted streams, one by their words
 from the first to the last, one from the last to the first.  In the first stream
@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgernest.llm.hashing import BASE, mixed, word_hashes
 from ledgernest.llm.tokens import slices, text_buffers
-from ledgernest.llm.words import BASE, byte_class, distinct_words, mixed, word_hashes, word_spans
+from ledgernest.llm.words import byte_class, distinct_words, word_spans
 from ledgernest.llm.workers import prepare_workers, return_freed_memory
 from ledgernest.storage import checkpoint_root, fresh_dir
 
@@ -82,18 +83,49 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             yield _LOWER[data[own[0] : own[-1]]], own - own[0], batch.slice(first, last - first)
 
 
-def _frequent_names(texts: DataFrame, sizes: range, filters: list[np.ndarray], min_count: int) -> np.ndarray:
-    """A bit for each frequent run of ``sizes`` words, by its name; no more than ``FILTER_BITS`` reach the driver."""
+def _phrases(words: pa.DictionaryArray, at: np.ndarray, size: int) -> tuple[pa.Array, pa.Array]:
+    """(distinct phrases of ``size`` words that start at the given words, how often)."""
+    parts = [words.dictionary.take(words.indices.take(pa.array(at + k))) for k in range(size)]
+    found = pc.value_counts(pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())))
+    return found.field("values").cast(pa.large_string()).cast(pa.string()), found.field("counts")
+
+
+def _counted(texts: DataFrame, named: range, spelled: range, filters: list[np.ndarray]) -> DataFrame:
+    """(lang, phrase, name, count) of the runs of words that may be frequent.
+
+    Runs of ``named`` sizes only have a name, those of ``spelled`` sizes a
+    language and a phrase.  With single words, a row without both counts all
+    words of its language.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(filters)
+    columns = {"lang": pa.string(), "phrase": pa.string(), "name": pa.int64(), "count": pa.int64()}
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data, starts, rows in _slices(batches):
-            for _, _, names, _ in _runs(data, starts, rows["hash"].to_numpy(), sizes, shared.value):
-                found = np.unique(names, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found[0].view(np.int64)), pa.array(found[1], pa.int64())], ["name", "count"])
+    def batch(count: pa.Array, **given: pa.Array) -> pa.RecordBatch:
+        given["count"] = count
+        return pa.RecordBatch.from_arrays([given[c] if c in given else pa.nulls(len(count), kind) for c, kind in columns.items()], list(columns))
 
-    frequent = texts.mapInArrow(named, "name bigint, count bigint").groupBy("name").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    bit = frequent.select(F.col("name").bitwiseAND(FILTER_BITS - 1).alias("bit"))
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, starts, rows in _slices(batches):
+            languages = rows["hash"].to_numpy()
+            names = dict(zip(languages.tolist(), rows["lang"].to_pylist(), strict=True))
+            of_word = np.repeat(languages, np.diff(word_spans(data, starts, WORD)[2])) if len(spelled) else None
+            for size, at, runs, words in _runs(data, starts, languages, range(min([*named, *spelled]), 1 + max([*named, *spelled])), shared.value):
+                if size in named:
+                    found, counts = np.unique(runs, return_counts=True)
+                    yield batch(pa.array(counts, pa.int64()), name=pa.array(found.view(np.int64)))
+                    continue
+                for number, lang in names.items():
+                    if size == 1:
+                        yield batch(pa.array([int((of_word == number).sum())], pa.int64()), lang=pa.array([lang]))
+                    phrases, counts = _phrases(words, at[of_word[at] == number], size)
+                    yield batch(counts, lang=pa.array([lang] * len(counts), pa.string()), phrase=phrases)
+
+    return texts.mapInArrow(counted, "lang string, phrase string, name bigint, count bigint").groupBy("lang", "phrase", "name").agg(F.sum("count").alias("count"))
+
+
+def _filter(frequent: DataFrame) -> np.ndarray:
+    """A bit for each name; no more than ``FILTER_BITS`` reach the driver."""
+    bit = frequent.where("name IS NOT NULL").select(F.col("name").bitwiseAND(FILTER_BITS - 1).alias("bit"))
     pieces = bit.groupBy(F.floor(F.col("bit") / PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(F.col("bit") % PIECE_BITS).alias("bits"))
     table = np.zeros((FILTER_BITS // PIECE_BITS, PIECE_BITS // 8), np.uint8)
     for row in pieces.toLocalIterator():
@@ -102,7 +134,7 @@ def _frequent_names(texts: DataFrame, sizes: range, filters: list[np.ndarray], m
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) -> DataFrame:
-    """(lang, phrase, count) of all phrases of up to ``longest`` words that occur ``min_count`` times in texts of one language.
+    """(lang, phrase, count) of all phrases of up to ``longest`` words (3 at least) that occur ``min_count`` times in texts of one language.
 
     Words are lower-cased (A to Z) and joined by single spaces.  A null lang is
     ``und``, a null text is empty.  A row with a null phrase per language counts
@@ -114,30 +146,14 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).where("text != ''")
     texts = texts.withColumn("hash", F.xxhash64("lang"))
     filters: list[np.ndarray] = []
-    for sizes in (range(1, 2), range(2, 3), range(3, 4), range(4, longest + 1)):
-        if sizes and sizes[0] <= longest:
-            filters += [_frequent_names(texts.select("text", "hash"), sizes, filters, min_count)] * len(sizes)
-    shared = spark.sparkContext.broadcast(filters)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data, starts, rows in _slices(batches):
-            languages = rows["hash"].to_numpy()
-            numbers, language = np.unique(languages, return_inverse=True)
-            names = dict(zip(language.tolist(), rows["lang"].to_pylist(), strict=True))
-            _, _, first = word_spans(data, starts, WORD)
-            of_word = np.repeat(language, np.diff(first))
-            totals = np.bincount(of_word, minlength=len(numbers)).tolist()
-            yield pa.RecordBatch.from_pydict({"lang": [names[k] for k in names], "phrase": pa.nulls(len(names), pa.string()), "count": [totals[k] for k in names]})
-            for size, at, _, words in _runs(data, starts, languages, range(1, longest + 1), shared.value):
-                for k, name in names.items():
-                    own = at[of_word[at] == k]
-                    parts = [words.dictionary.take(words.indices.take(pa.array(own + j))) for j in range(size)]
-                    phrases = pc.value_counts(pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())))
-                    text = phrases.field("values").cast(pa.large_string()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(text), pa.string()), text, phrases.field("counts")], ["lang", "phrase", "count"])
-
-    counts = texts.mapInArrow(counted, "lang string, phrase string, count bigint").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return counts.where((F.col("count") >= min_count) | F.col("phrase").isNull()).checkpoint()
+    levels = []
+    # Each pass spells the phrases whose names the last pass found frequent.  From three words on few are left.
+    for named, spelled in ((range(1, 2), range(0)), (range(2, 3), range(1, 2)), (range(3, 4), range(2, 3)), (range(0), range(3, longest + 1))):
+        counts = _counted(texts, named, spelled, filters)
+        levels.append(counts.where((F.col("count") >= min_count) | (F.col("phrase").isNull() & F.col("name").isNull())).checkpoint())
+        filters = [*filters, _filter(levels[-1])] if len(named) else filters
+    spelled = levels[1].unionByName(levels[2]).unionByName(levels[3])
+    return spelled.where("name IS NULL").select("lang", "phrase", "count")
 
 
 def _passed_counts(frequent: DataFrame, words: Column, longest: int, path: str) -> DataFrame:
