@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgernest.llm.hashing import HASHED_BYTES, word_hashes
 from ledgernest.llm.tokens import slices
-from ledgernest.llm.words import HASHED_BYTES, lowered, shingle_hashes, word_hashes, word_spans
+from ledgernest.llm.words import lowered, shingle_hashes, word_spans
 from ledgernest.llm.workers import return_freed_memory, prepare_workers
 
 PERMUTATIONS = 64

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgernest.llm.hashing import HASHED_BYTES, mixed, word_hashes
 from ledgernest.llm.tokens import slices
-from ledgernest.llm.words import HASHED_BYTES, lowered, mixed, word_hashes, word_spans
+from ledgernest.llm.words import lowered, word_spans
 from ledgernest.llm.workers import prepare_workers
 
 SAMPLES = 64

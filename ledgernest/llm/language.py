@@ -34,20 +34,20 @@ def grams(word: str, n: int) -> list[str]:
 class LanguageModel:
     """Log frequencies of words and n-grams per language."""
 
-    def __init__(self, counts: list[tuple[int, str, str, int]]):
-        """``counts`` holds (n-gram length or 0 for words, language, term, count)."""
-        self.languages = sorted({language for _, language, _, _ in counts})
+    def __init__(self, counts: list[tuple[int, str, str, int, int]]):
+        """``counts`` holds (n-gram length or 0 for words, language, term, count, count of all such terms of the language)."""
+        self.languages = sorted({language for _, language, _, _, _ in counts})
         column = {language: k for k, language in enumerate(self.languages)}
         totals = np.ones((LONGEST_GRAM + 1, len(self.languages)))
-        for n, language, _, count in counts:
-            totals[n, column[language]] += count
+        for n, language, _, _, total in counts:
+            totals[n, column[language]] = 1 + total
         # One table holds the scores of all terms; the terms of each length know their rows.
         self.rows_of: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
-        terms = dict.fromkeys((n, term) for n, _, term, _ in counts)
+        terms = dict.fromkeys((n, term) for n, _, term, _, _ in counts)
         for row, (n, term) in enumerate(terms):
             self.rows_of[n][term] = row
         self.scores = np.full((len(terms), len(self.languages)), 0.5, np.float32)
-        for n, language, term, count in counts:
+        for n, language, term, count, _ in counts:
             self.scores[self.rows_of[n][term], column[language]] += count
         for n, rows in enumerate(self.rows_of):
             own = np.fromiter(rows.values(), np.int64, len(rows))
@@ -99,22 +99,32 @@ class LanguageModel:
         return names, np.where(letters, chances.max(axis=1), 0.0)
 
 
-def train(labelled: DataFrame, rows_per_language: int = 4_000, terms: int = 50_000) -> LanguageModel:
+def training_texts(labelled: DataFrame, texts_per_language: int, letters_per_language: int) -> DataFrame:
+    """(text, lang) of a bounded sample: different texts of each language, in the order of their hashes."""
+    known = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
+        "text IS NOT NULL AND lang IS NOT NULL"
+    ).withColumn("name", F.xxhash64("text"))
+    sizes = known.groupBy("lang", "name").agg(F.max(F.length("text").cast("bigint")).alias("length"))
+    order = Window.partitionBy("lang").orderBy("name")
+    first = sizes.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    first = first.withColumn("before", F.sum("length").over(order) - F.col("length")).where(F.col("before") < letters_per_language)
+    last = first.groupBy("lang").agg(F.max("name").alias("last"))
+    return known.join(F.broadcast(last), "lang").where("name <= last").dropDuplicates(["lang", "name"]).select("text", "lang")
+
+
+def train(labelled: DataFrame, texts_per_language: int = 4_000, letters_per_language: int = 20_000_000, min_count: int = 2) -> LanguageModel:
     """A model of the languages in ``lang``, from (text, lang).
 
-    It is fitted on a sample of about ``rows_per_language`` texts of each
-    language, drawn by a hash of the text, and keeps each language's ``terms``
-    most frequent words and n-grams of each length.  Both bound the model
-    whatever the size of the corpus.  Rows with a null text or lang are ignored.
+    It is fitted on a sample: of each language up to ``texts_per_language``
+    different texts, fewer if they have more than ``letters_per_language``
+    characters together, but always one.  Copies of a text count once, so they
+    can neither crowd out a language nor hide it.  Words and n-grams that occur
+    less than ``min_count`` times in a language's sample are left out, unless
+    the sample has no others.  Rows with a null text or lang are ignored.
     """
     spark = labelled.sparkSession
     prepare_workers(spark)
-    known = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
-        "text IS NOT NULL AND lang IS NOT NULL"
-    )
-    sizes = known.groupBy("lang").count()
-    chance = F.lit(float(rows_per_language)) / F.col("count")
-    drawn = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance * 1_000_000)
+    drawn = training_texts(labelled, texts_per_language, letters_per_language)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_encoders()  # counts and models need the room if this worker encoded texts before
@@ -137,9 +147,9 @@ def train(labelled: DataFrame, rows_per_language: int = 4_000, terms: int = 50_0
 
     counts = drawn.select("text", "lang").mapInArrow(counted, "n int, lang string, term string, count bigint")
     totals = counts.groupBy("n", "lang", "term").agg(F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("n", "lang").orderBy(F.desc("count"), "term"))
-    top = totals.withColumn("rank", rank).where(F.col("rank") <= terms)
-    return LanguageModel([tuple(r) for r in top.select("n", "lang", "term", "count").collect()])
+    same = Window.partitionBy("n", "lang")
+    kept = totals.withColumn("most", F.max("count").over(same)).withColumn("total", F.sum("count").over(same)).where(F.col("count") >= F.least(F.lit(min_count), F.col("most")))
+    return LanguageModel([tuple(r) for r in kept.select("n", "lang", "term", "count", "total").collect()])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

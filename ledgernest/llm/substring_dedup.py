@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgernest.llm.hashing import HASHED_BYTES, word_hashes
 from ledgernest.llm.tokens import slices, text_buffers
-from ledgernest.llm.words import HASHED_BYTES, word_hashes
 from ledgernest.llm.workers import prepare_workers
 from ledgernest.storage import checkpoint_root
 

@@ -2,8 +2,8 @@
 
 A byte-level BPE tokenizer first cuts a text into small pieces and encodes each
 on its own, so a piece has the same ids wherever it stands.  :class:`Encoder`
-finds pieces with array operations, encodes every distinct one once and puts the
-ids back together.  The result equals encoding the whole text in one call.
+finds pieces with array operations, encodes those that it does not remember and
+puts the ids back together.  The result equals encoding the whole text in one call.
 """
 
 from __future__ import annotations
@@ -12,16 +12,19 @@ import functools
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
+from ledgernest.llm.hashing import word_hashes
 from ledgernest.llm.workers import return_freed_memory
 
 # Texts are encoded in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 1 << 18
-# Distinct pieces remembered between slices; beyond it the memory starts anew.
-REMEMBERED_PIECES = 200_000
+SLICE_BYTES = 1 << 20
+# Pieces remembered between slices, with at most so many ids each: 17 MB in a worker, whatever the texts.
+# Every piece has one place.  A frequent piece that lost its place to another soon takes it back.
+PLACES, LONGEST = 1 << 19, 6
 # New pieces encoded in one call, whose result takes about a hundred bytes a token.
 PIECES_AT_A_TIME = 2_500
 
@@ -65,6 +68,13 @@ def gathered(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.n
     return values[at + np.repeat(starts - (ends - counts), counts)]
 
 
+def byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is printable, else one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: byte for byte in printable} | {byte: 0x100 + k for k, byte in enumerate(others)}
+
+
 class Encoder:
     """Encodes columns of texts to token ids with one byte-level BPE tokenizer file."""
 
@@ -81,14 +91,9 @@ class Encoder:
         if config.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self.tokenizer.add_special_tokens([self.SEPARATOR])
+        self.merges, self.letters = self.tokenizer.model, byte_letters()
         self.separator = self.tokenizer.token_to_id(self.SEPARATOR)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        self.names, self.counts, self.ids = np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.uint8), np.zeros((PLACES, LONGEST), np.uint32)
 
     @staticmethod
     def piece_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -106,35 +111,62 @@ class Encoder:
         first[starts] = True
         return np.flatnonzero(first[:-1])
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Encodes new pieces in one call, each followed by the separator."""
+    def _encode_joined(self, pieces: list[bytes]) -> list[np.ndarray]:
+        """The ids of each piece, from one call for all of them, with the separator after each."""
         joined = self.SEPARATOR.encode().join([*pieces, b""]).decode()
         ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(ids == self.separator)
-        begins = np.concatenate([[0], ends[:-1] + 1])
-        self.starts = np.concatenate([self.starts, begins + len(self.ids)])
-        self.counts = np.concatenate([self.counts, ends - begins])
-        self.ids = np.concatenate([self.ids, ids])
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        return [ids[a:b] for a, b in zip([0, *(ends[:-1] + 1)], ends, strict=True)]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all pieces in a row, how many each has)."""
+        found: list = [None] * len(pieces)
+        others = []
+        for k, piece in enumerate(pieces):
+            word = piece.decode()
+            # Letters with at most one space before them are never cut further, so they can go straight to the
+            # merges.  Characters from U+0530 on may be letters in one Unicode version only.
+            if (word[1:] if word[0] == " " else word).isalpha() and max(word) < "\u0530":
+                found[k] = [token.id for token in self.merges.tokenize(piece.decode("latin-1").translate(self.letters))]
+            else:
+                others.append(k)
+        for first in range(0, len(others), PIECES_AT_A_TIME):
+            part = others[first : first + PIECES_AT_A_TIME]
+            for k, ids in zip(part, self._encode_joined([pieces[k] for k in part]), strict=True):
+                found[k] = ids
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, where each text's ids start plus the end)."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(starts), np.int64)
         cuts = self.piece_starts(data, starts)
-        bounds = pa.py_buffer(np.append(cuts, len(data)))
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > REMEMBERED_PIECES:
-            self._forget()
-        new = [p for p in distinct if p not in self.known]
-        for k in range(0, len(new), PIECES_AT_A_TIME):
-            self._learn(new[k : k + PIECES_AT_A_TIME])
-        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        each = number[pieces.indices.to_numpy(zero_copy_only=False)]
-        counts = self.counts[each]
+        ends = np.append(cuts[1:], len(data))
+        names = word_hashes(data, cuts, ends)
+        place = (names & np.uint64(PLACES - 1)).astype(np.int64)
+        missing = np.flatnonzero(self.names[place] != names)
+        new, first, which = np.unique(names[missing], return_index=True, return_inverse=True)
+        first = missing[first]
+        raw = data.tobytes()
+        found, sizes = self._encode_pieces([raw[a:b] for a, b in zip(cuts[first].tolist(), ends[first].tolist(), strict=True)])
+        # The ids of known pieces stand in rows of the table, those of new ones behind it.
+        ids = np.concatenate([self.ids.ravel(), found])
+        begins = self.ids.size + np.cumsum(sizes) - sizes
+        counts, at = self.counts[place].astype(np.int64), place * LONGEST
+        counts[missing], at[missing] = sizes[which], begins[which]
         before = np.concatenate([[0], np.cumsum(counts)])
-        return gathered(self.ids, self.starts[each], counts), before[np.searchsorted(cuts, starts, "left")]
+        result = gathered(ids, at, counts), before[np.searchsorted(cuts, starts, "left")]
+        self._remember(new, sizes, begins, ids)
+        return result
+
+    def _remember(self, names: np.ndarray, sizes: np.ndarray, begins: np.ndarray, ids: np.ndarray) -> None:
+        """Puts short new pieces into their places, each in the stead of the piece that was there."""
+        short = np.flatnonzero(sizes <= LONGEST)
+        places, own = np.unique((names[short] & np.uint64(PLACES - 1)).astype(np.int64), return_index=True)
+        own = short[own]
+        self.names[places], self.counts[places] = names[own], sizes[own]
+        for k in range(LONGEST):
+            self.ids[places, k] = ids[np.minimum(begins[own] + k, len(ids) - 1)]
 
 
 @functools.cache

@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ledgernest.llm.hashing import BASE, mixed
 from ledgernest.llm.tokens import text_buffers
 
-# Texts are hashed in slices of about this many bytes; the tables of powers are as long.
-HASHED_BYTES = 1 << 20
-
-BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
     """A table of the bytes in the given ranges (both ends included)."""
@@ -58,29 +51,6 @@ def distinct_words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray) -> tu
     return ranges.take(pa.array(np.arange(0, 2 * len(begins), 2))).dictionary_encode(), begins, first
 
 
-@functools.lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    with np.errstate(over="ignore"):
-        return tuple(np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)])) for base in (BASE, _BASE_INVERSE))
-
-
-_BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
-
-
-def word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes (a polynomial over random byte values), equal for equal words."""
-    powers, inverses = _powers(max(HASHED_BYTES, 1 << len(data).bit_length()))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64)])
-    return mixed((sums[ends] - sums[begins]) * inverses[begins])
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    """The values with every input bit spread over all 64 output bits."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
-
-
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each run of ``size`` words, each text's first run plus the end).
 

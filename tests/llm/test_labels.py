@@ -1,5 +1,6 @@
 """Languages, licences, fingerprints and chat transcripts against plain Python."""
 
+import math
 import re
 from collections import Counter
 
@@ -27,6 +28,67 @@ def test_languages_of_odd_rows(odd, nothing, corpus):
     assert {r.lang_pred for r in language.identify(odd, language.train(nothing)).collect()} == {"und"}
 
 
+def plain_language(rows):
+    """A function that scores a text as the model should, in plain Python."""
+    counts, totals = Counter(), Counter()
+
+    def words(text):
+        return [w for w in re.findall("[a-z\x80-\U0010ffff]+", text.lower())]
+
+    for text, lang in {r for r in rows if None not in r}:
+        for word in words(text):
+            for n, term in [(0, word), *((n, f" {word} "[k : k + n]) for n in range(1, 5) for k in range(len(word) + 3 - n))]:
+                counts[n, lang, term] += 1
+    most = Counter()
+    for (n, lang, _), count in counts.items():
+        most[n, lang] = max(most[n, lang], count)
+        totals[n, lang] += count
+    counts = {key: c for key, c in counts.items() if c >= min(2, most[key[:2]])}
+    langs, known = sorted({lang for _, lang in totals}), {(n, term) for n, _, term in counts}
+
+    def log_frequency(n, lang, term):
+        return math.log((counts.get((n, lang, term), 0) + 0.5) / (totals[n, lang] + 1))
+
+    def scores(text):
+        sums, letters = dict.fromkeys(langs, 0.0), False
+        for word in words(text or ""):
+            if not any(map(str.isalpha, word)):
+                continue
+            letters = True
+            tries = [(0, [word]), *((n, [f" {word} "[k : k + n] for k in range(len(word) + 3 - n)]) for n in (4, 3, 2, 1))]
+            n, terms = next(((n, own) for n, all_terms in tries if (own := [t for t in all_terms if (n, t) in known])), (0, []))
+            for lang in langs if terms else ():
+                sums[lang] += sum(log_frequency(n, lang, t) for t in terms) / len(terms)
+        best = max(langs, key=lambda lang: sums[lang])
+        return (best, 1 / sum(math.exp(s - sums[best]) for s in sums.values())) if letters else ("und", 0.0)
+
+    return scores
+
+
+def test_languages_equal_plain_scores(corpus, odd):
+    rows = [(r.text, r.lang) for r in corpus.select("text", "lang").collect()]
+    scores, model = plain_language(rows), language.train(corpus)
+    for docs in (corpus, odd):
+        for r in language.identify(docs, model).select("text", "lang_pred", "score").collect():
+            lang, score = scores(r.text)
+            assert abs(r.score - score) < 1e-2 and (r.lang_pred == lang or abs(score - 0.5) < 1e-2)
+
+
+def test_copies_do_not_hide_a_language(spark):
+    # made-up texts: one French text in very many copies beside a few English and German ones
+    english, german = [f"the house number {k} is near the old river" for k in range(40)], [f"das Haus Nummer {k} steht am alten Fluss" for k in range(3)]
+    french = "le chat de la voisine dort sur la chaise"
+    rows = [(french, "fr")] * 5000 + [(t, "en") for t in english] + [(t, "de") for t in german] + [(None, "es"), ("sin idioma", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert language.training_texts(docs, 20, 10**6).groupBy("lang").count().collect() and {
+        r.lang: r["count"] for r in language.training_texts(docs, 20, 10**6).groupBy("lang").count().collect()
+    } == {"fr": 1, "en": 20, "de": 3}
+    assert {r.lang: r["count"] for r in language.training_texts(docs, 20, 50).groupBy("lang").count().collect()} == {"fr": 1, "en": 2, "de": 2}
+    model = language.train(docs, texts_per_language=20)
+    asked = spark.createDataFrame([("the river",), ("la voisine",), ("das Haus",)], "text string")
+    assert [r.lang_pred for r in language.identify(asked, model).collect()] == ["en", "fr", "de"]
+
+
 def plain_licenses(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x7f" else c for c in text or ""))
     places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
