@@ -1,5 +1,6 @@
 """Near duplicates, repeated lines, repeated passages and benchmark leaks against brute force."""
 
+import random
 import re
 
 import numpy as np
@@ -45,38 +46,61 @@ def test_trie_walk_finds_all_close_pairs():
     assert dict(enumerate(labels.tolist())) == plain_components(dict(enumerate(values.tolist())))
 
 
-def plain_line_dedup(rows, min_words=10):
-    singles, pairs, kept = set(), set(), {}
+WHITE = " \t\r\f\v"
+
+
+def plain_line_dedup(rows, min_lines=2, min_words=10):
+    """Deletes every line run of the least length, and every long line, that stands earlier."""
+    singles, runs, kept = set(), set(), []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
-        full = [k for k, line in enumerate(lines) if line.strip(" ")]
-        gone = set()
+        full = [k for k, line in enumerate(lines) if line.strip(WHITE)]
+        names = [lines[k].rstrip(WHITE) for k in full]
+        gone, own_singles, own_runs = set(), set(), set()
         for place, k in enumerate(full):
-            if lines[k] in singles and len(lines[k].split()) >= min_words:
+            if names[place] in singles | own_singles and len(names[place].split()) >= min_words:
                 gone.add(k)
-            singles.add(lines[k])
-            if place + 1 < len(full):
-                pair = (lines[k], lines[full[place + 1]])
-                gone |= {k, full[place + 1]} if pair in pairs else set()
-                pairs.add(pair)
+            own_singles.add(names[place])
+            run = tuple(names[place : place + min_lines])
+            if len(run) == min_lines:
+                gone |= set(full[place : place + min_lines]) if run in runs or run in own_runs else set()
+                own_runs.add(run)
+        singles |= own_singles
+        runs |= own_runs
         rest = [line for k, line in enumerate(lines) if k not in gone]
-        kept[doc_id] = text if not gone else "\n".join(rest) if any(map(str.strip, rest)) else None
-    return kept
+        kept.append((doc_id, text if not gone else "\n".join(rest) if any(map(str.strip, rest)) else None))
+    return sorted(kept, key=str)
 
 
-def test_repeated_lines(corpus, odd):
-    for docs in (corpus, odd):
+def test_repeated_lines(spark, corpus, odd):
+    rng = random.Random(3)
+    # made-up texts of few different lines, so that runs of many lengths repeat and overlap
+    few = [(k, "".join(rng.choice("abcdefgh") + rng.choice(["\n", "\n", "\r\n", " \n\n", "\n \r\n"]) for _ in range(rng.randrange(40)))) for k in range(60)]
+    made = spark.createDataFrame([(*r, *[None] * 7) for r in few], SCHEMA)
+    for docs, least in ((corpus, 2), (odd, 2), (made, 2), (made, 3), (made, 5), (made, 8)):
         rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
-        found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).select("doc_id", "text").collect()}
-        assert {k: t for k, t in found.items() if dict(rows)[k] is not None} == plain_line_dedup([r for r in rows if r[1] is not None])
-        assert all(found[k] is None for k, t in rows if t is None)
-
-
-def test_longer_runs_of_lines(spark):
-    texts = ["a\nb\nc\nd\ne", "x\na\nb\nc\ny\nc\nd", "b\nc\nd\ne\n\na\nb"]
-    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
-    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs, min_lines=3).select("doc_id", "text").collect()}
-    assert found == {1: texts[0], 2: "x\ny\nc\nd", 3: "\na\nb"}
+        found = [tuple(r) for r in line_dedup.without_repeated_lines(docs, least).select("doc_id", "text").collect()]
+        null = {k for k, t in rows if t is None}
+        assert sorted((r for r in found if r[0] not in null), key=str) == plain_line_dedup([r for r in rows if r[1] is not None], least)
+        assert sum(r[0] in null for r in found) == len(null)
+
+
+def test_long_runs_are_found_whole(spark):
+    # made-up lines; the second text repeats 150 of them, the third 37 of those and its own beginning
+    lines = [f"line {k}" for k in range(400)]
+    texts = ["\n".join(lines[:200]), "\r\n".join(["x", *lines[30:180], "y"]), "\n".join([*lines[300:310], *lines[100:137], *lines[300:310]])]
+    docs = spark.createDataFrame([(k, t, *[None] * 7) for k, t in enumerate(texts)], SCHEMA)
+    singles = line_dedup._repeated(line_dedup.corpus_lines(docs))
+    runs = line_dedup.repeated_runs(singles).select("doc.doc_id", "place", "n_lines", "first_doc.doc_id", "first_place").collect()
+    assert sorted(map(tuple, runs)) == [(1, 1, 150, 0, 30), (2, 10, 37, 0, 100), (2, 47, 10, 2, 0)]
+
+
+def test_lines_of_documents_with_one_id(spark):
+    # made-up rows: one id with two texts, a row loaded twice, and rows without an id
+    rows = [(1, "a b\nc"), (1, "d\ne f\ng"), (2, "d\ne f\nh"), (2, "d\ne f\nh"), (None, "a b\nc"), (None, "a b\nc")]
+    docs = spark.createDataFrame([(*r, *[None] * 7) for r in rows], SCHEMA)
+    found = sorted(map(str, (r.text for r in line_dedup.without_repeated_lines(docs).collect())))
+    assert found == sorted(["a b\nc"] * 3 + ["d\ne f\ng", "h", "h"])
 
 
 def test_repeated_passages(spark):
