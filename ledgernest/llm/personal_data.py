@@ -174,6 +174,10 @@ def sanitised(docs: DataFrame, generalise_from: float = 0.75, remove_from: float
     return result.select("given.*", "spans", F.when(F.col("held"), new).otherwise(F.col("text")).alias("sanitised_text"))
 
 
+def _equal(kind: str, value: Column) -> Column:
+    return F.when(value == kind, value)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -181,6 +185,7 @@ def _listed(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is personal in every document: counts by kind, digests of the places and of the text without it."""
     found = sanitised(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.array_compact(F.transform(kinds, partial(_equal, kind)))).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS]
     values = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *counts, F.sha2(_listed(values), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), F.sha2("sanitised_text", 256).alias("sanitised_sha256"))

@@ -1,5 +1,6 @@
 """Personal data against plain Python, and words that give it away."""
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -48,6 +49,19 @@ def test_values_equal_plain_matches(spark, corpus, odd, nothing):
     assert personal_data.sanitised(nothing).count() == 0
 
 
+def test_digests_of_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+    found = personal_data.document_personal_data(spark, f"{data_root}/sf0.01").collect()
+    assert len(found) == len(texts)
+    for r in found:
+        values = plain_values(texts[r.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in values)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(v[0] == kind for v in values) for kind in PLAIN)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and r.spans.startswith(listed)
+        assert values or not r.spans
+
+
 def test_words_that_give_a_value_away(spark):
     # made-up people and addresses; "Quillon" stands beside one address only, "porter" mostly, "the" everywhere
     named = [f"Text {k} {'abcdef'[k]}: write to Quillon the porter at q.lamb@mail.example or call" for k in range(6)]
