@@ -16,9 +16,6 @@ adaptive execution's skew-join splitting.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,23 +50,30 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: str |
     return matched.unionByName(unmatched)
 
 
-def heavy_keys(df: DataFrame, thresholds: dict[str, int]) -> dict[str, DataFrame]:
-    """For each column of ``thresholds`` that has any: (value, rows) of all values held by at least its threshold of rows.
+# A value that is held by just its threshold of rows is expected this often in the sample.
+SAMPLED_PER_KEY = 1_000
+
+
+def heavy_keys(df: DataFrame, column: str, least: int) -> DataFrame | None:
+    """(value, rows) of all values of ``column`` held by at least ``least`` rows, or None without any; null is no value.
 
-    One aggregation counts every column at once, combined map-side.  When the
-    whole input has fewer rows than the smallest threshold no value can
-    qualify, and that row count is the only work done.  Null is not a value.
+    A sample names the candidates, and only their rows are counted, so no
+    shuffle carries every value.  A candidate needs half of its expected rows in
+    the sample, which a heavy value misses about once in 10^50 cases.  A small
+    ``least`` makes the sample the whole table.
     """
-    if not thresholds or df.count() < min(thresholds.values()):
-        return {}
+    if df.count() < least:
+        return None
     checkpoint_root(df.sparkSession)
-    names = list(thresholds)
-    counted = df.groupingSets([[n] for n in names], *names).agg(F.count(F.lit(1)).alias("rows"))
-    # Only the column that a row is grouped by has a value there.
-    enough = [F.col(n).isNotNull() & (F.col("rows") >= least) for n, least in thresholds.items()]
-    heavy = counted.where(reduce(or_, enough)).checkpoint()
-    tables = {n: heavy.where(F.col(n).isNotNull()).select(n, "rows") for n in names}
-    return {n: table for n, table in tables.items() if not table.isEmpty()}
+    share = min(1.0, SAMPLED_PER_KEY / least)
+    values = df.where(F.col(column).isNotNull()).select(column)
+    sample = values.sample(share, seed=1) if share < 1 else values
+    counted = sample.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    candidates = counted.where(F.col("rows") >= share * least / (2 if share < 1 else 1))
+    if share < 1:
+        candidates = values.join(candidates.select(column), column).groupBy(column).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= least)
+    heavy = candidates.checkpoint()
+    return None if heavy.isEmpty() else heavy
 
 
 def left_join_splitting_hot_keys(
@@ -173,17 +177,23 @@ def nest_relations(
     return enriched.where(condition).groupBy(*keys).agg(_sorted_elements(party_order).alias("partyRelations"))
 
 
-def refuse_endless_accounts(relations: DataFrame, heavy: DataFrame | None, keys: tuple[str, ...], most: int) -> None:
-    """Raises an error naming accounts with more than ``most`` relations under one key, which no single value can hold.
+def refuse_endless_accounts(relations: DataFrame, addresses: DataFrame, keys: tuple[str, ...], join_keys: tuple[str, ...], most: int) -> None:
+    """Raises an error naming accounts with more than ``most`` relation elements under one key, which no single value can hold.
 
-    ``heavy`` is the table of :func:`heavy_keys` for accounts of more rows than that.
+    A relation gives one element for each address of its party, and one if there
+    is none.  The party with most addresses tells how many relations an account
+    needs at least to pass the limit; only the elements of such accounts are counted.
     """
-    if heavy is None:
+    of_party = addresses.where(_all_present(join_keys)).groupBy(*join_keys).agg(F.count(F.lit(1)).alias("addresses"))
+    most_addresses = of_party.agg(F.max("addresses")).first()[0] or 1
+    large = heavy_keys(relations, "account_id", most // most_addresses + 1)
+    if large is None:
         return
-    counts = relations.join(F.broadcast(heavy.select("account_id")), "account_id").groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    endless = counts.where(F.col("rows") > most).orderBy(F.desc("rows")).limit(20).collect()
+    own = relations.join(large.select("account_id"), "account_id").groupBy(*dict.fromkeys((*keys, *join_keys))).agg(F.count(F.lit(1)).alias("rows"))
+    counted = own.join(of_party, list(join_keys), "left").groupBy(*keys).agg(F.sum(F.col("rows") * F.coalesce("addresses", F.lit(1))).alias("elements"))
+    endless = counted.where(F.col("elements") > most).orderBy(F.desc("elements")).limit(20).collect()
     if endless:
-        named = ", ".join(f"{r['account_id']} ({r['rows']} relations)" for r in endless)
+        named = ", ".join(f"{r['account_id']} ({r['elements']} relation elements)" for r in endless)
         raise ValueError(f"accounts too large for one event, to be published in parts: {named}")
 
 

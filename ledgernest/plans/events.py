@@ -4,8 +4,8 @@
 into change fields, enrich relations with addresses, nest them per account,
 attach them to the account rows, wrap everything in the envelope and encode
 it as (key, value).  It is one lazy plan with four shuffles and no Python
-evaluation; before it, one count per key looks for custodian parties, whose
-rows are salted, and for accounts too large for one message.  The variants
+evaluation; before it, a sample looks for custodian parties, whose rows are
+salted, and for accounts too large for one message.  The variants
 differ only in their input selection and profile.
 """
 
@@ -34,7 +34,7 @@ from ledgernest.storage import fresh_dir
 
 # A party's relations are salted once it holds this many rows.
 HOT_PARTY_ROWS = 1_000_000
-# A relation takes about 430 bytes of an event, and a text value ends at 2 GiB.
+# The most elements of one event: each takes about 430 bytes, and a text value ends at 2 GiB.
 MOST_RELATIONS = 4_000_000
 
 
@@ -51,7 +51,7 @@ def nested_relations(
     Columns: the keys, ``partyRelations`` (the array) and ``relation_elements``
     (its length).  Parties with at least ``hot_party_rows`` relation rows
     (custodians) are joined to their addresses with salting; ``None`` turns that
-    off.  An account with more than ``most_relations`` is an error that names
+    off.  An account with more than ``most_relations`` elements is an error that names
     it, raised before any event is built; see :mod:`ledgernest.plans.split`.
     """
     keys = ("load_date", "account_id") if by_load_date else ("account_id",)
@@ -72,10 +72,9 @@ def nested_relations(
         "party_id", *extra, address.alias("address")
     )
     join_keys = ("load_date", "party_id") if by_load_date else ("party_id",)
-    thresholds = {"account_id": most_relations + 1} | ({} if hot_party_rows is None else {"party_id": hot_party_rows})
-    heavy = heavy_keys(relations, thresholds)
-    refuse_endless_accounts(relations, heavy.get("account_id"), keys, most_relations)
-    enriched = enrich_relations(relations, address_rows, join_keys, heavy.get("party_id"), hot_party_rows or HOT_PARTY_ROWS)
+    refuse_endless_accounts(relations, address_rows, keys, join_keys, most_relations)
+    hot_parties = None if hot_party_rows is None else heavy_keys(relations, "party_id", hot_party_rows)
+    enriched = enrich_relations(relations, address_rows, join_keys, hot_parties, hot_party_rows or HOT_PARTY_ROWS)
     nested = nest_relations(enriched, keys, party_order=order)
     return nested.withColumn("relation_elements", F.size("partyRelations").cast("int"))
 

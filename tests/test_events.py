@@ -11,6 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from ledgernest.operators.nesting import enrich_relations
 from ledgernest.plans import events
 from ledgernest.plans.events import build_messages
 from ledgernest.profiles import TYPED, text_profile
@@ -217,15 +218,19 @@ def test_accounts_too_large_for_one_event_are_named(spark, data_root):
     import os
 
     accounts, parties, addresses = read_feeds(spark, os.path.join(data_root, "odd"))
-    counts = {r.account_id: r["count"] for r in parties.where("account_id IS NOT NULL").groupBy("account_id").count().collect()}
+    relations = parties.where("account_id IS NOT NULL")
+    counts = {r.account_id: r["count"] for r in enrich_relations(relations, addresses.select("party_id")).groupBy("account_id").count().collect()}
     largest = max(counts, key=counts.get)
-    with pytest.raises(ValueError, match=str(largest)):
+    # Its parties have several addresses, so it has more elements than relations.
+    assert relations.where(F.col("account_id") == largest).count() < counts[largest]
+    with pytest.raises(ValueError, match=rf"{largest} \({counts[largest]} "):
         build_messages(accounts, parties, addresses, most_relations=counts[largest] - 1)
     assert build_messages(accounts, parties, addresses, most_relations=counts[largest]).count() == accounts.count()
-    # Under one load date, no account of the set has as many relations as its largest one has in all.
-    daily = parties.where("account_id IS NOT NULL").groupBy("load_date", "account_id").count().agg({"count": "max"}).first()[0]
-    assert daily < counts[largest]
-    build_messages(accounts, parties, addresses, by_load_date=True, most_relations=daily)
+    # Under one load date, no account of the set has as many elements as its largest one has in all.
+    daily = enrich_relations(relations, addresses.select("load_date", "party_id"), ("load_date", "party_id"))
+    most = daily.groupBy("load_date", "account_id").count().agg({"count": "max"}).first()[0]
+    assert most < counts[largest]
+    build_messages(accounts, parties, addresses, by_load_date=True, most_relations=most)
 
 
 def test_publishing_without_connector_fails_loudly(spark, tables, scratch):

@@ -64,7 +64,7 @@ def test_metadata_needs_no_join(spark, data_root):
         "EqualTo(active_ind,1)") == 1
 
 
-def test_heavy_keys_match_counts(spark, data_root):
+def test_heavy_keys_match_counts(spark, data_root, monkeypatch):
     from ledgernest.operators.nesting import heavy_keys
     from tests.oracle import duckdb_rows
 
@@ -74,8 +74,11 @@ def test_heavy_keys_match_counts(spark, data_root):
         "SELECT party_id, count(*) FROM parties WHERE party_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 40", tables)
     _, accounts_want = duckdb_rows(
         "SELECT account_id, count(*) FROM parties WHERE account_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 15", tables)
-    found = heavy_keys(parties, {"party_id": 40, "account_id": 15})
-    assert sorted(map(tuple, found["party_id"].collect())) == sorted(parties_want)
-    assert sorted(map(tuple, found["account_id"].collect())) == sorted(accounts_want)
-    assert heavy_keys(parties, {"party_id": 10**9}) == {}
-    assert list(heavy_keys(parties, {"party_id": 40, "account_id": parties.count()})) == ["party_id"]
+    assert sorted(map(tuple, heavy_keys(parties, "party_id", 40).collect())) == sorted(parties_want)
+    assert sorted(map(tuple, heavy_keys(parties, "account_id", 15).collect())) == sorted(accounts_want)
+    assert heavy_keys(parties, "party_id", 10**9) is None
+    assert heavy_keys(parties, "account_id", parties.count()) is None
+    # A sample of a tenth of the rows leads to the very heavy parties, with all of their rows.
+    monkeypatch.setattr("ledgernest.operators.nesting.SAMPLED_PER_KEY", 30)
+    heaviest = [w for w in parties_want if w[1] >= 300]
+    assert heaviest and sorted(map(tuple, heavy_keys(parties, "party_id", 300).collect())) == sorted(heaviest)
