@@ -10,6 +10,7 @@ byte with the earlier text, to where the common passage really starts and ends.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,15 +133,19 @@ def _extended(data: bytes, parts: list[dict], min_bytes: int) -> list[list[int]]
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = 150) -> DataFrame:
-    """(doc_id, start, length, source_doc_id): passages of at least ``min_bytes`` that stand earlier, by doc_id and then by place.
+    """(doc_id, start, length, source_doc_id, rest_sha256): passages of at least ``min_bytes`` that stand earlier, by doc_id and then by place.
 
     Offsets are UTF-8 bytes.  A passage is a run of chunks that all stand
     earlier, with the bytes on either side that also stand around them there.
     Passages of one document do not overlap.  ``source_doc_id`` is the smallest
-    document that first has one of the chunks.  Rows without a doc_id or text
-    have no passages; doc_id must be unique.
+    document that first has one of the chunks.  ``rest_sha256`` is the digest of
+    the document's text without its passages, as :func:`without_passages` leaves it.
+    Rows without a doc_id or text have no passages, nor have rows that share a
+    doc_id, as a place in them would mean more than one text.
     """
     checkpoint_root(docs.sparkSession)
+    shared = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    docs = docs.select("doc_id", "text").join(shared, "doc_id", "left_anti")
     cut = chunks(docs)
     repeated = cut.groupBy("digest").count().where("count > 1").select("digest")
     copies = cut.join(repeated, "digest").checkpoint()
@@ -162,25 +167,33 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 150) -> DataFrame:
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (doc_id, start, end - start, source)
-                for doc_id, text, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "parts")), strict=True)
-                for start, end, source in _extended(text.encode(), own, min_bytes)
-            ]
+            rows = []
+            for doc_id, text, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "parts")), strict=True):
+                data = text.encode()
+                found = [(start, end - start, source) for start, end, source in _extended(data, own, min_bytes)]
+                if found:
+                    rest = hashlib.sha256(_rest(data, found)).hexdigest()
+                    rows += [(doc_id, *passage, rest) for passage in found]
             if rows:
-                types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["doc_id", "start", "length", "source_doc_id"])
+                types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string()]
+                names = ["doc_id", "start", "length", "source_doc_id", "rest_sha256"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
-    return texts.join(by_text, "doc_id").mapInArrow(passages, "doc_id bigint, start int, length int, source_doc_id bigint")
+    return texts.join(by_text, "doc_id").mapInArrow(passages, "doc_id bigint, start int, length int, source_doc_id bigint, rest_sha256 string")
+
+
+def _rest(data: bytes, passages: list[tuple]) -> bytes:
+    """The text without its passages, (start, length, ...) each."""
+    at, kept = 0, []
+    for start, length, *_ in sorted(passages):
+        kept.append(data[at:start])
+        at = start + length
+    return b"".join([*kept, data[at:]])
 
 
 def _cut_out(text: pd.Series, spans: pd.Series) -> pd.Series:
     def rest(text: str, spans: list[dict]) -> str:
-        data, at, kept = text.encode(), 0, []
-        for span in sorted(spans, key=lambda s: s["start"]):
-            kept.append(data[at : span["start"]])
-            at = span["start"] + span["length"]
-        return b"".join([*kept, data[at:]]).decode()
+        return _rest(text.encode(), [(span["start"], span["length"]) for span in spans]).decode()
 
     return pd.Series([t if s is None else rest(t, s) for t, s in zip(text, spans, strict=True)], dtype=object)
 
@@ -194,5 +207,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every passage of the documents that an earlier document, or an earlier place, already has."""
+    """Every passage of the documents that an earlier document, or an earlier place, already has, and what is left of its document."""
     return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))

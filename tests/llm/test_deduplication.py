@@ -1,5 +1,6 @@
 """Near duplicates, repeated lines, repeated passages and benchmark leaks against brute force."""
 
+import hashlib
 import random
 import re
 
@@ -123,6 +124,10 @@ def test_repeated_passages(spark):
         assert part in texts[r.source_doc_id - 1]
     rest = {r.doc_id: r.text for r in substring_dedup.without_passages(docs, passages).select("doc_id", "text").collect()}
     assert all(rest[k] == texts[k - 1] for k in range(1, 32)) and rest[41] == ""
+    assert all(r.rest_sha256 == hashlib.sha256(rest[r.doc_id].encode()).hexdigest() for r in found)
+    # One doc_id with two texts, and a row loaded twice: they have no passages, and others keep theirs.
+    more = docs.unionByName(spark.createDataFrame([(5, copies[0], *[None] * 7), (33, copies[1], *[None] * 7)], SCHEMA))
+    assert {r.doc_id for r in substring_dedup.repeated_passages(more).collect()} == {r.doc_id for r in found} - {33}
 
 
 def test_passages_end_where_the_texts_differ(spark):
