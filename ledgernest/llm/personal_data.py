@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgernest.storage import checkpoint_root
+from ledgernest.storage import fresh_dir
 
 # A match starts at the first character of its run, or where the last match ended, so that a
 # long run is tried once.  "++" takes all it can without ever giving back.
@@ -31,9 +31,14 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# A word that may reveal a value: letters between white space, perhaps with a mark behind it.
-BEFORE, AFTER = r"(?<!\S)", r"(?=[.,;:!?]?(?:\s|$))"
-TERM = BEFORE + r"\p{L}{3,}+" + AFTER
+# A word that may reveal a value: letters between white space, perhaps with marks behind it.
+MARKS = ".,;:!?"
+BEFORE, AFTER = r"(?<!\S)", rf"(?=[{MARKS}]*+(?:\s|$))"
+TERM = r"^\p{L}{3,}+$"
+# Words are sought by their hashes in a table of this many bytes, whatever their number.
+BUCKETS = 1 << 22
+# Spark's bitmap aggregate makes pieces of this many bits.
+PIECE_BITS = 1 << 15
 # Sums over long arrays are made in blocks of this many elements.
 BLOCK = 128
 
@@ -106,13 +111,39 @@ def _text_name(text: str) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
 
 
+def _words(text: str | Column) -> Column:
+    """The different words of a text, without marks behind them."""
+    return F.array_distinct(F.transform(F.split(text, r"\s+"), lambda word: F.rtrim(word, F.lit(MARKS))))
+
+
+def _bucket(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(BUCKETS - 1)
+
+
+def _hashed_table(terms: DataFrame) -> bytes:
+    """A one at the place of each term's hash; 512 KB at most reach the driver."""
+    places = terms.select(_bucket(F.col("term")).alias("place"))
+    pieces = places.groupBy(F.floor(F.col("place") / PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(F.col("place") % PIECE_BITS).alias("bits"))
+    spread = [bytes(byte >> k & 1 for k in range(8)) for byte in range(256)]
+    table = bytearray(BUCKETS)
+    for row in pieces.collect():
+        table[row["piece"] * PIECE_BITS : (row["piece"] + 1) * PIECE_BITS] = b"".join(map(spread.__getitem__, row["bits"]))
+    return bytes(table)
+
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that Spark knows its size when it plans a join."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def disclosing_terms(docs: DataFrame, reach: int = 100, min_texts: int = 3, least: float = 0.75) -> DataFrame:
     """(name, term, disclosure) of the words that reveal a value in the text of that name.
 
     A word counts if it stands within ``reach`` characters of the value in at
     least ``min_texts`` different texts; copies of a text count once.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string").alias("text")).where("text != ''")
     held = texts.select("text", found_values(F.col("text")).alias("found")).where("size(found) > 0")
     around = F.concat(
@@ -121,12 +152,16 @@ def disclosing_terms(docs: DataFrame, reach: int = 100, min_texts: int = 3, leas
     )
     value = F.struct("at.kind", F.when(F.col("at.kind") == "email", F.lower("at.value")).otherwise(_digits(F.col("at.value"))).alias("value"))
     places = held.select(_text_name("text").alias("name"), "text", F.explode("found").alias("at")).select("name", value.alias("value"), around.alias("around"))
-    beside = places.select("name", "value", F.explode_outer(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term")).distinct().checkpoint()
+    beside = places.select("name", "value", F.explode_outer(F.filter(_words("around"), lambda word: word.rlike(TERM))).alias("term")).distinct()
+    beside = _kept(beside, "words_beside_values")
 
     pairs = beside.where("term IS NOT NULL").groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_texts)
     values = beside.select("name", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    pairs = pairs.join(values, "value").checkpoint()
-    words = texts.select(_text_name("text").alias("name"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+    pairs = _kept(pairs.join(values, "value"), "revealing_words")
+    table = F.lit(_hashed_table(pairs))
+    # Of all words of the corpus only those go on that may be among the terms.
+    likely = F.filter(_words("text"), lambda word: F.substring(table, _bucket(word).cast("int") + 1, F.lit(1)) == F.lit(b"\x01"))
+    words = texts.select(_text_name("text").alias("name"), F.explode(likely).alias("term"))
     counts = words.join(pairs.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = texts.select(_text_name("text").alias("name")).distinct().count()
     revealed = F.log(F.col("both") * F.lit(float(total)) / (F.col("with_value") * F.col("with_term")))
@@ -150,10 +185,10 @@ def sanitised(docs: DataFrame, generalise_from: float = 0.75, remove_from: float
     without personal values stays as it is.  A null text has no spans and stays
     null.  See :func:`disclosing_terms` for ``reach`` and ``min_texts``.
     """
-    terms = disclosing_terms(docs, least=generalise_from, **context).groupBy("name").agg(
+    terms = _kept(disclosing_terms(docs, least=generalise_from, **context).groupBy("name").agg(
         F.array_sort(F.collect_list(F.when(F.col("disclosure") >= remove_from, F.col("term")))).alias("removed"),
         F.array_sort(F.collect_list(F.when(F.col("disclosure") < remove_from, F.col("term")))).alias("general"),
-    )
+    ), "revealing_words_of_texts")
     kept = [c for c in docs.columns if c.lower() not in ("spans", "sanitised_text")]
     given = F.struct(*(F.col(f"`{c}`") for c in kept)).alias("given")
     found = docs.select(given, found_values(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("found"))
