@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest.operators import quality as Q
+from ledgernest.operators.drift import load_distances
 from ledgernest.plans.events import build_events
 from ledgernest.operators.envelope import encode_messages
 from ledgernest.schemas import ACCOUNT_COLUMNS, ADDRESS_COLUMNS, PARTY_COLUMNS
@@ -53,6 +54,21 @@ def _feed_quality_sql() -> str:
 FEED_QUALITY_REPORT_SQL = _feed_quality_sql()
 
 
+def feed_drift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column's values moved since the load before, and whether that is more than chance.
+
+    ``shifted`` is set where two loads with equally distributed values differ as
+    much about once in a thousand times.
+    """
+    found = []
+    for feed in FEEDS:
+        columns = [c for c in _STORED_COLUMNS[feed] if c not in ("load_date", "ingested_at", "account_id", "party_id")]
+        found.append(load_distances(read_feed(spark, tables_dir, feed), columns).select(F.lit(feed).alias("table_name"), "*"))
+    sizes = F.col("rows").cast("double"), F.col("previous_rows").cast("double")
+    limit = 1.95 * F.sqrt((sizes[0] + sizes[1]) / (sizes[0] * sizes[1]))
+    return Q.union_all(found).select("table_name", "load_date", "column_name", "rows", "previous_rows", "distance", (F.col("distance") > limit).alias("shifted"))
+
+
 def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeats and repeats apart from landing time, per feed."""
     return Q.union_all([Q.duplicate_counts(read_feed(spark, tables_dir, f), f) for f in FEEDS])
