@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from tests.llm.conftest import ODD_TEXTS
 
 # Made-up documents for the tests; each is unlike the others.
 TEXTS = [
@@ -42,3 +43,37 @@ def test_every_row_counts_once_whatever_its_doc_id(packed):
     rows = packed([(1, TEXTS[0]), (1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[2]), (None, TEXTS[3]), (None, TEXTS[3])])
     assert sorted(str(r.doc_id) for r in rows) == ["1", "1", "None", "None"]
     assert len({r.ids_crc32 for r in rows}) == 4
+
+
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row_id bigint"
+
+
+@pytest.fixture()
+def benchmark(spark, scratch):
+    """A folder with made-up benchmark items, one of them inside the second text."""
+    spark.createDataFrame([(1, " ".join(TEXTS[1].split()[2:14])), (2, None), (3, "")], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    return scratch
+
+
+def documents(spark, texts):
+    return spark.createDataFrame([(k if k % 3 else None, t, "en", "made up", len(t or ""), k) for k, t in enumerate(texts)], DOCUMENTS)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_stages_take_empty_tables_and_odd_texts(spark, benchmark, name, stage):
+    assert stage(spark, documents(spark, []), benchmark).count() == 0
+    found = stage(spark, documents(spark, [*ODD_TEXTS, *TEXTS, " ".join(TEXTS) * 500]), benchmark)
+    assert found.count() > 0 and set(corpus_pipeline.COLUMNS) <= set(found.columns) or name == "packing"
+
+
+def test_each_stage_decides_by_itself(spark, benchmark):
+    stages = dict(corpus_pipeline.STAGES)
+
+    def left(name, texts):
+        return sorted(r.text for r in stages[name](spark, documents(spark, texts), benchmark).collect())
+
+    assert left("language", [*TEXTS, "12345 67890", "", None]) == sorted(TEXTS)
+    repeated = "\n".join(["a line of at least ten words that stands in two of the texts", TEXTS[0]])
+    assert left("line_dedup", [repeated, f"{repeated}\n{TEXTS[2]}", TEXTS[3]]) == sorted([repeated, TEXTS[2], TEXTS[3]])
+    assert left("near_duplicates", [*TEXTS, TEXTS[0], TEXTS[0].upper()]) == sorted(TEXTS)
+    assert left("decontamination", TEXTS) == sorted([TEXTS[0], *TEXTS[2:]])
