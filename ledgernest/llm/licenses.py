@@ -1,6 +1,6 @@
 """Finding licence statements in texts by an exact set-similarity join.
 
-Templates are short word sequences.  A text is looked at in overlapping blocks
+Templates are word sequences, from two words to whole licence texts.  A text is looked at in overlapping blocks
 of words, and a block matches a template if it holds at least a given share of
 the template's distinct words.  Words are ordered by how many documents hold
 them, the rarest first.  A template that reaches its share must then share one
@@ -32,7 +32,8 @@ STATEMENTS = {
     "licensed under cc by 4 0": "cc-by-4",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-text",
 }
-# A block starts every STEP words and is twice as long, so that any run of up to STEP + 1 words lies within one.
+# Blocks start every STEP words and are twice as long, so that any run of up to STEP + 1 words lies within one.
+# Longer templates are looked for in blocks of twice, four times, ... that size.
 STEP = 32
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -45,37 +46,37 @@ def words(text: str | Column) -> Column:
 
 
 def ordered_templates(docs: DataFrame, templates: DataFrame) -> DataFrame:
-    """(template, label, exact, phrase, size, needed, place, word): each template's prefix words, rarest first.
+    """(template, label, exact, phrase, step, size, needed, place, word): each template's prefix words, rarest first.
 
     ``docs`` has column words, ``templates`` (template, label, exact, phrase,
-    share).  A template needs ``needed`` of its ``size`` distinct words; its
+    step, share).  A template needs ``needed`` of its ``size`` distinct words; its
     prefix is its first size - needed + 1 words by document frequency.
     """
     vocabulary = templates.select(F.explode("phrase").alias("word")).distinct()
     # Templates are a parameter of the job, so their words can be sent to every task.
     counted = docs.select(F.explode("words").alias("word")).join(F.broadcast(vocabulary), "word").groupBy("word").count()
     ranked = templates.withColumn("word", F.explode(F.array_distinct("phrase"))).join(F.broadcast(counted), "word", "left")
-    by_template = ranked.groupBy("template", "label", "exact", "phrase", "share").agg(
+    by_template = ranked.groupBy("template", "label", "exact", "phrase", "step", "share").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word"))).alias("order")
     )
     size = F.size("order")
     sized = by_template.withColumn("size", size).withColumn("needed", F.greatest(F.lit(1), F.ceil(size * F.col("share")).cast("int")))
     prefix = F.slice("order", F.lit(1), F.col("size") - F.col("needed") + 1)
-    return sized.select("template", "label", "exact", "phrase", "size", "needed", F.posexplode(prefix).alias("place", "entry")).select(
-        "template", "label", "exact", "phrase", "size", "needed", "place", F.col("entry.word").alias("word")
+    return sized.select("template", "label", "exact", "phrase", "step", "size", "needed", F.posexplode(prefix).alias("place", "entry")).select(
+        "template", "label", "exact", "phrase", "step", "size", "needed", "place", F.col("entry.word").alias("word")
     )
 
 
 def matching_blocks(docs: DataFrame, templates: DataFrame) -> DataFrame:
-    """(doc_id, template, label, exact, phrase, size, block, held, shared): blocks that reach a template's share.
+    """(doc_id, template, label, exact, phrase, step, size, block, held, shared): blocks that reach a template's share.
 
-    ``docs`` has (doc_id, words).  ``held`` has the words of block number ``block``, which starts at word 32 * block.
+    ``docs`` has (doc_id, words).  ``held`` has the words of block number ``block``, which starts at word step * block.
     """
     prefixes = F.broadcast(ordered_templates(docs, templates))
     places = docs.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(prefixes, "word")
-    here = F.floor(F.col("at") / STEP).cast("int")
+    here = F.floor(F.col("at") / F.col("step")).cast("int")
     blocks = places.withColumn("block", F.explode(F.when(here > 0, F.array(here, here - 1)).otherwise(F.array(here))))
-    held = blocks.withColumn("held", F.slice("words", F.col("block") * STEP + 1, F.lit(2 * STEP))).where(
+    held = blocks.withColumn("held", F.slice("words", F.col("block") * F.col("step") + 1, 2 * F.col("step"))).where(
         # Length: the block has enough words.  Position: enough of the template's words are left from this one on.
         (F.size("held") >= F.col("needed")) & (F.col("size") - F.col("place") >= F.col("needed"))
     )
@@ -89,17 +90,21 @@ def license_places(docs: DataFrame, phrases: dict[str, str], statements: dict[st
 
     ``start`` is the number of the place's first word, from 0; null for statements.
     """
-    rows = [(text, label, exact, text.split(), 1.0 if exact else share) for group, exact in ((phrases, True), (statements, False)) for text, label in group.items()]
-    if longest := [t for t, _, _, found, _ in rows if len(found) > STEP + 1]:
-        raise ValueError(f"templates of more than {STEP + 1} words: {longest}")
-    templates = docs.sparkSession.createDataFrame(rows, "template string, label string, exact boolean, phrase array<string>, share double")
+    rows = []
+    for text, label, exact in [*((*p, True) for p in phrases.items()), *((*p, False) for p in statements.items())]:
+        phrase, step = text.split(), STEP
+        while len(phrase) > step + 1:
+            step *= 2
+        rows.append((text, label, exact, phrase, step, 1.0 if exact else share))
+    schema = "template string, label string, exact boolean, phrase array<string>, step int, share double"
+    templates = docs.sparkSession.createDataFrame(rows, schema)
     found = matching_blocks(docs.select("doc_id", words("text").alias("words")), templates)
     # A phrase counts in the block where it starts in the first half, so each place counts once.
     starts = F.filter(
-        F.sequence(F.lit(0), F.least(F.lit(STEP), F.size("held")) - 1),
+        F.sequence(F.lit(0), F.least("step", F.size("held")) - 1),
         lambda k: F.slice("held", k + 1, F.size("phrase")) == F.col("phrase"),
     )
-    at = F.explode(F.when(F.col("exact"), F.transform(starts, lambda k: (F.col("block") * STEP + k).cast("bigint"))).otherwise(F.array(F.lit(None).cast("bigint"))))
+    at = F.explode(F.when(F.col("exact"), F.transform(starts, lambda k: (F.col("block") * F.col("step") + k).cast("bigint"))).otherwise(F.array(F.lit(None).cast("bigint"))))
     return found.select("doc_id", "label", "exact", at.alias("start"), (F.col("shared") / F.col("size")).alias("score"))
 
 

@@ -1,6 +1,7 @@
 """Languages, licences, fingerprints and chat transcripts against plain Python."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -110,6 +111,40 @@ def test_licenses(spark, data_root, odd, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def plain_statements(text, statements, share):
+    """(labels, best share) of the statements of which an overlapping block of words holds enough."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x7f" else c for c in text or ""))
+    labels, best = set(), 0.0
+    for statement, label in statements.items():
+        step, wanted = 32, set(statement.split())
+        while len(statement.split()) > step + 1:
+            step *= 2
+        for at in range(0, len(words), step):
+            held = len(wanted & set(words[at : at + 2 * step]))
+            if held >= max(1, math.ceil(len(wanted) * share)):
+                labels.add(label)
+                best = max(best, held / len(wanted))
+    return labels, best
+
+
+def test_statements_of_any_length(spark):
+    rng = random.Random(2)
+    vocabulary = [f"w{k}" for k in range(900)]
+    # made-up licence texts of up to 700 words
+    statements = {" ".join(rng.choices(vocabulary, k=n)): f"long-{n}" for n in (5, 33, 34, 120, 700)}
+
+    def changed(text, part):
+        return " ".join(w if rng.random() > part else "changed" for w in text.split())
+
+    texts = [" ".join([*rng.choices(vocabulary, k=before), changed(t, part), *rng.choices(vocabulary, k=30)]) for t in statements for before in (0, 50, 777) for part in (0, 0.1, 0.3)]
+    docs = spark.createDataFrame(rows_of([*texts, None, ""]), SCHEMA)
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs, {"w1 w2": "pair"}, statements).collect()}
+    for k, text in enumerate([*texts, None, ""], 1):
+        labels, best = plain_statements(text, statements, 0.8)
+        assert set(filter(None, found[k].labels.split(","))) - {"pair"} == labels and (found[k].n_base or abs(found[k].score - best) < 1e-9)
+    assert {label for r in found.values() for label in r.labels.split(",")} >= set(statements.values())
+
+
 def test_fingerprints_estimate_the_shared_words(corpus, odd):
     def words(text):
         return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").lower().encode()))
