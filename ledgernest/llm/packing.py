@@ -189,6 +189,22 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
     )
 
 
+def checksums(packed: DataFrame) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of packed pieces, the checksum taken from the ids they hold."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"]
+            values, at = ids.values.to_numpy().astype(np.uint32, copy=False), ids.offsets.to_numpy()
+            columns = {name: batch[name] for name in batch.schema.names if name != "ids"}
+            columns["ids_crc32"] = pa.array([zlib.crc32(values[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.int64())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids_crc32 bigint"
+    found = packed.select("doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", "sequence_id", "offset", "ids").mapInArrow(summed, schema)
+    return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's pieces with their places in sequences of 2,048 tokens."""
-    return pack(token_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet")))
+    """Every document's token ids packed into sequences of 2,048, as places and checksums of the pieces."""
+    return checksums(pack(token_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"), with_ids=True)))

@@ -48,6 +48,8 @@ def test_packed_pieces_hold_every_document(odd, tokenizer):
         assert r.start == len(documents.setdefault(r.doc_id, [])) and (r.piece == 0 or r.length == 64)
         documents[r.doc_id] += r.ids
     assert documents == {k: ids_of(tokenizer, t, 0) for k, t in enumerate(ODD_TEXTS, 1)}
+    summed = packing.checksums(odd.sparkSession.createDataFrame(rows)).collect()
+    assert [tuple(r) for r in summed] == [(r.doc_id, r.piece, r.start, r.length, r.ids_crc32, r.sequence_id, r.offset) for r in rows]
     assert max(map(len, sequences.values())) <= 64
 
 
