@@ -144,8 +144,10 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 150) -> DataFrame:
     doc_id, as a place in them would mean more than one text.
     """
     checkpoint_root(docs.sparkSession)
-    shared = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    docs = docs.select("doc_id", "text").join(shared, "doc_id", "left_anti")
+    docs = docs.select("doc_id", "text")
+    shared = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id").checkpoint()
+    if not shared.isEmpty():  # without such rows no text has to be shuffled for this
+        docs = docs.join(shared, "doc_id", "left_anti")
     cut = chunks(docs)
     repeated = cut.groupBy("digest").count().where("count > 1").select("digest")
     copies = cut.join(repeated, "digest").checkpoint()
