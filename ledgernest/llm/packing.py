@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgernest.llm.tokens import encoded
 from ledgernest.llm.workers import return_freed_memory, prepare_workers
-from ledgernest.storage import checkpoint_root
+from ledgernest.storage import fresh_dir
 
 # Pieces of one length are numbered in groups of about this many rows.
 ROWS_PER_GROUP = 10_000
@@ -167,8 +167,9 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
     filled without gaps from offset 0.  An empty table gives an empty table.
     """
     spark = pieces.sparkSession
-    checkpoint_root(spark)
-    pieces = pieces.checkpoint()  # the plan counts exactly the rows that get places
+    path = fresh_dir(spark, "pieces")
+    pieces.write.parquet(path)  # the plan counts exactly the rows that get places
+    pieces = spark.read.parquet(path)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `size` rows
     groups = 1 + max(counts.values(), default=0) // ROWS_PER_GROUP
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
