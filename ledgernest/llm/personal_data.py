@@ -155,18 +155,24 @@ def disclosing_terms(docs: DataFrame, reach: int = 100, min_texts: int = 3, leas
     beside = places.select("name", "value", F.explode_outer(F.filter(_words("around"), lambda word: word.rlike(TERM))).alias("term")).distinct()
     beside = _kept(beside, "words_beside_values")
 
+    total = F.lit(float(texts.select(_text_name("text").alias("name")).distinct().count()))
+
+    def disclosure(with_term: str) -> Column:
+        return F.log(F.col("both") * total / (F.col("with_value") * F.col(with_term))) / F.log(total / F.col("with_value"))
+
     pairs = beside.where("term IS NOT NULL").groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_texts)
-    values = beside.select("name", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    pairs = _kept(pairs.join(values, "value"), "revealing_words")
+    values = beside.select("name", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).where(F.col("with_value") < total)
+    # The texts with a term beside any value are some of those with the term.  Where even they are too many, as
+    # with all common words, the term needs no count over the corpus.
+    some = beside.select("name", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term_at_least"))
+    pairs = pairs.join(values, "value").join(some, "term").where(disclosure("with_term_at_least") >= least)
+    pairs = _kept(pairs, "revealing_words")
     table = F.lit(_hashed_table(pairs))
     # Of all words of the corpus only those go on that may be among the terms.
     likely = F.filter(_words("text"), lambda word: F.substring(table, _bucket(word).cast("int") + 1, F.lit(1)) == F.lit(b"\x01"))
     words = texts.select(_text_name("text").alias("name"), F.explode(likely).alias("term"))
     counts = words.join(pairs.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = texts.select(_text_name("text").alias("name")).distinct().count()
-    revealed = F.log(F.col("both") * F.lit(float(total)) / (F.col("with_value") * F.col("with_term")))
-    carried = F.log(F.lit(float(total)) / F.col("with_value"))
-    rated = pairs.join(counts, "term").where(F.col("with_value") < total).select("value", "term", (revealed / carried).alias("disclosure"))
+    rated = pairs.join(counts, "term").select("value", "term", disclosure("with_term").alias("disclosure"))
     return beside.join(rated.where(F.col("disclosure") >= least), ["value", "term"]).groupBy("name", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
