@@ -35,8 +35,9 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 MARKS = ".,;:!?"
 BEFORE, AFTER = r"(?<!\S)", rf"(?=[{MARKS}]*+(?:\s|$))"
 TERM = r"^\p{L}{3,}+$"
-# Words are sought by their hashes in a table of this many bytes, whatever their number.
-BUCKETS = 1 << 22
+# Words are sought by their hashes in a table of this many bytes, whatever their number.  The table is part of the
+# plan, which the driver keeps and prints several times.
+BUCKETS = 1 << 18
 # Spark's bitmap aggregate makes pieces of this many bits.
 PIECE_BITS = 1 << 15
 # Sums over long arrays are made in blocks of this many elements.
@@ -121,7 +122,7 @@ def _bucket(word: Column) -> Column:
 
 
 def _hashed_table(terms: DataFrame) -> bytes:
-    """A one at the place of each term's hash; 512 KB at most reach the driver."""
+    """A one at the place of each term's hash; 32 KB at most reach the driver."""
     places = terms.select(_bucket(F.col("term")).alias("place"))
     pieces = places.groupBy(F.floor(F.col("place") / PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(F.col("place") % PIECE_BITS).alias("bits"))
     spread = [bytes(byte >> k & 1 for k in range(8)) for byte in range(256)]
