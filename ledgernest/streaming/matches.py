@@ -20,37 +20,41 @@ from ledgernest.streaming.sources import table_stream
 # Times are microseconds since 1970, so no session time zone matters.  Party ids travel as text, as pandas
 # turns whole numbers beside nulls into rounded ones.
 MATCHED = "load_date date, account_id bigint, party string, landed bigint, account_landed bigint"
-# When the account landed, and the relations that wait for it.
-STATE = "first bigint, dates array<date>, parties array<string>, landed array<bigint>"
+# Of a group of accounts: their ids and when each landed first, and the relations that wait for one of them.
+STATE = "ids array<bigint>, firsts array<bigint>, dates array<date>, accounts array<bigint>, parties array<string>, landed array<bigint>"
+# Accounts share their state in so many groups, as one call for each account takes most of the time.
+# A checkpoint holds on to the number.
+GROUPS = 1024
 DAY = 86_400_000_000
+WAITING = ["load_date", "account_id", "party", "landed"]
 
 
 def _matcher(wait: int):
     def match(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first, *waiting = state.get if state.exists else (None, [], [], [])
-        waiting = [list(column) for column in waiting]
-        for part in () if state.hasTimedOut else parts:
-            accounts = part.loc[part["is_account"], "landed"]
-            if len(accounts):
-                first = min(int(accounts.min()), first) if first is not None else int(accounts.min())
-            relations = part[~part["is_account"]]
-            for column, name in zip(waiting, ("load_date", "party", "landed"), strict=True):
-                column.extend(None if pd.isna(v) else v for v in relations[name].tolist())
+        ids, firsts, *held = state.get if state.exists else [[]] * 6
+        first = pd.Series(firsts, index=pd.Index(ids, dtype="int64"), dtype="int64")
+        waiting = pd.DataFrame(dict(zip(WAITING, held, strict=True))).astype({"account_id": "int64", "landed": "int64"})
+        if not state.hasTimedOut:
+            new = pd.concat(parts)
+            accounts = new[new["is_account"]]
+            first = pd.concat([first, accounts.set_index("account_id")["landed"]]).groupby(level=0).min()
+            waiting = pd.concat([waiting, new.loc[~new["is_account"], WAITING]], ignore_index=True)
         closed = state.getCurrentWatermarkMs() * 1000
-        rows = list(zip(*waiting, strict=True))
-        done = [first is not None or landed + wait < closed for _, _, landed in rows]
-        found = [(date, key[0], party, landed, first if first is not None and first <= landed + wait else None)
-                 for (date, party, landed), over in zip(rows, done, strict=True) if over]
-        left = [row for row, over in zip(rows, done, strict=True) if not over]
-        if first is None and not left:
-            state.remove()
+        latest = waiting["landed"] + wait
+        landed = pd.Series(first.astype("Int64").reindex(waiting["account_id"]).array, index=waiting.index)
+        over = landed.notna() | (latest < closed)
+        in_time = (landed <= latest).fillna(False)
+        found = waiting[over].assign(account_landed=landed.where(in_time)[over])
+        left = waiting[~over]
+        columns = [[None if pd.isna(v) else v for v in left[name].tolist()] for name in WAITING]
+        if len(first) or len(left):
+            state.update((first.index.tolist(), first.tolist(), *columns))
         else:
-            state.update((first, *([row[k] for row in left] for k in range(3))))
-        if left:
-            state.setTimeoutTimestamp(max(min(row[2] for row in left) + wait, closed) // 1000 + 1)
-        if found:
-            yield pd.DataFrame(found, columns=["load_date", "account_id", "party", "landed", "account_landed"]).astype(
-                {"account_id": "Int64", "landed": "Int64", "account_landed": "Int64"})
+            state.remove()
+        if len(left):
+            state.setTimeoutTimestamp(max(int(latest[~over].min()), closed) // 1000 + 1)
+        if len(found):
+            yield found
 
     return match
 
@@ -60,7 +64,7 @@ def start_account_match(relations: DataFrame, accounts: DataFrame, output_dir: s
 
     Both streams come in the order of ``ingested_at``, give or take ``disorder``.
     A relation that comes later still counts, an account does not.
-    A relation without an account id is missing at once.
+    A relation without an account id or a landing time is missing at once.
     """
     # Spark drops rows whose event time is late, so relations go on with a time that never is.
     never_late = F.lit("2200-01-01").cast("timestamp").alias("ingested_at")
@@ -69,10 +73,11 @@ def start_account_match(relations: DataFrame, accounts: DataFrame, output_dir: s
     known = accounts.withWatermark("ingested_at", disorder).select(
         "ingested_at", F.lit(True).alias("is_account"), F.lit(None).cast("date").alias("load_date"), "account_id", F.lit(None).cast("string").alias("party"), landed.alias("landed")
     )
-    matched = known.unionByName(own).where("account_id IS NOT NULL").groupBy("account_id").applyInPandasWithState(
+    arrived = known.unionByName(own).where("account_id IS NOT NULL AND landed IS NOT NULL")
+    matched = arrived.withColumn("account_group", F.pmod(F.xxhash64("account_id"), F.lit(GROUPS))).groupBy("account_group").applyInPandasWithState(
         _matcher(wait_days * DAY), MATCHED, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    nameless = relations.where("account_id IS NULL").select("load_date", "account_id", party, landed.alias("landed"), F.lit(None).cast("bigint").alias("account_landed"))
+    nameless = relations.where("account_id IS NULL OR ingested_at IS NULL").select("load_date", "account_id", party, landed.alias("landed"), F.lit(None).cast("bigint").alias("account_landed"))
     writer = matched.unionByName(nameless).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer).start(output_dir)
 
@@ -80,9 +85,9 @@ def start_account_match(relations: DataFrame, accounts: DataFrame, output_dir: s
 def account_matches(spark: SparkSession, output_dir: str, checkpoint_dir: str) -> DataFrame:
     """Every relation that has arrived: the reported ones, and as missing those that still wait."""
     reported = spark.read.schema(MATCHED).parquet(output_dir)
-    state = spark.read.format("statestore").load(checkpoint_dir).select(F.col("key.account_id").alias("account_id"), "value.groupState.*")
-    waiting = state.select("account_id", F.explode(F.arrays_zip("dates", "parties", "landed")).alias("r")).select(
-        F.col("r.dates").alias("load_date"), "account_id", F.col("r.parties").alias("party"), F.col("r.landed").alias("landed"), F.lit(None).cast("bigint").alias("account_landed")
+    state = spark.read.format("statestore").load(checkpoint_dir).select("value.groupState.*")
+    waiting = state.select(F.explode(F.arrays_zip("dates", "accounts", "parties", "landed")).alias("r")).select(
+        F.col("r.dates").alias("load_date"), F.col("r.accounts").alias("account_id"), F.col("r.parties").alias("party"), F.col("r.landed").alias("landed"), F.lit(None).cast("bigint").alias("account_landed")
     )
     return reported.unionByName(waiting).select(
         "load_date", "account_id", F.col("party").cast("bigint").alias("party_id"), F.timestamp_micros("landed").alias("ingested_at"), F.timestamp_micros("account_landed").alias("account_ingested_at"),

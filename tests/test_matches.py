@@ -39,3 +39,14 @@ def test_a_missing_account_is_reported_in_time_and_once(spark, scratch):
     assert seen[1] == (6, second)
     # The last delivery holds a relation from long ago, which is not lost.
     assert seen[2] == (8, sorted([*second, ("1", "50", "matched"), ("4", "40", "missing"), ("9", "60", "matched")]))
+
+
+def test_many_accounts_share_few_states(spark, scratch):
+    # made-up rows: every account has one relation, and none of the even ones lands
+    ids = spark.range(5000)
+    landed = "timestamp '2024-01-01' AS ingested_at"
+    ids.selectExpr("date '2024-01-01' AS load_date", "id AS account_id", "id AS party_id", landed).write.parquet(f"{scratch}/in/parties.parquet")
+    ids.where("id % 2 = 1").selectExpr("id AS account_id", landed).write.parquet(f"{scratch}/in/accounts.parquet")
+    found = matches.relation_account_match(spark, f"{scratch}/in", f"{scratch}/out")
+    assert {(r.status, r.odd): r["count"] for r in found.groupBy("status", (found.account_id % 2).alias("odd")).count().collect()} == {("matched", 1): 2500, ("missing", 0): 2500}
+    assert spark.read.format("statestore").load(f"{scratch}/out/checkpoint").count() <= matches.GROUPS
