@@ -119,3 +119,13 @@ def test_near_duplicates_invented(spark):
     g1, g2 = grams(rows[0][1]), grams(rows[1][1])
     near = len(g1 & g2) / len(g1 | g2)
     assert got == {(1, 3): 1.0, (1, 2): near, (2, 3): near}
+
+
+def test_near_duplicates_broadcast_no_table(spark):
+    from ledgernest.operators.linkage import near_duplicate_pairs
+
+    # Spark takes these tables for small ones, however many addresses there are.
+    df = spark.createDataFrame([(1, "12 high street london"), (2, "12 high street london")], "party_id bigint, address_key string")
+    pairs = near_duplicate_pairs(df)
+    assert pairs.count() == 1
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
