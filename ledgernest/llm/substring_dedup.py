@@ -148,11 +148,10 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 150) -> DataFrame:
     shared = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id").checkpoint()
     if not shared.isEmpty():  # without such rows no text has to be shuffled for this
         docs = docs.join(shared, "doc_id", "left_anti")
-    cut = chunks(docs)
-    repeated = cut.groupBy("digest").count().where("count > 1").select("digest")
-    copies = cut.join(repeated, "digest").checkpoint()
-    firsts = copies.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    later = copies.join(firsts, "digest").where(F.struct("doc_id", "start") != F.col("first"))
+    # Dealt out once: the first places and the join take the same columns, so both read one shuffle.
+    cut = chunks(docs).repartition("digest")
+    firsts = cut.groupBy(F.col("digest").alias("same")).agg(F.min(F.struct("doc_id", "start", "length")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    later = cut.join(firsts.where("copies > 1"), F.col("digest") == F.col("same")).where("doc_id != first.doc_id OR start != first.start")
     order = Window.partitionBy("doc_id").orderBy("start")
     # Chunks that follow one another differ from the bytes covered so far by the same amount.
     gap = F.col("start") - F.coalesce(F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

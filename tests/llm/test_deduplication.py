@@ -130,6 +130,24 @@ def test_repeated_passages(spark):
     assert {r.doc_id for r in substring_dedup.repeated_passages(more).collect()} == {r.doc_id for r in found} - {33}
 
 
+def test_texts_are_cut_into_chunks_once(spark, monkeypatch):
+    cut, seen = substring_dedup.chunks, spark.sparkContext.accumulator(0)
+
+    def counted(docs):
+        def rows(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return cut(docs).mapInArrow(rows, "digest bigint, doc_id bigint, start int, length int")
+
+    monkeypatch.setattr(substring_dedup, "chunks", counted)
+    text = " ".join(f"word{k}" for k in range(200))
+    docs = spark.createDataFrame(rows_of([text, f"another start {text}"]), SCHEMA)
+    assert substring_dedup.repeated_passages(docs).count() == 1
+    assert seen.value == cut(docs).count()
+
+
 def test_passages_end_where_the_texts_differ(spark):
     rng = np.random.default_rng(6)
 
