@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgernest.operators.envelope import without_run_values
+from ledgernest.operators.nesting import rows_with_keys
 from ledgernest.plans.events import DAILY_SCHEMA, daily_messages, emit_messages
 from ledgernest.sinks.messages import read_json_lines, write_json_lines
 from ledgernest.sources.feeds import read_feeds
@@ -15,13 +16,17 @@ from ledgernest.storage import fresh_dir
 def _named(messages: DataFrame) -> DataFrame:
     """The messages with a name that equal ones share, whatever their event id and time."""
     content = F.concat_ws("\n", F.col("load_date").cast("string"), F.coalesce(F.col("key").cast("string"), F.lit("")), without_run_values(F.col("value")))
-    return messages.select("load_date", "key", "value", F.sha2(content, 256).alias("name"))
+    return messages.select("load_date", "key", "value", F.unhex(F.sha2(content, 256)).alias("name"))
 
 
 def unpublished(messages: DataFrame, published: DataFrame) -> DataFrame:
     """The messages (load_date, key, value) that no published one cancels; each cancels one equal message."""
+    named = _named(messages)
     counts = _named(published).groupBy("name").agg(F.count(F.lit(1)).alias("known"))
-    both = _named(messages).join(counts, "name", "left")
+    own = named.groupBy("name").agg(F.count(F.lit(1)).alias("own"))
+    # Names alone tell which messages are left, so only the texts of these few are moved.
+    left = own.join(counts, "name", "left").where("known IS NULL OR own > known").select(F.xxhash64("name").alias("mark"))
+    both = rows_with_keys(named.withColumn("mark", F.xxhash64("name")), left, "mark").join(counts, "name", "left")
     number = F.row_number().over(Window.partitionBy("name").orderBy("value"))
     repeated = both.where("known IS NOT NULL").withColumn("number", number).where("number > known")
     return both.where("known IS NULL").select("load_date", "key", "value").unionByName(repeated.select("load_date", "key", "value"))

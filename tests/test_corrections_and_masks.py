@@ -31,6 +31,17 @@ def test_corrections_are_what_late_rows_changed(spark, data_root, scratch):
     assert spark.read.text(f"{scratch}/messages/run=0").count() == first
 
 
+def test_each_published_message_cancels_one_equal_message(spark):
+    # made-up messages: 1 was published once and now comes three times, 2 is unchanged, 3 is new
+    day, schema = dt.date(2024, 1, 1), "load_date date, key bigint, value string"
+    published = spark.createDataFrame([(day, 1, "a"), (day, 2, "b")], schema)
+    messages = spark.createDataFrame([(day, 1, "a")] * 3 + [(day, 2, "b"), (day, 3, "c")], schema)
+    left = corrections.unpublished(messages, published)
+    assert sorted((r.key, r.value) for r in left.collect()) == [(1, "a"), (1, "a"), (3, "c")]
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "broadcast" in plan  # texts of published messages stay where they are
+
+
 def test_masks_keep_links_and_hide_values(spark, data_root):
     tables = f"{data_root}/odd"
     found = masking.masked_feed_copy(spark, tables, "made-up secret").collect()
