@@ -7,10 +7,11 @@ changed between the last published snapshot and the one after the new files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgernest.operators.envelope import without_run_values
+from ledgernest.operators.nesting import rows_with_keys
 from ledgernest.operators.state import latest_rows
 from ledgernest.plans.events import build_messages, emit_messages
 from ledgernest.plans.history import ACCOUNT_ORDER, RELATION_ORDER, current_addresses
@@ -34,13 +35,18 @@ def account_snapshot_events(spark: SparkSession, tables_dir: str, output_dir: st
     return emit_messages(spark, messages, output_dir or fresh_dir(spark, "account_snapshot_events"), MESSAGE_SCHEMA)
 
 
+def _digest() -> Column:
+    """What tells messages apart, whatever their event id and time."""
+    return F.unhex(F.sha2(without_run_values(F.col("value")), 256))
+
+
 def replay_difference(first: DataFrame, second: DataFrame) -> DataFrame:
     """Per key of two runs' messages: how many each run has, and how many pairs of them are equal.
 
     Event id and event time are ignored.  Messages are counted by digest before
     they meet, so a key with very many messages is never gathered in one task.
     """
-    digest = F.sha2(without_run_values(F.col("value")), 256).alias("digest")
+    digest = _digest().alias("digest")
     runs = first.select("key", digest, F.lit(1).alias("first"), F.lit(0).alias("second")).unionByName(
         second.select("key", digest, F.lit(0).alias("first"), F.lit(1).alias("second"))
     )
@@ -63,10 +69,15 @@ def event_replay_diff(spark: SparkSession, tables_dir: str, landed_before: str =
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """(key, value) that turn one snapshot into the next: new and changed messages, and a null value for keys that are gone."""
-    old = before.select("key", without_run_values(F.col("value")).alias("old_text"))
-    both = after.withColumn("text", without_run_values(F.col("value"))).join(old, "key", "full")
-    return both.where(~F.col("text").eqNullSafe(F.col("old_text"))).select("key", "value")
+    """(key, value) that turn one snapshot into the next: new and changed messages, and a null value for keys that are gone.
+
+    A snapshot has one message for each key, and none without a key.  Digests
+    tell which messages differ, so only the texts of these are moved.
+    """
+    both = after.select("key", _digest().alias("new")).join(before.select("key", _digest().alias("old")), "key", "full")
+    gone = both.where("new IS NULL").select("key", F.lit(None).cast("string").alias("value"))
+    other = both.where("new IS NOT NULL AND (old IS NULL OR new != old)")
+    return rows_with_keys(after, other, "key").select("key", "value").unionByName(gone)
 
 
 def _published_runs(spark: SparkSession, folder: str) -> int:

@@ -43,6 +43,29 @@ def test_replay_counts_equal_messages(spark, odd):
     assert {tuple(r) for r in snapshots.replay_difference(first, second).collect()} == {(1, 2, 2, 1), (None, 1, 0, 0)}
 
 
+def shuffled_columns(df):
+    """Names of all columns that the shuffles of a plan move."""
+    found, nodes = set(), [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            found |= {node.output().apply(k).name() for k in range(node.output().size())}
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+    return found
+
+
+@pytest.mark.parametrize("few", [5_000_000, 0])
+def test_changes_between_snapshots_move_no_unchanged_text(spark, monkeypatch, few):
+    monkeypatch.setattr("ledgernest.operators.nesting.FEW_KEYS", few)
+    # made-up messages: one stays, one changes, one goes and one is new
+    before, after = (spark.createDataFrame(rows, "key bigint, value string") for rows in ([(1, "a"), (2, "b"), (3, "c")], [(1, "a"), (2, "x"), (4, "d")]))
+    found = snapshots.snapshot_changes(before, after)
+    assert {tuple(r) for r in found.collect()} == {(2, "x"), (3, None), (4, "d")}
+    assert few == 0 or "key" in shuffled_columns(found) and "value" not in shuffled_columns(found)
+
+
 def test_nightly_messages_turn_the_earlier_snapshot_into_the_next(spark, odd, scratch, monkeypatch):
     publish = snapshots.snapshot_changes
 
