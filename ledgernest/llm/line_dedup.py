@@ -117,7 +117,8 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int =
     gone = repeated_lines(known, min_lines, min_words).groupBy("doc").agg(F.collect_list("line_no").alias("__deleted"))
     gone = gone.select(F.col("doc.doc_id").alias("__doc_id"), F.col("doc.text").alias("__text"), "__deleted")
     joined = docs.join(gone, (F.col("doc_id") == F.col("__doc_id")) & (F.xxhash64("text") == F.col("__text")), "left")
-    kept = F.pandas_udf(_kept, "string")(F.col("text"), F.col("__deleted"))
+    # As a nondeterministic function it runs once.  Else a later filter on the text would run it again, in further workers.
+    kept = F.pandas_udf(_kept, "string").asNondeterministic()(F.col("text"), F.col("__deleted"))
     others = [c for c in docs.columns if c != "lines_deleted"]
     return joined.withColumn("text", kept).select(*others, F.coalesce(F.size("__deleted"), F.lit(0)).alias("lines_deleted"))
 

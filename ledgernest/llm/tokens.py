@@ -172,7 +172,9 @@ class Encoder:
 @functools.cache
 def encoder(path: str) -> Encoder:
     """One encoder per worker process and file: what it remembers serves all of its tasks."""
-    return Encoder(path)
+    made = Encoder(path)
+    return_freed_memory()  # reading the file takes as much memory again as the encoder keeps
+    return made
 
 
 def release_encoders() -> None:

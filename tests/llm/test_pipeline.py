@@ -77,3 +77,9 @@ def test_each_stage_decides_by_itself(spark, benchmark):
     assert left("line_dedup", [repeated, f"{repeated}\n{TEXTS[2]}", TEXTS[3]]) == sorted([repeated, TEXTS[2], TEXTS[3]])
     assert left("near_duplicates", [*TEXTS, TEXTS[0], TEXTS[0].upper()]) == sorted(TEXTS)
     assert left("decontamination", TEXTS) == sorted([TEXTS[0], *TEXTS[2:]])
+
+
+def test_lines_are_deleted_in_one_pass(spark):
+    docs = spark.createDataFrame([(k, text, "en", "made up", len(text), k) for k, text in enumerate(TEXTS)], DOCUMENTS)
+    plan = corpus_pipeline.delete_repeated_lines(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
