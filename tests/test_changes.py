@@ -11,6 +11,8 @@ import uuid
 from ledgernest.plans import changes, events
 from ledgernest.storage import checkpoint_root
 from ledgernest.schemas import stored_schema
+from ledgernest.sources.feeds import read_feeds
+from tests.test_snapshots import shuffled_columns
 
 UTC = dt.timezone.utc
 
@@ -66,3 +68,9 @@ def test_invented_history(spark):
     got = collections.Counter((r.load_date.day, r.key, r.change) for r in changes.changed_account_events(spark, folder).collect())
     assert got == collections.Counter({(1, 1, "new"): 1, (1, 2, "new"): 1, (2, 1, "changed"): 1,
                                        (2, 3, "new"): 1, (3, 2, "changed"): 2})
+
+
+def test_only_account_rows_are_compared_across_dates(spark, data_root):
+    messages = changes.changed_messages(*read_feeds(spark, os.path.join(data_root, "odd")))
+    moved = shuffled_columns(messages)
+    assert "account_id" in moved and "value" not in moved
